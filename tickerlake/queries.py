@@ -510,3 +510,55 @@ def normalize_tickers(spark, folder):
     return (ch.select("change_seq", F.col("ticker").alias("raw_ticker"),
                       clean_ticker(F.col("ticker")).alias("ticker"))
             .withColumn("valid", is_letters(F.col("ticker"))))
+
+
+# --- streaming -----------------------------------------------------------------------
+
+def _stream_dirs(spark, name):
+    base = fresh_output_dir(spark, name)
+    return base + "/out", base + "/checkpoint"
+
+
+def stream_bronze_ingest(spark, folder):
+    """Bronze quotes written by the streaming ingest once the landed responses are drained."""
+    from .sources.tables import table_path
+    from .streaming import stream_bronze_ingest as job
+    out, chk = _stream_dirs(spark, "stream_bronze_ingest")
+    job(spark, table_path(folder, "api_responses"), out, chk)
+    return spark.read.parquet(out + "/bronze_prices").select(*landed_quote_cols())
+
+
+def landed_quote_cols():
+    from .streaming import BRONZE_QUOTE_COLS
+    return BRONZE_QUOTE_COLS
+
+
+def stream_latest_quote(spark, folder):
+    """Current quote per ticker from the streaming job once the snapshots are drained."""
+    from .sources.tables import table_path
+    from .streaming import latest_version
+    from .streaming import stream_latest_quote as job
+    out, chk = _stream_dirs(spark, "stream_latest_quote")
+    job(spark, table_path(folder, "price_snapshots"), out, chk)
+    return latest_version(spark, out + "/latest_quote").select(*P.QUOTE_COLS)
+
+
+def stream_news_upsert(spark, folder):
+    """Article table from the streaming news sync once the landed responses are drained."""
+    from .sources.tables import table_path
+    from .streaming import latest_version, news_table
+    from .streaming import stream_news_upsert as job
+    out, chk = _stream_dirs(spark, "stream_news_upsert")
+    job(spark, _t(spark, folder, "news_articles"), table_path(folder, "api_responses"), out, chk)
+    state = latest_version(spark, out + "/news_state")
+    return news_table(state)
+
+
+def stream_tool_call_metrics(spark, folder):
+    """Tool-call metrics from the streaming job once the audit rows are drained."""
+    from .sources.tables import table_path
+    from .streaming import latest_version
+    from .streaming import stream_tool_call_metrics as job
+    out, chk = _stream_dirs(spark, "stream_tool_call_metrics")
+    job(spark, table_path(folder, "agent_tool_calls"), out, chk)
+    return latest_version(spark, out + "/tool_call_metrics")
