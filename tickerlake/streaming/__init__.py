@@ -27,7 +27,8 @@ def _source(spark: SparkSession, path: str, table: str, max_files: int | None) -
     reader = spark.readStream.schema(TABLE_DDL[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if path.endswith(".parquet") and not _is_dir(spark, path):
+    globbed = any(ch in path for ch in "*?[{")
+    if path.endswith(".parquet") and not globbed and not _is_dir(spark, path):
         parent, name = os.path.split(path)
         reader = reader.option("basePath", parent)
         path = os.path.join(parent, name[:-1] + "[" + name[-1] + "]")
