@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .series import (DEFAULT_MAX_SPLIT_KEYS, DEFAULT_SPLIT_ROWS, assign_segments,
-                     macd_by_segment, rolling_by_segment)
+from .series import (DEFAULT_MAX_SPLIT_KEYS, DEFAULT_SPLIT_ROWS, assign_segments, macd_by_segment,
+                     rolling_by_segment)
 
 ORDER = ["snapshot_time", "snapshot_id"]
 QUOTE_COLS = ["ticker", "snapshot_id", "open_price", "high_price", "low_price", "close_price",

@@ -75,27 +75,38 @@ def segment_window(key: str, order_cols: Sequence[str]):
     return Window.partitionBy(key, SEG).orderBy(*[F.col(c) for c in order_cols])
 
 
-def rolling_by_segment(df: DataFrame, key: str, order_cols: Sequence[str], halo: int,
-                       add_columns: Callable[[DataFrame, Window], DataFrame],
-                       carry_cols: Sequence[str]) -> DataFrame:
-    """Apply ``add_columns(frame, w)`` with ``w`` ordered per key, exactly as if unsplit.
+def rolling_pass(df: DataFrame, key: str, order_cols: Sequence[str],
+                 add_columns: Callable[[DataFrame, Window], DataFrame]) -> DataFrame:
+    """Window columns per ``(key, _seg)`` plus ``_rn``/``_cnt``, materialised once.
 
-    ``add_columns`` may only use frames reaching at most ``halo`` rows back
-    (``rowsBetween(-halo, 0)``, ``lag(.., <= halo)``).  ``carry_cols`` are the
-    input columns those expressions read.  ``df`` must carry ``_seg``/``_split``.
-    Adds ``_rn`` and ``_cnt`` (position and size within the segment) as well.
+    The result is checkpointed to the session's checkpoint folder: the fix-up
+    of segment heads, the EMA summaries and the final pass all read it
+    without recomputing the shuffle and sort, and lineage stays short.
     """
+    from ..session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     w = segment_window(key, order_cols)
     main = add_columns(
         df.withColumn("_rn", F.row_number().over(w))
           .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(key, SEG))),
         w,
     )
-    added = [c for c in main.columns if c not in df.columns and c not in ("_rn", "_cnt")]
-    is_head = F.col(SPLIT) & (F.col(SEG) > 0) & (F.col("_rn") <= halo)
+    return main.checkpoint(eager=True)
 
-    # The last `halo` rows of every segment of a split key, gathered per segment.
+
+def fixed_heads(main: DataFrame, key: str, order_cols: Sequence[str], halo: int,
+                add_columns: Callable[[DataFrame, Window], DataFrame], carry_cols: Sequence[str],
+                added: Sequence[str]) -> DataFrame:
+    """Exact window columns of segment-head rows, recomputed with the ``halo`` rows before them.
+
+    Returns ``key``, ``_seg``, ``_rn`` and ``added`` for head rows only (a few
+    rows per segment of a split key).
+    """
+    w = segment_window(key, order_cols)
+    is_head = F.col(SPLIT) & (F.col(SEG) > 0) & (F.col("_rn") <= halo)
     row_fields = list(dict.fromkeys(list(order_cols) + list(carry_cols)))
+    # The last `halo` rows of every segment of a split key, gathered per segment.
     tails = (main.filter(F.col(SPLIT) & (F.col("_cnt") - F.col("_rn") < halo))
              .groupBy(key, SEG)
              .agg(F.sort_array(F.collect_list(F.struct(*row_fields))).alias("_tail")))
@@ -108,11 +119,36 @@ def rolling_by_segment(df: DataFrame, key: str, order_cols: Sequence[str], halo:
                      f"slice(_prev, greatest(size(_prev) - {halo} + 1, 1), {halo})")).alias("_r"))
                  .select(key, SEG, *[F.col("_r")[c].alias(c) for c in row_fields])
                  .withColumn("_is_halo", F.lit(True)))
-    heads = main.filter(is_head).drop(*added).withColumn("_is_halo", F.lit(False))
+    heads = (main.filter(is_head).select(key, SEG, *row_fields, "_rn", "_cnt")
+             .withColumn("_is_halo", F.lit(False)))
     fixed = (add_columns(heads.unionByName(halo_rows, allowMissingColumns=True), w)
-             .filter(~F.col("_is_halo"))
-             .drop("_is_halo"))
-    return main.filter(~is_head).unionByName(fixed.select(*main.columns))
+             .filter(~F.col("_is_halo")))
+    return fixed.select(key, SEG, "_rn", *added)
+
+
+def rolling_by_segment(df: DataFrame, key: str, order_cols: Sequence[str], halo: int,
+                       add_columns: Callable[[DataFrame, Window], DataFrame],
+                       carry_cols: Sequence[str]) -> DataFrame:
+    """Apply ``add_columns(frame, w)`` with ``w`` ordered per key, exactly as if unsplit.
+
+    ``add_columns`` may only use frames reaching at most ``halo`` rows back
+    (``rowsBetween(-halo, 0)``, ``lag(.., <= halo)``).  ``carry_cols`` are the
+    input columns those expressions read.  ``df`` must carry ``_seg``/``_split``.
+    Keeps ``_rn`` and ``_cnt`` (position and size within the segment).
+    """
+    main = rolling_pass(df, key, order_cols, add_columns)
+    added = [c for c in main.columns if c not in df.columns and c not in ("_rn", "_cnt")]
+    return replace_heads(main, fixed_heads(main, key, order_cols, halo, add_columns, carry_cols, added),
+                         key, added, halo)
+
+
+def replace_heads(rows: DataFrame, fixed: DataFrame, key: str, added: Sequence[str],
+                  halo: int) -> DataFrame:
+    """Swap in the recomputed window columns of segment-head rows (a small join on key, segment, position)."""
+    is_head = F.col(SPLIT) & (F.col(SEG) > 0) & (F.col("_rn") <= halo)
+    heads = (rows.filter(is_head).drop(*added)
+             .join(fixed, on=[key, SEG, "_rn"], how="inner"))
+    return rows.filter(~is_head).unionByName(heads.select(*rows.columns))
 
 
 # ---------------------------------------------------------------------------

@@ -41,10 +41,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     executor can reach).  Only a local-mode session without the setting gets a
     fresh folder of its own, which is then registered as the checkpoint dir.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
