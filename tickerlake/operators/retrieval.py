@@ -336,8 +336,9 @@ def _parts_udf(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["like_pattern", "literal", "underscores"])
 
 
-def _grams(text: Column, n: int) -> Column:
-    """Distinct substrings of length ``n`` (code points) of ``text``."""
+def _grams(text: Column, n) -> Column:
+    """Distinct substrings of length ``n`` (code points, an int or a column) of ``text``."""
+    n = F.lit(n) if isinstance(n, int) else n
     length = F.char_length(text)
     seq = F.when(length >= n, F.sequence(F.lit(1), length - n + 1)).otherwise(F.array().cast("array<int>"))
     return F.array_distinct(F.transform(seq, lambda i: F.substring(text, i, n)))
@@ -348,33 +349,48 @@ def keyword_search(requests: DataFrame, articles: DataFrame, max_gram: int = 3)
 
     ``%`` matches any run, ``_`` one character and backslash escapes; the
     ticker filter is ignored.  Per request the k matching articles with the
-    smallest article_id are kept, both scores 0.88.  Candidates come from an
-    equi-join on one n-gram of the pattern's longest literal run (every match
-    contains it), then each candidate is verified with LIKE.  Patterns without
-    literal text match on length alone and are answered from a per-length
-    list of the smallest article ids.
+    smallest article_id are kept, both scores 0.88.
+
+    Candidates come from an equi-join on one n-gram of the pattern's longest
+    literal run: every match contains all of its n-grams, so the rarest one
+    (fewest articles) is used, then each candidate is verified with LIKE.
+    Patterns without literal text match on length alone and are answered
+    from a per-length list of the smallest article ids.
     """
     k = F.coalesce(F.col("top_k"), F.lit(5))
     req = (requests.select("query_id", k.alias("k"), _parts_udf(F.col("query_text")).alias("_p"))
            .select("query_id", "k", "_p.*")
            .withColumn("_lit", F.lower("literal"))
-           .withColumn("_n", F.least(F.char_length("_lit"), F.lit(max_gram)))
-           .withColumn("_gram", F.substring("_lit", 1, F.col("_n"))))
+           .withColumn("_n", F.least(F.char_length("_lit"), F.lit(max_gram))))
     arts = articles.select("article_id", "ticker", "title",
                            F.lower(F.coalesce("title", F.lit(""))).alias("_t"),
                            F.lower("description").alias("_d"))
     with_text = req.filter(F.col("_n") > 0)
+    query_grams = with_text.select("query_id", "_n", F.explode(_grams(F.col("_lit"), F.col("_n"))).alias("_gram"))
+    # Gram sizes in use: at most `max_gram` values, read back to build only those indexes.
+    sizes = [r[0] for r in with_text.select("_n").distinct().collect()]
     index = None
-    for n in range(1, max_gram + 1):
-        part = arts.select("article_id", F.explode(F.array_distinct(F.concat(
+    for n in sorted(sizes):
+        part = arts.select("article_id", F.lit(n).alias("_n"), F.explode(F.array_distinct(F.concat(
             _grams(F.col("_t"), n), _grams(F.coalesce(F.col("_d"), F.lit("")), n)))).alias("_gram"))
         index = part if index is None else index.unionByName(part)
-    needed = with_text.select("_gram").distinct()
-    index = index.join(needed, on="_gram", how="left_semi")
-    cands = with_text.join(index, on="_gram", how="inner").join(arts, on="article_id", how="inner")
-    like = (F.expr("_t like lower(like_pattern)") | F.coalesce(F.expr("_d like lower(like_pattern)"), F.lit(False)))
-    matched = cands.filter(like).select("query_id", "k", "article_id", "ticker", "title")
-    # Patterns made only of wildcards: a text matches when it has at least `underscores` characters.
+    if index is None:
+        matched = with_text.select("query_id", "k", F.lit(None).cast("string").alias("article_id"),
+                                   F.lit(None).cast("string").alias("ticker"),
+                                   F.lit(None).cast("string").alias("title")).filter(F.lit(False))
+    else:
+        needed = query_grams.select("_n", "_gram").distinct()
+        index = index.join(needed, on=["_n", "_gram"], how="left_semi")
+        freq = index.groupBy("_n", "_gram").agg(F.count(F.lit(1)).alias("_df"))
+        rarest = (query_grams.join(freq, on=["_n", "_gram"], how="left")
+                  .withColumn("_df", F.coalesce("_df", F.lit(0)))
+                  .groupBy("query_id").agg(F.min(F.struct("_df", "_n", "_gram")).alias("_r"))
+                  .select("query_id", "_r._n", "_r._gram"))
+        probe = with_text.drop("_n").join(rarest, on="query_id", how="inner")
+        cands = probe.join(index, on=["_n", "_gram"], how="inner").join(arts, on="article_id", how="inner")
+        like = (F.expr("_t like lower(like_pattern)")
+                | F.coalesce(F.expr("_d like lower(like_pattern)"), F.lit(False)))
+        matched = cands.filter(like).select("query_id", "k", "article_id", "ticker", "title")
     bare = req.filter(F.col("_n") == 0)
     longest = F.greatest(F.char_length("_t"), F.coalesce(F.char_length("_d"), F.lit(-1)))
     need = bare.select("underscores").distinct()

@@ -74,8 +74,12 @@ def target_deviation(watchlist: DataFrame, quotes: DataFrame) -> DataFrame:
 def news_for_watchlist(watchlist: DataFrame, articles: DataFrame, limit: int = 20) -> DataFrame:
     """The ``limit`` newest articles across each watchlist's tickers."""
     members = watchlist.select(*KEY).dropDuplicates()
-    j = members.join(articles.select("article_id", "ticker", "title", "publisher", "published_utc"),
-                     on="ticker", how="inner")
+    # A watchlist's newest `limit` articles are among each of its tickers' newest `limit`,
+    # so articles are cut per ticker before the join (no ticker pairs all its articles
+    # with all watchlists holding it).
+    per_ticker = rank_within(articles.select("article_id", "ticker", "title", "publisher", "published_utc"),
+                             ["ticker"], newest_first(), limit).drop("rank")
+    j = members.join(per_ticker, on="ticker", how="inner")
     return (rank_within(j, ["watchlist_id"], newest_first(), limit)
             .select("watchlist_id", F.col("rank").cast("int").alias("rank"), "article_id", "ticker", "title",
                     "publisher", "published_utc"))
