@@ -337,11 +337,15 @@ def _parts_udf(texts: pd.Series) -> pd.DataFrame:
 
 
 def _grams(text: Column, n) -> Column:
-    """Distinct substrings of length ``n`` (code points, an int or a column) of ``text``."""
-    n = F.lit(n) if isinstance(n, int) else n
-    length = F.char_length(text)
-    seq = F.when(length >= n, F.sequence(F.lit(1), length - n + 1)).otherwise(F.array().cast("array<int>"))
-    return F.array_distinct(F.transform(seq, lambda i: F.substring(text, i, n)))
+    """Distinct overlapping substrings of ``n`` characters of ``text`` (``n`` an int or a column).
+
+    One regular-expression pass with a capturing look-ahead at every position.
+    Articles and patterns are cut the same way, so every gram of a literal
+    that occurs in a text is also a gram of that text.
+    """
+    pattern = (F.lit(f"(?s)(?=(.{{{n}}}))") if isinstance(n, int)
+               else F.concat(F.lit("(?s)(?=(.{"), n.cast("string"), F.lit("}))")))
+    return F.array_distinct(F.regexp_extract_all(text, pattern, F.lit(1)))
 
 
 def keyword_search(requests: DataFrame, articles: DataFrame, max_gram: int = 3) -> DataFrame:
