@@ -190,3 +190,22 @@ def test_hash_encoder_is_deterministic_unit_length(spark):
     assert len(vecs[0]) == 384 and np.allclose(vecs[0], vecs[1]) and not np.allclose(vecs[0], vecs[2])
     assert abs(np.linalg.norm(vecs[0]) - 1) < 1e-5
     assert np.allclose(vecs[0], hash_vector("same text"), atol=1e-6)
+
+
+def test_chunk_table_jobs_and_rerun_laws(spark, sf01, tmp_path):
+    from tickerlake.plans import embeddings as E
+    arts = read_table(spark, sf01, "news_articles")
+    stored = read_table(spark, sf01, "news_embeddings")
+    built = E.build_chunk_table(spark, arts, stored, str(tmp_path / "full"))
+    chunks = N.article_chunks(arts).select("embedding_id", "article_id", "ticker", "chunk_index", "chunk_text")
+    mine = built.join(arts.select("article_id"), "article_id", "left_semi").select(*chunks.columns)
+    assert sorted(map(tuple, mine.collect())) == sorted(map(tuple, chunks.collect()))
+    summary = E.incremental_embedding_refresh(spark, arts, stored, str(tmp_path / "inc1")).collect()[0]
+    assert summary["chunks_total"] == chunks.count()
+    assert summary["chunks_total"] == summary["chunks_encoded"] + summary["chunks_unchanged"]
+    inc_table = spark.read.parquet(str(tmp_path / "inc1" / "news_embeddings"))
+    a = sorted((r["embedding_id"], r["chunk_text"]) for r in inc_table.collect())
+    b = sorted((r["embedding_id"], r["chunk_text"]) for r in built.collect())
+    assert a == b
+    again = E.incremental_embedding_refresh(spark, arts, inc_table, str(tmp_path / "inc2")).collect()[0]
+    assert again["chunks_encoded"] == 0 and again["chunks_removed"] == 0

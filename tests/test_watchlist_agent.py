@@ -230,3 +230,23 @@ def test_append_notes_and_reports(spark, sf01):
     assert all(r["recommendation"] in ("BUY", "HOLD", "SELL") and r["generated_by"] == "AI_Copilot" for r in reports)
     audit = Q.append_audit(spark, sf01)
     assert audit.filter(F.length("parameters") > 255).count() == 0
+
+
+def test_cascade_delete_removes_dependants_and_is_idempotent(spark, sf01):
+    from tickerlake.operators.integrity import cascade_delete
+    tables = Q.cascade_tables(spark, sf01)
+    hot = (read_table(spark, sf01, "news_articles").groupBy("ticker").count()
+           .orderBy(F.desc("count"), "ticker").limit(2).select("ticker"))
+    nxt, report = cascade_delete(tables, hot)
+    rows = {r["table_name"]: r for r in report.collect()}
+    assert rows["news_articles"]["rows_removed"] > 0 and rows["news_embeddings"]["rows_removed"] >= 0
+    for r in rows.values():
+        assert r["rows_before"] - r["rows_removed"] == r["rows_after"] == nxt[r["table_name"]].count()
+    names = [r["ticker"] for r in hot.collect()]
+    _, again = cascade_delete(nxt, names)
+    assert all(r["rows_removed"] == 0 for r in again.collect())
+    kept_articles = nxt["news_articles"].select("article_id")
+    orphan = nxt["news_embeddings"].join(
+        read_table(spark, sf01, "news_articles").filter(F.col("ticker").isin(names)).select("article_id"),
+        "article_id", "left_semi")
+    assert orphan.count() == 0 and kept_articles.count() > 0

@@ -88,26 +88,35 @@ CASCADE_TABLES = ["companies", "price_snapshots", "news_articles", "news_embeddi
                   "research_notes"]
 
 
-def cascade_delete(tables: Mapping[str, DataFrame], tickers: Sequence[str]) -> tuple[dict[str, DataFrame], DataFrame]:
+def cascade_delete(tables: Mapping[str, DataFrame],
+                   tickers: DataFrame | Sequence[str]) -> tuple[dict[str, DataFrame], DataFrame]:
     """Delete ``tickers`` and every dependent row; return the next tables and a loss report.
 
     ``tables`` holds companies, price_snapshots, news_articles, news_embeddings,
-    watchlist (current rows) and research_notes.  Chunk vectors go with their
-    removed article, whatever their own ticker column says.
+    watchlist (current rows) and research_notes.  ``tickers`` is a DataFrame
+    with a ``ticker`` column (matched exactly, joined like any table) or a
+    short list.  Chunk vectors go with their removed article, whatever their
+    own ticker column says.
     """
-    gone = F.col("ticker").isin(list(tickers))
-    nxt: dict[str, DataFrame] = {}
+    if isinstance(tickers, DataFrame):
+        gone = tickers.select("ticker").distinct().withColumn("_removed", F.lit(True))
+    else:
+        spark = tables["companies"].sparkSession
+        gone = spark.createDataFrame([(t,) for t in dict.fromkeys(tickers)], "ticker string") \
+            .withColumn("_removed", F.lit(True))
     flags: dict[str, DataFrame] = {}
     for t in ("companies", "price_snapshots", "news_articles", "watchlist", "research_notes"):
-        flags[t] = tables[t].withColumn("_removed", F.coalesce(gone, F.lit(False)))
-    removed_articles = (tables["news_articles"].filter(gone).select("article_id").distinct()
+        flags[t] = (tables[t].join(gone, on="ticker", how="left")
+                    .withColumn("_removed", F.coalesce(F.col("_removed"), F.lit(False))))
+    removed_articles = (flags["news_articles"].filter("_removed").select("article_id").distinct()
                         .withColumn("_removed", F.lit(True)))
     flags["news_embeddings"] = (tables["news_embeddings"].join(removed_articles, on="article_id", how="left")
                                 .withColumn("_removed", F.coalesce(F.col("_removed"), F.lit(False))))
+    nxt: dict[str, DataFrame] = {}
     reports = []
     for t in CASCADE_TABLES:
         f = flags[t]
-        nxt[t] = f.filter(~F.col("_removed")).drop("_removed").select(*tables[t].columns)
+        nxt[t] = f.filter(~F.col("_removed")).select(*tables[t].columns)
         reports.append(f.agg(F.count(F.lit(1)).alias("rows_before"),
                              F.count_if("_removed").alias("rows_removed"))
                        .select(F.lit(t).alias("table_name"), "rows_before", "rows_removed",
