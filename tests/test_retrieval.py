@@ -69,10 +69,11 @@ def test_cosine_topk_matches_brute_force(spark, request, which):
         assert np.allclose([s for _, s in rows], [s for _, s in expected[qid]], atol=1e-9)
 
 
-def test_cosine_topk_independent_of_block_count(spark, sf01):
+def test_cosine_topk_independent_of_block_sizes(spark, sf01):
     req, emb, art = (read_table(spark, sf01, t) for t in ("search_requests", "news_embeddings", "news_articles"))
-    a = sorted(map(tuple, R.cosine_topk(req, emb, art, blocks=1).select("query_id", "rank", "embedding_id").collect()))
-    b = sorted(map(tuple, R.cosine_topk(req, emb, art, blocks=5).select("query_id", "rank", "embedding_id").collect()))
+    a = sorted(map(tuple, R.cosine_topk(req, emb, art).select("query_id", "rank", "embedding_id").collect()))
+    b = sorted(map(tuple, R.cosine_topk(req, emb, art, chunk_block_rows=7, query_block_rows=3)
+                   .select("query_id", "rank", "embedding_id").collect()))
     assert a == b
 
 

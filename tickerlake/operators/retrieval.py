@@ -131,24 +131,36 @@ def _rank_candidates(cands: DataFrame, chunks: DataFrame) -> DataFrame:
 
 
 def cosine_topk(requests: DataFrame, embeddings: DataFrame, articles: DataFrame,
-                blocks: int | None = None, fixed_k: int | None = None) -> DataFrame:
+                chunk_block_rows: int = 20_000, query_block_rows: int = 2_000,
+                fixed_k: int | None = None) -> DataFrame:
     """Exact nearest chunks per request: the best ``n`` by cosine similarity, ties by embedding_id.
 
-    A pair with a zero vector on either side is not a candidate.  ``blocks``
-    is the number of chunk blocks per group (default: the shuffle partition
-    count), which spreads a ticker holding many chunks over many tasks.
+    A pair with a zero vector on either side is not a candidate.  Requests
+    are grouped by what they may see (one ticker's chunks, or all chunks).
+    Each group is cut into blocks of at most ``chunk_block_rows`` chunks and
+    ``query_block_rows`` requests (sizes from per-group counts), every
+    (chunk block, request block) pair is one cogroup, so a ticker with many
+    chunks or many requests is spread over many tasks and no block is larger
+    than the two bounds.
     """
-    spark = requests.sparkSession
-    nb = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    req = search_requests(requests, fixed_k)
+    req = search_requests(requests, fixed_k).withColumn("_g", F.coalesce("filter_ticker", F.lit(ALL)))
     chunks = candidate_chunks(embeddings, articles)
-    block = F.pmod(F.xxhash64("embedding_id"), F.lit(nb)).cast("int")
-    c_keyed = (chunks.select("embedding_id", "embedding", F.col("ticker").alias("_g"), block.alias("_b"))
-               .unionByName(chunks.select("embedding_id", "embedding", F.lit(ALL).alias("_g"),
-                                          block.alias("_b"))))
-    q_keyed = req.select("query_id", "n", "qvec", F.coalesce("filter_ticker", F.lit(ALL)).alias("_g"),
-                         F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("_b"))
-    cands = (c_keyed.groupBy("_g", "_b").cogroup(q_keyed.groupBy("_g", "_b"))
+    c_all = (chunks.select("embedding_id", "embedding", F.col("ticker").alias("_g"))
+             .unionByName(chunks.select("embedding_id", "embedding", F.lit(ALL).alias("_g"))))
+    sizes = (c_all.groupBy("_g").agg(F.count(F.lit(1)).alias("_nc"))
+             .join(req.groupBy("_g").agg(F.count(F.lit(1)).alias("_nq")), on="_g", how="inner")
+             .select("_g", F.ceil(F.col("_nc") / F.lit(chunk_block_rows)).cast("int").alias("_cb_n"),
+                     F.ceil(F.col("_nq") / F.lit(query_block_rows)).cast("int").alias("_qb_n")))
+    c_keyed = (c_all.join(sizes, on="_g", how="inner")
+               .withColumn("_cb", F.pmod(F.xxhash64("embedding_id"), F.col("_cb_n")).cast("int"))
+               .select("embedding_id", "embedding", "_g", "_cb",
+                       F.explode(F.sequence(F.lit(0), F.col("_qb_n") - 1)).alias("_qb")))
+    q_keyed = (req.join(sizes, on="_g", how="inner")
+               .withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.col("_qb_n")).cast("int"))
+               .select("query_id", "n", "qvec", "_g", "_qb",
+                       F.explode(F.sequence(F.lit(0), F.col("_cb_n") - 1)).alias("_cb")))
+    keys = ["_g", "_cb", "_qb"]
+    cands = (c_keyed.groupBy(*keys).cogroup(q_keyed.groupBy(*keys))
              .applyInPandas(_score_block, _CAND_SCHEMA))
     return _rank_candidates(cands, chunks)
 
@@ -254,9 +266,9 @@ def diversity_rerank(candidates: DataFrame, requests: DataFrame, fixed_k: int |
 
 
 def semantic_search(requests: DataFrame, embeddings: DataFrame, articles: DataFrame,
-                    fixed_k: int | None = None, blocks: int | None = None) -> DataFrame:
+                    fixed_k: int | None = None) -> DataFrame:
     """Exact candidates, diversity rerank, and the top k hits with chunk text and article metadata."""
-    cands = cosine_topk(requests, embeddings, articles, blocks=blocks, fixed_k=fixed_k)
+    cands = cosine_topk(requests, embeddings, articles, fixed_k=fixed_k)
     hits = diversity_rerank(cands, requests, fixed_k)
     text = embeddings.select("embedding_id", "ticker", "chunk_text").dropDuplicates(["embedding_id"])
     meta = (articles.select("article_id", "title", "article_url", "publisher", "published_utc", "sentiment")
