@@ -250,3 +250,16 @@ def test_cascade_delete_removes_dependants_and_is_idempotent(spark, sf01):
         read_table(spark, sf01, "news_articles").filter(F.col("ticker").isin(names)).select("article_id"),
         "article_id", "left_semi")
     assert orphan.count() == 0 and kept_articles.count() > 0
+
+
+def test_split_ranks_and_statuses_match_unsplit(spark, sf01):
+    companies = read_table(spark, sf01, "companies")
+    current = W.current_watchlist(read_table(spark, sf01, "watchlist_history"))
+    whole = W.watchlist_view(current, companies).toPandas()
+    split = W.watchlist_view(current, companies, split_rows=5).toPandas()
+    assert_same_rows(split, whole)
+    cmds = A.prompt_commands(read_table(spark, sf01, "agent_prompts")).unionByName(
+        W.watchlist_commands(read_table(spark, sf01, "watchlist_changes")))
+    a = W.command_statuses(current, cmds).toPandas()
+    b = W.command_statuses(current, cmds, split_rows=2).toPandas()
+    assert_same_rows(b, a)

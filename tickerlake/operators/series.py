@@ -37,34 +37,46 @@ DEFAULT_SPLIT_ROWS = 500_000
 DEFAULT_MAX_SPLIT_KEYS = 10_000
 
 
-def assign_segments(df: DataFrame, key: str, time_col: str,
+def _as_number(df: DataFrame, col: str) -> Column:
+    """An order column as a number: timestamps in microseconds, numbers as they are."""
+    kind = df.schema[col].dataType
+    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(F.col(col))
+    return F.col(col).cast("bigint")
+
+
+def assign_segments(df: DataFrame, key: str | Sequence[str], time_col: str,
                     split_rows: int = DEFAULT_SPLIT_ROWS,
                     max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS) -> DataFrame:
     """Add ``_seg`` (bigint) and ``_split`` (boolean) columns.
 
     Keys with more than ``split_rows`` rows (the largest ``max_split_keys`` of
-    them) are cut into ``ceil(rows / split_rows)`` equal time slices.  All
-    other keys form one segment, numbered 0.  Any key left unsplit holds no
-    more rows than the ``max_split_keys``-th largest key.
+    them) are cut into ``ceil(rows / split_rows)`` equal slices of
+    ``time_col`` (a timestamp or an integer sequence).  All other keys form
+    one segment, numbered 0.  Any key left unsplit holds no more rows than the
+    ``max_split_keys``-th largest key.  Equal ``time_col`` values always share
+    a segment.
     """
+    keys = [key] if isinstance(key, str) else list(key)
+    pos = _as_number(df, time_col)
     heavy = (
-        df.groupBy(key)
+        df.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"),
-             F.min(time_col).alias("_t0"),
-             F.max(time_col).alias("_t1"))
+             F.min(pos).alias("_t0"),
+             F.max(pos).alias("_t1"))
         .filter(F.col("_n") > F.lit(split_rows))
-        .orderBy(F.desc("_n"), F.asc(key))
+        .orderBy(F.desc("_n"), *[F.asc(k) for k in keys])
         .limit(max_split_keys)
         .select(
-            key,
-            F.unix_micros("_t0").alias("_t0_us"),
-            ((F.unix_micros("_t1") - F.unix_micros("_t0") + F.lit(1))
+            *keys,
+            F.col("_t0").alias("_t0_us"),
+            ((F.col("_t1") - F.col("_t0") + F.lit(1))
              / F.ceil(F.col("_n") / F.lit(split_rows))).alias("_period_us"),
         )
     )
-    joined = df.join(F.broadcast(heavy), on=key, how="left")
+    joined = df.join(F.broadcast(heavy), on=keys, how="left")
     seg = F.when(F.col("_period_us").isNull(), F.lit(0)).otherwise(
-        F.floor((F.unix_micros(time_col) - F.col("_t0_us")) / F.col("_period_us")))
+        F.floor((pos - F.col("_t0_us")) / F.col("_period_us")))
     return (joined
             .withColumn(SEG, seg.cast("bigint"))
             .withColumn(SPLIT, F.col("_period_us").isNotNull())
@@ -240,3 +252,24 @@ def _ema_from(xs: np.ndarray, alpha: float, start: float) -> np.ndarray:
         return xs
     series = pd.Series(np.concatenate([[start], xs]))
     return series.ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
+
+
+def rank_by_segment(df: DataFrame, key: str, time_col: str, order: Sequence[Column], name: str,
+                    descending_time: bool, split_rows: int = DEFAULT_SPLIT_ROWS,
+                    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS) -> DataFrame:
+    """1-based ``row_number`` per ``key`` in ``order`` (whose first term sorts ``time_col``).
+
+    A heavy key is cut into time segments; rows are numbered within their
+    segment and each segment adds the row count of the segments that come
+    before it in ``order`` (one row per segment, so the offsets are small).
+    """
+    seg = assign_segments(df, key, time_col, split_rows, max_split_keys)
+    w = Window.partitionBy(key, SEG).orderBy(*order)
+    local = seg.withColumn("_local", F.row_number().over(w))
+    sizes = local.groupBy(key, SEG).agg(F.count(F.lit(1)).alias("_size"))
+    seg_order = F.col(SEG).desc() if descending_time else F.col(SEG).asc()
+    before = Window.partitionBy(key).orderBy(seg_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
+    return (local.join(offsets, on=[key, SEG], how="inner")
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+            .drop("_offset", "_local", SEG, SPLIT))

@@ -9,13 +9,14 @@ never needs its commands gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_ticker, is_letters
 from .market import rank_within
 from .news import newest_first
 from .prices import latest_quote, quote_change
+from .series import DEFAULT_SPLIT_ROWS, assign_segments, rank_by_segment, rolling_by_segment
 
 KEY = ["watchlist_id", "ticker"]
 VALUES = ["target_buy_price", "target_sell_price", "notes"]
@@ -35,17 +36,22 @@ def _company_names(companies: DataFrame) -> DataFrame:
                                                          F.col("_c.sector").alias("_sector"))
 
 
-def _position(df: DataFrame) -> DataFrame:
-    return rank_within(df, ["watchlist_id"], [F.col("added_at").desc(), F.col("ticker").asc()],
-                       limit=2**31 - 1, name="position")
+def _position(df: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """1-based position within each watchlist, newest ``added_at`` first, ties by ticker.
+
+    A very large watchlist is ranked in time segments (see ``rank_by_segment``).
+    """
+    return rank_by_segment(df, "watchlist_id", "added_at", [F.col("added_at").desc(), F.col("ticker").asc()],
+                           "position", descending_time=True, split_rows=split_rows)
 
 
-def watchlist_view(watchlist: DataFrame, companies: DataFrame) -> DataFrame:
+def watchlist_view(watchlist: DataFrame, companies: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Every current watchlist row with its company name (or the ticker) and list position."""
     j = watchlist.join(_company_names(companies), on="ticker", how="left")
     out = j.select("watchlist_id", "ticker", F.coalesce("_name", "ticker").alias("name"),
                    F.col("_sector").alias("sector"), *VALUES, "added_at")
-    return _position(out).withColumn("position", F.col("position").cast("int"))
+    return _position(out, split_rows).select("watchlist_id", "ticker", "name", "sector", *VALUES, "added_at",
+                                             "position")
 
 
 def watchlist_membership(changes: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -164,17 +170,23 @@ def replay_commands(watchlist: DataFrame, commands: DataFrame) -> DataFrame:
     return state.filter(present).select(*KEY, *values, added_at.alias("added_at"))
 
 
-def command_statuses(watchlist: DataFrame, commands: DataFrame) -> DataFrame:
+def command_statuses(watchlist: DataFrame, commands: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Status per add/remove command: SUCCESS, or NOT_FOUND for removing an absent key.
 
     Presence before a command is decided by the previous add/remove of the same
     key, or by the stored watchlist for the first one.
     """
-    presence = commands.filter(F.col("action").isin("add", "remove"))
-    w = Window.partitionBy(*KEY).orderBy("seq")
-    prev = F.lag("action").over(w)
+    presence = (commands.filter(F.col("action").isin("add", "remove"))
+                .withColumn("_key", F.concat_ws("\u0001", *KEY)))
+    seg = assign_segments(presence, "_key", "seq", split_rows)
+
+    def add_prev(frame: DataFrame, w) -> DataFrame:
+        return frame.withColumn("_prev", F.lag("action").over(w))
+
+    with_prev = rolling_by_segment(seg, "_key", ["seq"], 1, add_prev, ["action"])
     on = watchlist.select(*KEY).withColumn("_stored", F.lit(True))
-    j = presence.join(on, on=KEY, how="left")
+    j = with_prev.join(on, on=KEY, how="left")
+    prev = F.col("_prev")
     before = F.when(prev.isNull(), F.coalesce(F.col("_stored"), F.lit(False))).otherwise(prev == "add")
     status = F.when((F.col("action") == "remove") & ~before, "NOT_FOUND").otherwise("SUCCESS")
     return j.select("seq", *KEY, "action", status.alias("status"))
