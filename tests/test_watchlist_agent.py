@@ -263,3 +263,18 @@ def test_split_ranks_and_statuses_match_unsplit(spark, sf01):
     a = W.command_statuses(current, cmds).toPandas()
     b = W.command_statuses(current, cmds, split_rows=2).toPandas()
     assert_same_rows(b, a)
+
+
+def test_tool_plan_shapes(spark, sf01):
+    plan = Q.agent_tool_plan(spark, sf01).toPandas()
+    routed = A.route_intents(read_table(spark, sf01, "agent_prompts")).toPandas().set_index("prompt_seq")
+    expected_tools = {"add": ["add_to_watchlist"], "remove": ["remove_from_watchlist"], "show": ["get_watchlist"],
+                      "note": ["save_research_note"], "report": ["get_ticker_snapshot", "generate_analysis_report"],
+                      "search": ["search_news_rag"], "overview": ["get_ticker_snapshot", "search_news_rag"]}
+    for seq, g in plan.sort_values("call_no").groupby("prompt_seq"):
+        intent = routed.loc[seq, "intent"]
+        assert list(g["tool_name"]) == expected_tools[intent]
+        assert list(g["call_no"]) == list(range(1, len(g) + 1))
+        if intent == "show":
+            assert g["ticker"].isna().all()
+    assert set(plan["prompt_seq"]) == set(routed.index)
