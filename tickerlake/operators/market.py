@@ -129,3 +129,14 @@ def rank_within(df: DataFrame, keys: list[str], order: list, limit: int, name: s
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= limit)
+
+
+def sector_ratings(rated: DataFrame) -> DataFrame:
+    """Per sector of the screener's rows: ticker count, BUY/HOLD/SELL counts and mean day change."""
+    return rated.groupBy("sector").agg(
+        F.count(F.lit(1)).alias("tickers"),
+        F.count_if(F.col("rating") == "BUY").alias("buy"),
+        F.count_if(F.col("rating") == "HOLD").alias("hold"),
+        F.count_if(F.col("rating") == "SELL").alias("sell"),
+        F.avg("change_pct").alias("avg_change_pct"),
+    )

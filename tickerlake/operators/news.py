@@ -124,3 +124,15 @@ def render_briefs(notes: DataFrame) -> DataFrame:
                   F.lit("## Content"), nl, or_dash(F.col("content")), nl)
     return notes.select("note_id", F.concat(F.lit("Research_Brief_"), ticker, F.lit(".md")).alias("file_name"),
                         md.alias("markdown"))
+
+
+def daily_sentiment(articles: DataFrame) -> DataFrame:
+    """Per ticker and UTC publish day: bullish, bearish and neutral article counts (each article once)."""
+    labelled = (articles.dropDuplicates(["article_id"]).filter(F.col("published_utc").isNotNull())
+                .withColumn("day", F.to_date("published_utc"))
+                .withColumn("label", sentiment_label(F.col("sentiment"))))
+    return labelled.groupBy("ticker", "day").agg(
+        F.count_if(F.col("label") == "BULLISH").alias("bullish"),
+        F.count_if(F.col("label") == "BEARISH").alias("bearish"),
+        F.count_if(F.col("label") == "NEUTRAL").alias("neutral"),
+    )

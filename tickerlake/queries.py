@@ -563,3 +563,20 @@ def stream_tool_call_metrics(spark, folder):
     out, chk = _stream_dirs(spark, "stream_tool_call_metrics")
     job(spark, table_path(folder, "agent_tool_calls"), out, chk)
     return latest_version(spark, out + "/tool_call_metrics")
+
+
+# --- further views ----------------------------------------------------------------------
+
+def target_alerts(spark, folder):
+    """Watched tickers whose current close has reached their buy or sell target."""
+    return W.target_alerts(_current_watchlist(spark, folder), P.latest_quote(_t(spark, folder, "price_snapshots")))
+
+
+def sector_ratings(spark, folder):
+    """Screener ratings and mean day change per sector."""
+    return M.sector_ratings(screener(spark, folder))
+
+
+def daily_sentiment(spark, folder):
+    """Bullish, bearish and neutral article counts per ticker and publish day."""
+    return N.daily_sentiment(_t(spark, folder, "news_articles"))
