@@ -119,3 +119,29 @@ def test_duplicate_ids_long_form_matches_groups(spark, sf01):
     prices = read_table(spark, sf01, "price_snapshots")
     groups = P.duplicate_snapshots(prices).select("kept_id", F.explode("dropped_ids").alias("dropped_id"))
     assert sorted(map(tuple, groups.collect())) == sorted(map(tuple, P.duplicate_snapshot_ids(prices).collect()))
+
+
+def test_indicator_views_match_full_indicators(spark, sf01):
+    prices = read_table(spark, sf01, "price_snapshots")
+    full = P.technical_indicators(prices).toPandas().set_index("snapshot_id").sort_index()
+    expected = pandas_indicators(prices.toPandas()).set_index("snapshot_id").sort_index()
+    for view, cols in ((P.bollinger, ["ma20", "std20", "upper_band", "lower_band"]), (P.rsi, ["rsi14"]),
+                       (P.macd, ["macd", "macd_signal", "macd_hist"])):
+        got = view(prices).toPandas().set_index("snapshot_id").sort_index()
+        assert np.allclose(got[cols].to_numpy(), full[cols].to_numpy(), rtol=1e-9, atol=1e-9)
+    got = P.ema(prices, split_rows=100).toPandas().set_index("snapshot_id").sort_index()
+    e12 = prices.toPandas().sort_values(["ticker", "snapshot_time", "snapshot_id"]).groupby("ticker")["close_price"] \
+        .transform(lambda c: c.ewm(span=12, adjust=False).mean())
+    e12.index = prices.toPandas().sort_values(["ticker", "snapshot_time", "snapshot_id"])["snapshot_id"]
+    assert np.allclose(got["ema12"].to_numpy(), e12.sort_index().to_numpy(), rtol=1e-9)
+    sm = P.sma(prices).toPandas().set_index("snapshot_id").sort_index()
+    silver = P.silver_price_metrics(prices).toPandas().set_index("snapshot_id").sort_index()
+    assert np.allclose(sm["sma_5"], silver["sma_5"])
+    assert len(expected) == len(got)
+
+
+def test_cast_prices_reads_text_numbers(spark):
+    df = spark.createDataFrame([("1.5", "2", "x", None, "8.9e7")],
+                               "open_price string, high_price string, low_price string, close_price string, volume string")
+    r = P.cast_prices(df).collect()[0]
+    assert (r["open_price"], r["high_price"], r["low_price"], r["close_price"], r["volume"]) == (1.5, 2.0, None, None, 89_000_000)

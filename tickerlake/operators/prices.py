@@ -18,6 +18,17 @@ QUOTE_COLS = ["ticker", "snapshot_id", "open_price", "high_price", "low_price",
               "volume", "snapshot_time"]
 
 
+def cast_prices(quotes: DataFrame) -> DataFrame:
+    """Typed prices: the four prices as double and volume as bigint (null when not a number).
+
+    Volume is read as a double first and truncated, so '8.9e7' becomes 89000000.
+    """
+    out = quotes
+    for c in ("open_price", "high_price", "low_price", "close_price"):
+        out = out.withColumn(c, F.col(c).try_cast("double"))
+    return out.withColumn("volume", F.col("volume").try_cast("double").try_cast("bigint"))
+
+
 def latest_quote(prices: DataFrame) -> DataFrame:
     """Newest stored snapshot per ticker: greatest ``snapshot_time``, then ``snapshot_id``.
 
@@ -127,6 +138,64 @@ def technical_indicators(prices: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS
     return macd_by_segment(rolled, "ticker", ORDER, "close_price", INDICATOR_SCHEMA)
 
 
+def _series_view(prices: DataFrame, halo: int, add, columns: list[str], split_rows: int,
+                 max_split_keys: int) -> DataFrame:
+    base = prices.select("snapshot_id", "ticker", "snapshot_time", "close_price")
+    seg = assign_segments(base, "ticker", "snapshot_time", split_rows, max_split_keys)
+    rolled = rolling_by_segment(seg, "ticker", ORDER, halo, add, ["close_price"])
+    return rolled.select("snapshot_id", "ticker", "snapshot_time", "close_price", *columns)
+
+
+def sma(prices: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS,
+        max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS) -> DataFrame:
+    """Five-row simple moving average of the close per ticker."""
+    def add(frame, w):
+        return frame.withColumn("sma_5", F.avg("close_price").over(w.rowsBetween(-4, 0)))
+    return _series_view(prices, 4, add, ["sma_5"], split_rows, max_split_keys)
+
+
+def bollinger(prices: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS,
+              max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS) -> DataFrame:
+    """20-row mean, sample deviation (0 on one row) and the bands two deviations away."""
+    return _series_view(prices, 19, _rolling_indicators, ["ma20", "std20", "upper_band", "lower_band"],
+                        split_rows, max_split_keys)
+
+
+def rsi(prices: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS,
+        max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS) -> DataFrame:
+    """14-row simple-mean RSI of the close per ticker (0 on a ticker's first row)."""
+    return _series_view(prices, 19, _rolling_indicators, ["rsi14"], split_rows, max_split_keys)
+
+
+EMA_SCHEMA = T.StructType([INDICATOR_SCHEMA[c] for c in ("snapshot_id", "ticker", "snapshot_time", "close_price")]
+                          + [T.StructField("ema12", T.DoubleType()), T.StructField("ema26", T.DoubleType())])
+MACD_SCHEMA = T.StructType([INDICATOR_SCHEMA[c] for c in ("snapshot_id", "ticker", "snapshot_time", "close_price",
+                                                          "macd", "macd_signal", "macd_hist")])
+
+
+def _recursive_view(prices: DataFrame, schema: T.StructType, split_rows: int, max_split_keys: int) -> DataFrame:
+    base = prices.select("snapshot_id", "ticker", "snapshot_time", "close_price")
+    seg = assign_segments(base, "ticker", "snapshot_time", split_rows, max_split_keys)
+
+    def add(frame, w):
+        return frame
+
+    rolled = rolling_by_segment(seg, "ticker", ORDER, 0, add, ["close_price"])
+    return macd_by_segment(rolled, "ticker", ORDER, "close_price", schema)
+
+
+def ema(prices: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS,
+        max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS) -> DataFrame:
+    """12- and 26-row exponential moving averages of the close (first value = first close)."""
+    return _recursive_view(prices, EMA_SCHEMA, split_rows, max_split_keys)
+
+
+def macd(prices: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS,
+         max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS) -> DataFrame:
+    """MACD (EMA12 - EMA26), its 9-row signal and their difference."""
+    return _recursive_view(prices, MACD_SCHEMA, split_rows, max_split_keys)
+
+
 def indicator_alerts(indicators: DataFrame) -> DataFrame:
     """Latest indicator row per ticker with its RSI zone and MACD-over-signal flag."""
     last = F.max(F.struct("snapshot_time", "snapshot_id", "close_price", "rsi14", "macd",

@@ -185,8 +185,8 @@ def macd_by_segment(df: DataFrame, key: str, order_cols: Sequence[str], value: s
     ema(span): e = x on the first row, then e = (1 - a) e_prev + a x, a = 2 / (span + 1).
     macd = ema(fast) - ema(slow); signal = ema(signal) of macd; hist = macd - signal.
 
-    ``out_schema`` lists the columns to return; it must contain the three
-    output names and may contain any input column (passed through).
+    ``out_schema`` lists the columns to return: any of the three output
+    names, ``ema{fast}`` and ``ema{slow}``, and any input column (passed through).
     """
     a_f, a_s, a_g = 2.0 / (fast + 1), 2.0 / (slow + 1), 2.0 / (signal + 1)
     r_f, r_s, r_g = 1 - a_f, 1 - a_s, 1 - a_g
@@ -240,6 +240,8 @@ def macd_by_segment(df: DataFrame, key: str, order_cols: Sequence[str], value: s
         pdf[macd_name] = macd
         pdf[sig_name] = sig
         pdf[hist_name] = macd - sig
+        pdf[f"ema{fast}"] = e_f
+        pdf[f"ema{slow}"] = e_s
         return pdf[out_cols]
 
     with_in = df.join(carries, on=[key, SEG], how="inner")

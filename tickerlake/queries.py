@@ -580,3 +580,54 @@ def sector_ratings(spark, folder):
 def daily_sentiment(spark, folder):
     """Bullish, bearish and neutral article counts per ticker and publish day."""
     return N.daily_sentiment(_t(spark, folder, "news_articles"))
+
+
+# --- price building blocks -----------------------------------------------------------------
+
+def cast_prices(spark, folder):
+    """Prices and volume of every usable landed quote, read from the payload text and typed."""
+    parsed = landed.with_body(_t(spark, folder, "api_responses").filter(F.col("endpoint") == landed.QUOTE_ENDPOINT))
+    first = F.try_element_at(landed.vget(F.col("_v"), "$.results", "array<variant>"), F.lit(1))
+    raw = parsed.filter((F.col("http_status") == 200) & F.col("_is_object")).select(
+        "response_id", F.col("_symbol").alias("ticker"),
+        *[landed.vget(first, f"$.{k}", "string").alias(c) for c, k in
+          (("open_price", "o"), ("high_price", "h"), ("low_price", "l"), ("close_price", "c"), ("volume", "v"))])
+    return P.cast_prices(raw.dropDuplicates(["response_id"]))
+
+
+def price_features(spark, folder):
+    """Spread and open-to-close change of every stored quote."""
+    return P.price_features(_t(spark, folder, "price_snapshots")).select(
+        "snapshot_id", "ticker", "snapshot_time", "daily_spread", "price_change_pct")
+
+
+def sma(spark, folder):
+    """Five-row moving average of the close for every stored quote."""
+    return P.sma(_t(spark, folder, "price_snapshots"))
+
+
+def bollinger(spark, folder):
+    """Bollinger bands for every stored quote."""
+    return P.bollinger(_t(spark, folder, "price_snapshots"))
+
+
+def rsi(spark, folder):
+    """RSI(14) for every stored quote."""
+    return P.rsi(_t(spark, folder, "price_snapshots"))
+
+
+def ema(spark, folder):
+    """EMA(12) and EMA(26) of the close for every stored quote."""
+    return P.ema(_t(spark, folder, "price_snapshots"))
+
+
+def macd(spark, folder):
+    """MACD, signal and histogram for every stored quote."""
+    return P.macd(_t(spark, folder, "price_snapshots"))
+
+
+def write_table(spark, folder):
+    """The derived watchlist copy: the current watchlist written as a table, then read back."""
+    out = fresh_output_dir(spark, "write_table")
+    from .sources.tables import write_table as write
+    return spark.read.parquet(write(_current_watchlist(spark, folder), out + "/watchlists"))
