@@ -127,4 +127,7 @@ def test_bronze_ingest_counts_and_rerun(spark, sf01, tmp_path):
     for row in first.values():
         assert row["accepted"] + row["quarantined"] == row["responses"]
     assert first["aggs_prev"]["output_rows"] == Q.parse_quotes(spark, sf01).count()
-    assert spark.read.parquet(str(tmp_path / "bronze_prices")).count() == first["aggs_prev"]["output_rows"]
+    from tickerlake.sources.tables import latest_table_version, table_versions
+    latest = latest_table_version(spark, str(tmp_path / "bronze_prices"))
+    assert spark.read.parquet(latest).count() == first["aggs_prev"]["output_rows"]
+    assert len(table_versions(spark, str(tmp_path / "bronze_prices"))) == 2

@@ -204,7 +204,8 @@ def test_chunk_table_jobs_and_rerun_laws(spark, sf01, tmp_path):
     summary = E.incremental_embedding_refresh(spark, arts, stored, str(tmp_path / "inc1")).collect()[0]
     assert summary["chunks_total"] == chunks.count()
     assert summary["chunks_total"] == summary["chunks_encoded"] + summary["chunks_unchanged"]
-    inc_table = spark.read.parquet(str(tmp_path / "inc1" / "news_embeddings"))
+    from tickerlake.sources.tables import latest_table_version
+    inc_table = spark.read.parquet(latest_table_version(spark, str(tmp_path / "inc1" / "news_embeddings")))
     a = sorted((r["embedding_id"], r["chunk_text"]) for r in inc_table.collect())
     b = sorted((r["embedding_id"], r["chunk_text"]) for r in built.collect())
     assert a == b

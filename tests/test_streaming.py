@@ -62,7 +62,7 @@ def test_stream_bronze_equals_batch_once_per_response(spark, sf01, dirs):
     out, chk = dirs
     src = split_source(spark, sf01, "api_responses")
     run_twice(S.stream_bronze_ingest, spark, src=src, out=out, chk=chk)
-    got = spark.read.parquet(out + "/bronze_prices").select(*S.BRONZE_QUOTE_COLS)
+    got = S.read_batches(spark, out + "/bronze_prices").select(*S.BRONZE_QUOTE_COLS)
     assert got.count() == got.select("response_id").distinct().count()
     assert_same_rows(got.toPandas(), Q.parse_quotes(spark, sf01).toPandas())
 

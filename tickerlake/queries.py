@@ -526,7 +526,11 @@ def stream_bronze_ingest(spark, folder):
     from .streaming import stream_bronze_ingest as job
     out, chk = _stream_dirs(spark, "stream_bronze_ingest")
     job(spark, table_path(folder, "api_responses"), out, chk)
-    return spark.read.parquet(out + "/bronze_prices").select(*landed_quote_cols())
+    from .streaming import read_batches
+    batches = read_batches(spark, out + "/bronze_prices")
+    if batches is None:
+        return parse_quotes(spark, folder).limit(0)
+    return batches.select(*landed_quote_cols())
 
 
 def landed_quote_cols():
@@ -626,8 +630,7 @@ def macd(spark, folder):
     return P.macd(_t(spark, folder, "price_snapshots"))
 
 
-def write_table(spark, folder):
+def write_watchlist_copy(spark, folder):
     """The derived watchlist copy: the current watchlist written as a table, then read back."""
     out = fresh_output_dir(spark, "write_table")
-    from .sources.tables import write_table as write
-    return spark.read.parquet(write(_current_watchlist(spark, folder), out + "/watchlists"))
+    return spark.read.parquet(write_table(_current_watchlist(spark, folder), out + "/watchlists"))

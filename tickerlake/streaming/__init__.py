@@ -2,13 +2,15 @@
 
 Each job reads a folder of Parquet files as a stream, keeps its state in the
 checkpoint folder it is given, and writes its table through ``foreachBatch``
-with batch-id based idempotent writes, so a restart from the checkpoint after a
-stop neither loses nor repeats rows.
+writing each micro-batch once under its batch id (a replayed batch that is
+already committed is skipped), so a restart from the checkpoint after a stop
+neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,9 +44,44 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def committed_batches(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """Folders of committed micro-batches (``_SUCCESS`` present), one per batch id."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found: dict[int, str] = {}
+    if not fs.exists(path):
+        return found
+    for st in sorted(fs.listStatus(path), key=lambda x: x.getPath().getName()):
+        name = st.getPath().getName()
+        parts = name.split("-")
+        if len(parts) >= 2 and parts[0] == "batch" and parts[1].isdigit() and \
+                fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            found.setdefault(int(parts[1]), os.path.join(table_dir, name))
+    return found
+
+
 def _write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one micro-batch as its own folder; a replayed batch overwrites itself."""
-    df.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch={batch_id}"))
+    """Write one micro-batch once.
+
+    A batch id that already has a committed folder is skipped (a replayed
+    batch carries the same rows); otherwise the rows go to a new attempt
+    folder, so an interrupted attempt never has to be removed.
+    """
+    spark = df.sparkSession
+    if batch_id in committed_batches(spark, table_dir):
+        return
+    attempt = uuid.uuid4().hex[:12]
+    df.write.mode("errorifexists").parquet(os.path.join(table_dir, f"batch-{batch_id:08d}-{attempt}"))
+
+
+def read_batches(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
+    """All committed micro-batches of an append-style streaming table."""
+    paths = [p for _, p in sorted(committed_batches(spark, table_dir).items())]
+    if not paths:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(*paths)
 
 
 def _run(query: StreamingQuery, until_drained: bool) -> StreamingQuery:
@@ -104,22 +141,11 @@ def stream_latest_quote(spark: SparkSession, source: str, out_dir: str, checkpoi
 
 
 def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    """The newest ``batch=N`` folder of a versioned table (N < ``before`` when given)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    ids = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            n = int(name.split("=", 1)[1])
-            if before is None or n < before:
-                ids.append(n)
-    if not ids:
+    """The newest committed batch folder of a versioned table (batch id < ``before`` when given)."""
+    found = {n: p for n, p in committed_batches(spark, table_dir).items() if before is None or n < before}
+    if not found:
         return None
-    return spark.read.parquet(os.path.join(table_dir, f"batch={max(ids)}"))
+    return spark.read.parquet(found[max(found)])
 
 
 def stream_tool_call_metrics(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
