@@ -145,3 +145,18 @@ def test_cast_prices_reads_text_numbers(spark):
                                "open_price string, high_price string, low_price string, close_price string, volume string")
     r = P.cast_prices(df).collect()[0]
     assert (r["open_price"], r["high_price"], r["low_price"], r["close_price"], r["volume"]) == (1.5, 2.0, None, None, 89_000_000)
+
+
+def test_utc_days_and_formats_ignore_session_time_zone(spark):
+    from tickerlake.functions.text import fmt_date, fmt_short_ts, utc_date
+    t = dt.datetime(2024, 3, 5, 23, 7, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(t,)], "ts timestamp")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            r = df.select(utc_date(F.col("ts")).alias("d"), fmt_date(F.col("ts")).alias("f"),
+                          fmt_short_ts(F.col("ts")).alias("s")).collect()[0]
+            assert (r["d"], r["f"], r["s"]) == (dt.date(2024, 3, 5), "2024-03-05", "Mar 05, 23:07"), zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

@@ -31,14 +31,27 @@ def sentiment_label(col: Column) -> Column:
             .otherwise("NEUTRAL"))
 
 
+MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_MINUTE = 60_000_000
+
+
+def utc_date(col: Column) -> Column:
+    """Calendar day of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def fmt_date(col: Column) -> Column:
-    """Timestamp as 'yyyy-MM-dd' (session time zone, UTC), or an em dash when null."""
-    return F.coalesce(F.date_format(col, "yyyy-MM-dd"), F.lit(DASH))
+    """Timestamp as 'yyyy-MM-dd' in UTC, or an em dash when null."""
+    return F.coalesce(F.date_format(utc_date(col), "yyyy-MM-dd"), F.lit(DASH))
 
 
 def fmt_short_ts(col: Column, missing: str = DASH) -> Column:
-    """Timestamp as 'MMM dd, HH:mm' (e.g. 'Mar 05, 14:07'), or ``missing`` when null."""
-    return F.coalesce(F.date_format(col, "MMM dd, HH:mm"), F.lit(missing))
+    """Timestamp in UTC as 'MMM dd, HH:mm' (e.g. 'Mar 05, 14:07'), or ``missing`` when null."""
+    minutes = F.floor(F.pmod(F.unix_micros(col), F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_MINUTE)).cast("int")
+    hh = F.lpad(F.floor(minutes / 60).cast("string"), 2, "0")
+    mm = F.lpad(F.pmod(minutes, F.lit(60)).cast("string"), 2, "0")
+    return F.coalesce(F.concat(F.date_format(utc_date(col), "MMM dd"), F.lit(", "), hh, F.lit(":"), mm),
+                      F.lit(missing))
 
 
 def or_dash(col: Column) -> Column:

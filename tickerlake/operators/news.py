@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import fmt_date, fmt_short_ts, or_dash, sentiment_label
+from ..functions.text import fmt_date, fmt_short_ts, or_dash, sentiment_label, utc_date
 from .market import rank_within
 
 
@@ -129,7 +129,7 @@ def render_briefs(notes: DataFrame) -> DataFrame:
 def daily_sentiment(articles: DataFrame) -> DataFrame:
     """Per ticker and UTC publish day: bullish, bearish and neutral article counts (each article once)."""
     labelled = (articles.dropDuplicates(["article_id"]).filter(F.col("published_utc").isNotNull())
-                .withColumn("day", F.to_date("published_utc"))
+                .withColumn("day", utc_date(F.col("published_utc")))
                 .withColumn("label", sentiment_label(F.col("sentiment"))))
     return labelled.groupBy("ticker", "day").agg(
         F.count_if(F.col("label") == "BULLISH").alias("bullish"),

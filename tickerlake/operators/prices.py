@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.text import utc_date
 from .series import (DEFAULT_MAX_SPLIT_KEYS, DEFAULT_SPLIT_ROWS, assign_segments, macd_by_segment,
                      rolling_by_segment)
 
@@ -273,7 +274,7 @@ def duplicate_snapshots(prices: DataFrame) -> DataFrame:
 def daily_closes(prices: DataFrame) -> DataFrame:
     """Close per (ticker, UTC day): the latest snapshot of the day."""
     last = F.max(F.struct("snapshot_time", "snapshot_id", "close_price")).alias("q")
-    return (prices.withColumn("day", F.to_date("snapshot_time"))
+    return (prices.withColumn("day", utc_date(F.col("snapshot_time")))
             .groupBy("ticker", "day").agg(last)
             .select("ticker", "day", F.col("q.close_price").alias("close")))
 

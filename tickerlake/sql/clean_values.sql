@@ -1,7 +1,7 @@
 -- Display values of articles with em dash placeholders.
 SELECT article_id,
-       coalesce(strftime(published_utc, '%Y-%m-%d'), '—') AS published_date,
-       coalesce(strftime(synced_at, '%b %d, %H:%M'), '—') AS synced_text,
+       coalesce(strftime(timezone('UTC', published_utc), '%Y-%m-%d'), '—') AS published_date,
+       coalesce(strftime(timezone('UTC', synced_at), '%b %d, %H:%M'), '—') AS synced_text,
        coalesce(author, '—') AS author_text,
        coalesce(sentiment, '—') AS sentiment_text
 FROM news_articles
