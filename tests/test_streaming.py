@@ -72,5 +72,14 @@ def test_stream_news_upsert_equals_batch(spark, sf01, dirs):
     src = split_source(spark, sf01, "api_responses")
     articles = read_table(spark, sf01, "news_articles")
     run_twice(S.stream_news_upsert, spark, articles, src=src, out=out, chk=chk)
-    got = S.news_table(S.latest_version(spark, out + "/news_state"))
+    got = S.news_state_table(spark, articles, out)
+    assert_same_rows(got.toPandas(), Q.upsert_news(spark, sf01).toPandas())
+
+
+def test_stream_news_upsert_with_few_buckets(spark, sf01, dirs):
+    out, chk = dirs
+    src = split_source(spark, sf01, "api_responses", parts=5)
+    articles = read_table(spark, sf01, "news_articles")
+    S.stream_news_upsert(spark, articles, files_of(src), out, chk, max_files_per_trigger=1, buckets=3)
+    got = S.news_state_table(spark, articles, out, buckets=3)
     assert_same_rows(got.toPandas(), Q.upsert_news(spark, sf01).toPandas())

@@ -551,12 +551,12 @@ def stream_latest_quote(spark, folder):
 def stream_news_upsert(spark, folder):
     """Article table from the streaming news sync once the landed responses are drained."""
     from .sources.tables import table_path
-    from .streaming import latest_version, news_table
+    from .streaming import news_state_table
     from .streaming import stream_news_upsert as job
     out, chk = _stream_dirs(spark, "stream_news_upsert")
-    job(spark, _t(spark, folder, "news_articles"), table_path(folder, "api_responses"), out, chk)
-    state = latest_version(spark, out + "/news_state")
-    return news_table(state)
+    articles = _t(spark, folder, "news_articles")
+    job(spark, articles, table_path(folder, "api_responses"), out, chk)
+    return news_state_table(spark, articles, out)
 
 
 def stream_tool_call_metrics(spark, folder):

@@ -220,28 +220,88 @@ def merge_news_state(state: DataFrame, parsed: DataFrame) -> DataFrame:
                     F.col("_u._last").alias("_last"))
 
 
+NEWS_STATE_BUCKETS = 64
+
+
+def _bucket(col: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def news_bucket_paths(spark: SparkSession, table_dir: str, before: int | None = None) -> dict[int, str]:
+    """Newest committed folder of every state bucket (from batches with id < ``before`` when given)."""
+    jvm = spark.sparkContext._jvm
+    latest: dict[int, str] = {}
+    for batch_id, folder in sorted(committed_batches(spark, table_dir).items()):
+        if before is not None and batch_id >= before:
+            continue
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for st in fs.listStatus(path):
+            name = st.getPath().getName()
+            if name.startswith("_bucket=") and name.split("=", 1)[1].isdigit():
+                latest[int(name.split("=", 1)[1])] = os.path.join(folder, name)
+    return latest
+
+
+STATE_COLS = NEWS_COLS + ["_stored", "_first", "_last"]
+
+
+def _state_of_buckets(spark: SparkSession, articles: DataFrame, table_dir: str, buckets: list[int],
+                      n_buckets: int, before: int | None) -> DataFrame:
+    """Merge state of the given buckets: their newest written version, or the starting articles."""
+    paths = news_bucket_paths(spark, table_dir, before)
+    written = [paths[b] for b in buckets if b in paths]
+    fresh = [b for b in buckets if b not in paths]
+    start = news_state(articles).filter(_bucket("article_id", n_buckets).isin(fresh))
+    if not written:
+        return start.select(*STATE_COLS)
+    return spark.read.parquet(*written).select(*STATE_COLS).unionByName(start.select(*STATE_COLS))
+
+
 def stream_news_upsert(spark: SparkSession, articles: DataFrame, source: str, out_dir: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, until_drained: bool = True) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None, until_drained: bool = True,
+                       buckets: int = NEWS_STATE_BUCKETS) -> StreamingQuery:
     """Landed news responses as a stream, merged into the article table as they come.
 
-    Each batch folds its parsed rows into the previous version of the merge
-    state and writes the next version; because the merge keeps the order key
-    of every row it took, late older responses never overwrite newer ones and
-    a replayed batch reproduces the same version.
+    The merge state is split into ``buckets`` hash buckets of article_id.  A
+    batch reads and rewrites only the buckets its articles fall in, as a new
+    version of those buckets; the table is every bucket's newest version.
+    Because the merge keeps the order key of every row it took, late older
+    responses never overwrite newer ones, and a replayed batch that is already
+    committed is skipped.
     """
+    from ..session import checkpoint_root
+
+    checkpoint_root(spark)
     stream = _source(spark, source, "api_responses", max_files_per_trigger).dropDuplicates(["response_id"])
     table_dir = os.path.join(out_dir, "news_state")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_version(spark, table_dir, before=batch_id)
-        state = news_state(articles) if prev is None else prev
-        _write_batch(merge_news_state(state, landed.parse_news(batch)), table_dir, batch_id)
+        if batch_id in committed_batches(spark, table_dir):
+            return
+        parsed = landed.parse_news(batch).checkpoint(eager=True)
+        # Bucket numbers touched by this batch: at most `buckets` small integers.
+        touched = [r[0] for r in parsed.select(_bucket("article_id", buckets)).distinct().collect()]
+        if not touched:
+            return
+        state = _state_of_buckets(spark, articles, table_dir, touched, buckets, before=batch_id)
+        merged = merge_news_state(state, parsed).withColumn("_bucket", _bucket("article_id", buckets))
+        target = os.path.join(table_dir, f"batch-{batch_id:08d}-{uuid.uuid4().hex[:12]}")
+        merged.write.mode("errorifexists").partitionBy("_bucket").parquet(target)
 
     q = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     return _run(q, until_drained)
 
 
+def news_state_table(spark: SparkSession, articles: DataFrame, out_dir: str,
+                     buckets: int = NEWS_STATE_BUCKETS) -> DataFrame:
+    """The article table held by a streaming news sync: every bucket's newest version."""
+    state = _state_of_buckets(spark, articles, os.path.join(out_dir, "news_state"), list(range(buckets)),
+                              buckets, before=None)
+    return news_table(state)
+
+
 def news_table(state: DataFrame) -> DataFrame:
     """The article table held in a news merge state."""
     return state.select(*NEWS_COLS)
