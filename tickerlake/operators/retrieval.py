@@ -169,15 +169,22 @@ def cosine_topk(requests: DataFrame, embeddings: DataFrame, articles: DataFrame,
 # Approximate search
 # ---------------------------------------------------------------------------
 
+MAX_LISTS = 4096
+
+
 def ann_topk(requests: DataFrame, embeddings: DataFrame, articles: DataFrame,
              lists: int | None = None, probe_factor: int = 4, min_probes: int = 2,
-             seed: int = 17) -> DataFrame:
+             seed: int = 17, max_lists: int = MAX_LISTS, train_fraction: float | None = None) -> DataFrame:
     """Approximate nearest chunks through an inverted-file index (Spark ML k-means, cosine).
 
-    Each request ranks the cluster centres by similarity and probes them in
-    that order until the probed clusters hold at least ``probe_factor * n``
-    chunks it may see (at least ``min_probes`` clusters); those candidates are
-    scored exactly, so returned similarities are the true ones.
+    The index has ``lists`` clusters (default the square root of the chunk
+    count, at most ``max_lists``, which bounds the centre matrix every task
+    holds).  The centres may be fitted on a ``train_fraction`` sample; every
+    chunk is still assigned to its nearest centre and stays searchable.  Each
+    request ranks the centres by similarity and probes them in that order
+    until the probed clusters hold at least ``probe_factor * n`` chunks it may
+    see (at least ``min_probes`` clusters); those candidates are scored
+    exactly, so returned similarities are the true ones.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -189,10 +196,11 @@ def ann_topk(requests: DataFrame, embeddings: DataFrame, articles: DataFrame,
     n_chunks = chunks.count()
     if n_chunks == 0:
         return _ann_empty(requests.sparkSession)
-    k = max(1, min(lists or int(math.ceil(math.sqrt(n_chunks))), n_chunks))
+    k = max(1, min(lists or int(math.ceil(math.sqrt(n_chunks))), n_chunks, max_lists))
     feats = chunks.withColumn("features", array_to_vector("embedding"))
+    train = feats.sample(fraction=train_fraction, seed=seed) if train_fraction else feats
     model = KMeans(k=k, distanceMeasure="cosine", seed=seed, maxIter=20,
-                   featuresCol="features", predictionCol="cluster").fit(feats)
+                   featuresCol="features", predictionCol="cluster").fit(train)
     assigned = model.transform(feats).select("embedding_id", "article_id", "ticker", "embedding", "_norm",
                                              "cluster")
     centres = np.stack([np.asarray(c, dtype="float64") for c in model.clusterCenters()])
