@@ -131,7 +131,7 @@ def _rank_candidates(cands: DataFrame, chunks: DataFrame) -> DataFrame:
 
 
 def cosine_topk(requests: DataFrame, embeddings: DataFrame, articles: DataFrame,
-                chunk_block_rows: int = 20_000, query_block_rows: int = 2_000,
+                chunk_block_rows: int = 10_000, query_block_rows: int = 1_000,
                 fixed_k: int | None = None) -> DataFrame:
     """Exact nearest chunks per request: the best ``n`` by cosine similarity, ties by embedding_id.
 
@@ -141,7 +141,8 @@ def cosine_topk(requests: DataFrame, embeddings: DataFrame, articles: DataFrame,
     ``query_block_rows`` requests (sizes from per-group counts), every
     (chunk block, request block) pair is one cogroup, so a ticker with many
     chunks or many requests is spread over many tasks and no block is larger
-    than the two bounds.
+    than the two bounds (the defaults keep a block's similarity matrix near
+    80 MB of doubles).
     """
     req = search_requests(requests, fixed_k).withColumn("_g", F.coalesce("filter_ticker", F.lit(ALL)))
     chunks = candidate_chunks(embeddings, articles)
