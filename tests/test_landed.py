@@ -17,6 +17,7 @@ DDL = ("response_id bigint, ticker string, endpoint string, request_id string, p
 
 
 def responses(spark, rows):
+    """Landed responses built from the given fields; bodies and symbols are made up for the tests."""
     full = []
     for i, r in enumerate(rows):
         full.append((r.get("id", i + 1), r.get("ticker", "NVDA"), r.get("endpoint", "aggs_prev"),

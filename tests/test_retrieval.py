@@ -148,6 +148,7 @@ def test_keyword_search_matches_brute_force(spark, request, which):
 
 
 def test_keyword_search_wildcards_and_escapes(spark):
+    # Articles and search texts made up for the test.
     arts = spark.createDataFrame(
         [("a1", "T", "Growth 50% higher", "x"), ("a2", "T", "AI wins", None), ("a3", "T", "b", "c_d")],
         "article_id string, ticker string, title string, description string")

@@ -153,6 +153,7 @@ def test_upsert_and_insert_are_idempotent(spark, sf01):
 
 
 def test_add_then_remove_then_add(spark):
+    # Watchlist rows and edits made up for the test.
     t = [dt.datetime(2024, 1, d) for d in range(1, 6)]
     current = spark.createDataFrame([("w", "NVDA", 1.0, 2.0, "n", t[0])],
                                     "watchlist_id string, ticker string, target_buy_price double, "
