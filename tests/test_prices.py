@@ -160,3 +160,11 @@ def test_utc_days_and_formats_ignore_session_time_zone(spark):
             assert (r["d"], r["f"], r["s"]) == (dt.date(2024, 3, 5), "2024-03-05", "Mar 05, 23:07"), zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_latest_alerts_equal_alerts_of_full_indicators(spark, sf01):
+    prices = read_table(spark, sf01, "price_snapshots")
+    full = P.indicator_alerts(P.technical_indicators(prices)).toPandas()
+    assert_same_rows(P.latest_indicator_alerts(prices).toPandas(), full, rel=1e-9)
+    split = P.latest_indicator_alerts(prices, split_rows=150, max_split_keys=20).toPandas()
+    assert_same_rows(split, full, rel=1e-9)

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from ..functions.text import utc_date
 from .series import (DEFAULT_MAX_SPLIT_KEYS, DEFAULT_SPLIT_ROWS, assign_segments, macd_by_segment,
-                     rolling_by_segment)
+                     macd_last, rolling_by_segment)
 
 ORDER = ["snapshot_time", "snapshot_id"]
 QUOTE_COLS = ["ticker", "snapshot_id", "open_price", "high_price", "low_price", "close_price",
@@ -197,15 +197,38 @@ def macd(prices: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS,
     return _recursive_view(prices, MACD_SCHEMA, split_rows, max_split_keys)
 
 
+def _alert_columns(latest: DataFrame) -> DataFrame:
+    return (latest
+            .withColumn("rsi_zone", F.when(F.col("rsi14") > 70, "overbought")
+                        .when(F.col("rsi14") < 30, "oversold").otherwise("neutral"))
+            .withColumn("macd_above_signal", F.col("macd") > F.col("macd_signal")))
+
+
 def indicator_alerts(indicators: DataFrame) -> DataFrame:
     """Latest indicator row per ticker with its RSI zone and MACD-over-signal flag."""
     last = F.max(F.struct("snapshot_time", "snapshot_id", "close_price", "rsi14", "macd",
                           "macd_signal")).alias("q")
-    return (indicators.groupBy("ticker").agg(last)
-            .select("ticker", "q.snapshot_time", "q.close_price", "q.rsi14", "q.macd", "q.macd_signal")
-            .withColumn("rsi_zone", F.when(F.col("rsi14") > 70, "overbought")
-                        .when(F.col("rsi14") < 30, "oversold").otherwise("neutral"))
-            .withColumn("macd_above_signal", F.col("macd") > F.col("macd_signal")))
+    return _alert_columns(indicators.groupBy("ticker").agg(last)
+                          .select("ticker", "q.snapshot_time", "q.close_price", "q.rsi14", "q.macd",
+                                  "q.macd_signal"))
+
+
+def latest_indicator_alerts(prices: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS,
+                            max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS) -> DataFrame:
+    """The same rows as ``indicator_alerts(technical_indicators(prices))``, computed more cheaply.
+
+    RSI comes from the windowed pass; MACD and its signal at each ticker's
+    last row come from the per-segment EMA states, so no per-row vectorised
+    pass over the whole history is needed.
+    """
+    base = prices.select("snapshot_id", "ticker", "snapshot_time", "close_price")
+    seg = assign_segments(base, "ticker", "snapshot_time", split_rows, max_split_keys)
+    rolled = rolling_by_segment(seg, "ticker", ORDER, 19, _rolling_indicators, ["close_price"])
+    last = (rolled.groupBy("ticker")
+            .agg(F.max(F.struct("snapshot_time", "snapshot_id", "close_price", "rsi14")).alias("q"))
+            .select("ticker", "q.snapshot_time", "q.close_price", "q.rsi14"))
+    return _alert_columns(last.join(macd_last(rolled, "ticker", "close_price"), on="ticker", how="inner")
+                          .select("ticker", "snapshot_time", "close_price", "rsi14", "macd", "macd_signal"))
 
 
 def quote_change(quotes: DataFrame) -> DataFrame:

@@ -177,16 +177,16 @@ def _scaled_geo(scale: float, r_a: float, r_b: float, n: Column) -> Column:
     return F.lit(scale) * (F.pow(F.lit(r_a), n) - F.pow(F.lit(r_b), n)) / F.lit(r_a - r_b)
 
 
-def macd_by_segment(df: DataFrame, key: str, order_cols: Sequence[str], value: str,
-                    out_schema: T.StructType, fast: int = 12, slow: int = 26, signal: int = 9,
-                    names: tuple[str, str, str] = ("macd", "macd_signal", "macd_hist")) -> DataFrame:
-    """MACD of ``value`` per key in ``order_cols`` order; ``df`` carries ``_seg``, ``_rn``, ``_cnt``.
-
-    ema(span): e = x on the first row, then e = (1 - a) e_prev + a x, a = 2 / (span + 1).
-    macd = ema(fast) - ema(slow); signal = ema(signal) of macd; hist = macd - signal.
-
-    ``out_schema`` lists the columns to return: any of the three output
-    names, ``ema{fast}`` and ``ema{slow}``, and any input column (passed through).
+def ema_carries(df: DataFrame, key: str, value: str, fast: int = 12, slow: int = 26,
+                signal: int = 9) -> DataFrame:
+    """EMA/MACD states entering and leaving every segment, per ``(key, _seg)``.
+
+    ``df`` carries ``_seg``, ``_rn`` and ``_cnt``.  Each segment is summarised
+    by closed-form sums (one aggregation, no ordering needed), then the states
+    are chained over the segments of each key in a small vectorised scan.
+    Columns: key, ``_seg``, ``_in_f``, ``_in_s``, ``_in_g`` (fast EMA, slow EMA
+    and signal before the segment) and ``_out_f``, ``_out_s``, ``_out_g``
+    (after its last row).
     """
     a_f, a_s, a_g = 2.0 / (fast + 1), 2.0 / (slow + 1), 2.0 / (signal + 1)
     r_f, r_s, r_g = 1 - a_f, 1 - a_s, 1 - a_g
@@ -212,20 +212,48 @@ def macd_by_segment(df: DataFrame, key: str, order_cols: Sequence[str], value: s
         pdf = pdf.sort_values(SEG)
         e_f = e_s = float(pdf["x_first"].iloc[0])
         sig = 0.0
-        ins = []
+        states = []
         for row in pdf.itertuples(index=False):
-            ins.append((e_f, e_s, sig))
+            before = (e_f, e_s, sig)
             nn = float(row.n)
             new_f = row.l_f + r_f ** nn * e_f
             new_s = row.l_s + r_s ** nn * e_s
             sig = row.l_g + e_f * row.g_f - e_s * row.g_s + r_g ** nn * sig
             e_f, e_s = new_f, new_s
-        arr = np.array(ins, dtype="float64").reshape(-1, 3)
-        return pd.DataFrame({key: pdf[key].values, SEG: pdf[SEG].values,
-                             "_in_f": arr[:, 0], "_in_s": arr[:, 1], "_in_g": arr[:, 2]})
+            states.append(before + (e_f, e_s, sig))
+        arr = np.array(states, dtype="float64").reshape(-1, 6)
+        cols = ["_in_f", "_in_s", "_in_g", "_out_f", "_out_s", "_out_g"]
+        out = {key: pdf[key].values, SEG: pdf[SEG].values}
+        out.update({c: arr[:, i] for i, c in enumerate(cols)})
+        return pd.DataFrame(out)
+
+    return summary.groupBy(key).applyInPandas(
+        scan, f"{key} string, {SEG} bigint, _in_f double, _in_s double, _in_g double, "
+              f"_out_f double, _out_s double, _out_g double")
+
+
+def macd_last(df: DataFrame, key: str, value: str, fast: int = 12, slow: int = 26,
+              signal: int = 9) -> DataFrame:
+    """MACD and signal at the last row of every key, from the segment states alone (no per-row pass)."""
+    carries = ema_carries(df, key, value, fast, slow, signal)
+    last = carries.groupBy(key).agg(F.max(F.struct(SEG, "_out_f", "_out_s", "_out_g")).alias("_l"))
+    return last.select(key, (F.col("_l._out_f") - F.col("_l._out_s")).alias("macd"),
+                       F.col("_l._out_g").alias("macd_signal"))
 
-    carries = summary.groupBy(key).applyInPandas(
-        scan, f"{key} string, {SEG} bigint, _in_f double, _in_s double, _in_g double")
+
+def macd_by_segment(df: DataFrame, key: str, order_cols: Sequence[str], value: str,
+                    out_schema: T.StructType, fast: int = 12, slow: int = 26, signal: int = 9,
+                    names: tuple[str, str, str] = ("macd", "macd_signal", "macd_hist")) -> DataFrame:
+    """MACD of ``value`` per key in ``order_cols`` order; ``df`` carries ``_seg``, ``_rn``, ``_cnt``.
+
+    ema(span): e = x on the first row, then e = (1 - a) e_prev + a x, a = 2 / (span + 1).
+    macd = ema(fast) - ema(slow); signal = ema(signal) of macd; hist = macd - signal.
+
+    ``out_schema`` lists the columns to return: any of the three output
+    names, ``ema{fast}`` and ``ema{slow}``, and any input column (passed through).
+    """
+    a_f, a_s, a_g = 2.0 / (fast + 1), 2.0 / (slow + 1), 2.0 / (signal + 1)
+    carries = ema_carries(df, key, value, fast, slow, signal)
 
     macd_name, sig_name, hist_name = names
     out_cols = [f.name for f in out_schema.fields]

@@ -117,7 +117,7 @@ def technical_indicators(spark, folder):
 def indicator_alerts(spark, folder):
     """Latest indicator state per ticker with its RSI zone."""
     ensure_workers_import(spark)
-    return P.indicator_alerts(P.technical_indicators(_t(spark, folder, "price_snapshots")))
+    return P.latest_indicator_alerts(_t(spark, folder, "price_snapshots"))
 
 
 def quote_change(spark, folder):
