@@ -9,7 +9,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every tickerlake job relies on: UTC timestamps, adaptive execution
-#: (coalescing and skew-join splitting) and Arrow transfer for pandas UDFs.
+#: (coalescing and skew-join splitting), Arrow transfer for pandas UDFs and a
+#: disk-backed state store for streaming jobs.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming dedup and merge state kept on local disk and in the checkpoint, not on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
