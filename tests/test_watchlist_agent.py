@@ -89,6 +89,20 @@ def test_prompt_examples(spark):
     assert [p["tool_name"] for p in plan] == ["search_news_rag"]
 
 
+def py_statuses(current: pd.DataFrame, cmds: list[dict]) -> dict:
+    present = {(r.watchlist_id, r.ticker) for r in current.itertuples()}
+    out = {}
+    for c in sorted(cmds, key=lambda c: c["seq"]):
+        key = (c["watchlist_id"], c["ticker"])
+        ok = c["action"] == "add" or key in present
+        out[c["seq"]] = "SUCCESS" if ok else "NOT_FOUND"
+        if c["action"] == "add":
+            present.add(key)
+        elif c["action"] == "remove":
+            present.discard(key)
+    return out
+
+
 def py_replay(current: pd.DataFrame, cmds: list[dict]) -> dict:
     state = {(r.watchlist_id, r.ticker): dict(target_buy_price=r.target_buy_price,
                                               target_sell_price=r.target_sell_price, notes=r.notes,
@@ -128,6 +142,12 @@ def test_apply_watchlist_changes_matches_sequential_replay(spark, request, which
     cmds = [r.asDict() for r in W.watchlist_commands(read_table(spark, folder, "watchlist_changes")).collect()]
     expected = _state_frame(py_replay(current.toPandas(), cmds))
     assert_same_rows(Q.apply_watchlist_changes(spark, folder).toPandas(), expected)
+    got = {r["seq"]: r["status"] for r in W.command_statuses(current, W.watchlist_commands(
+        read_table(spark, folder, "watchlist_changes"))).collect()}
+    assert got == py_statuses(current.toPandas(), cmds)
+    split = {r["seq"]: r["status"] for r in W.command_statuses(current, W.watchlist_commands(
+        read_table(spark, folder, "watchlist_changes")), split_rows=1).collect()}
+    assert split == got
 
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])
@@ -169,7 +189,7 @@ def test_add_then_remove_then_add(spark):
     r = out[0]
     assert (r["target_buy_price"], r["target_sell_price"], r["notes"], r["added_at"]) == (0.0, 0.0, "", t[3])
     statuses = {s["seq"]: s["status"] for s in W.command_statuses(current, W.watchlist_commands(changes)).collect()}
-    assert statuses == {1: "SUCCESS", 2: "SUCCESS", 3: "SUCCESS", 5: "NOT_FOUND"}
+    assert statuses == {1: "SUCCESS", 2: "SUCCESS", 3: "SUCCESS", 4: "SUCCESS", 5: "NOT_FOUND"}
 
 
 def test_change_feed_replays_to_next_version(spark, sf01):

@@ -9,14 +9,14 @@ never needs its commands gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_ticker, is_letters
 from .market import rank_within
 from .news import newest_first
 from .prices import latest_quote, quote_change
-from .series import DEFAULT_SPLIT_ROWS, assign_segments, rank_by_segment, rolling_by_segment
+from .series import DEFAULT_SPLIT_ROWS, SEG, assign_segments, rank_by_segment
 
 KEY = ["watchlist_id", "ticker"]
 VALUES = ["target_buy_price", "target_sell_price", "notes"]
@@ -171,24 +171,30 @@ def replay_commands(watchlist: DataFrame, commands: DataFrame) -> DataFrame:
 
 
 def command_statuses(watchlist: DataFrame, commands: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
-    """Status per add/remove command: SUCCESS, or NOT_FOUND for removing an absent key.
-
-    Presence before a command is decided by the previous add/remove of the same
-    key, or by the stored watchlist for the first one.
+    """Status per command in replay order: SUCCESS when it applies, NOT_FOUND otherwise.
+
+    An add always applies; an edit or a remove applies when the key is present
+    before it, which the latest earlier add/remove of the key decides (or the
+    stored watchlist when there is none).  Keys with very many commands are
+    cut into ``seq`` segments: the latest add/remove is found within each
+    segment and carried over from earlier segments through a small
+    per-segment table.
     """
-    presence = (commands.filter(F.col("action").isin("add", "remove"))
-                .withColumn("_key", F.concat_ws("\u0001", *KEY)))
-    seg = assign_segments(presence, "_key", "seq", split_rows)
-
-    def add_prev(frame: DataFrame, w) -> DataFrame:
-        return frame.withColumn("_prev", F.lag("action").over(w))
-
-    with_prev = rolling_by_segment(seg, "_key", ["seq"], 1, add_prev, ["action"])
+    cmds = commands.withColumn("_key", F.concat_ws("\u0001", *KEY))
+    seg = assign_segments(cmds, "_key", "seq", split_rows)
+    presence = F.when(F.col("action").isin("add", "remove"), F.col("action"))
+    w = Window.partitionBy("_key", SEG).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    rows = seg.withColumn("_prev_in_seg", F.last(presence, ignorenulls=True).over(w))
+    seg_last = (seg.groupBy("_key", SEG)
+                .agg(F.max(F.when(presence.isNotNull(), F.struct("seq", "action"))).alias("_l"))
+                .select("_key", SEG, F.col("_l.action").alias("_seg_last")))
+    before_seg = Window.partitionBy("_key").orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    carry = seg_last.withColumn("_carry", F.last("_seg_last", ignorenulls=True).over(before_seg)).drop("_seg_last")
     on = watchlist.select(*KEY).withColumn("_stored", F.lit(True))
-    j = with_prev.join(on, on=KEY, how="left")
-    prev = F.col("_prev")
-    before = F.when(prev.isNull(), F.coalesce(F.col("_stored"), F.lit(False))).otherwise(prev == "add")
-    status = F.when((F.col("action") == "remove") & ~before, "NOT_FOUND").otherwise("SUCCESS")
+    j = rows.join(carry, on=["_key", SEG], how="inner").join(on, on=KEY, how="left")
+    prev = F.coalesce(F.col("_prev_in_seg"), F.col("_carry"))
+    present = F.when(prev.isNull(), F.coalesce(F.col("_stored"), F.lit(False))).otherwise(prev == "add")
+    status = F.when((F.col("action") == "add") | present, "SUCCESS").otherwise("NOT_FOUND")
     return j.select("seq", *KEY, "action", status.alias("status"))
 
 
