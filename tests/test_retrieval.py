@@ -212,3 +212,11 @@ def test_chunk_table_jobs_and_rerun_laws(spark, sf01, tmp_path):
     assert a == b
     again = E.incremental_embedding_refresh(spark, arts, inc_table, str(tmp_path / "inc2")).collect()[0]
     assert again["chunks_encoded"] == 0 and again["chunks_removed"] == 0
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_bounded_ann_equals_exact_search(spark, request, which):
+    folder = request.getfixturevalue(which)
+    exact = sorted((r["query_id"], r["rank"], r["embedding_id"]) for r in Q.cosine_topk(spark, folder).collect())
+    approx = sorted((r["query_id"], r["rank"], r["embedding_id"]) for r in Q.ann_topk(spark, folder).collect())
+    assert approx == exact

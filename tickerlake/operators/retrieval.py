@@ -175,28 +175,38 @@ MAX_LISTS = 4096
 
 def ann_topk(requests: DataFrame, embeddings: DataFrame, articles: DataFrame,
              lists: int | None = None, probe_factor: int = 4, min_probes: int = 2,
-             seed: int = 17, max_lists: int = MAX_LISTS, train_fraction: float | None = None) -> DataFrame:
-    """Approximate nearest chunks through an inverted-file index (Spark ML k-means, cosine).
+             seed: int = 17, max_lists: int = MAX_LISTS, train_fraction: float | None = None,
+             bounded: bool = True) -> DataFrame:
+    """Nearest chunks through an inverted-file index (Spark ML k-means, cosine).
 
     The index has ``lists`` clusters (default the square root of the chunk
     count, at most ``max_lists``, which bounds the centre matrix every task
     holds).  The centres may be fitted on a ``train_fraction`` sample; every
-    chunk is still assigned to its nearest centre and stays searchable.  Each
-    request ranks the centres by similarity and probes them in that order
-    until the probed clusters hold at least ``probe_factor * n`` chunks it may
-    see (at least ``min_probes`` clusters); those candidates are scored
-    exactly, so returned similarities are the true ones.
+    chunk is still assigned to its nearest centre and stays searchable.
+
+    First probe: each request ranks the centres by similarity and probes them
+    in that order until the probed clusters hold at least ``probe_factor * n``
+    chunks it may see (at least ``min_probes`` clusters); the candidates are
+    scored exactly.  With ``bounded`` (the default) a second probe adds every
+    other cluster that could still hold a better chunk: a cluster whose
+    members lie within angle r of its centre, at angle a from the request,
+    holds no chunk more similar than cos(max(0, a - r)); clusters whose bound
+    reaches the request's n-th best similarity so far are scored too.  Results
+    are then exact, and requests with real locality skip most clusters.
+    Without it the first probe alone answers (faster, lower recall).
+    Returned similarities are always the true ones.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
+    spark = requests.sparkSession
     req = search_requests(requests)
     chunks = (candidate_chunks(embeddings, articles)
               .withColumn("_norm", vector_norm(F.col("embedding")))
               .filter(F.col("_norm") > 0))
     n_chunks = chunks.count()
     if n_chunks == 0:
-        return _ann_empty(requests.sparkSession)
+        return _ann_empty(spark)
     k = max(1, min(lists or int(math.ceil(math.sqrt(n_chunks))), n_chunks, max_lists))
     feats = chunks.withColumn("features", array_to_vector("embedding"))
     train = feats.sample(fraction=train_fraction, seed=seed) if train_fraction else feats
@@ -207,27 +217,54 @@ def ann_topk(requests: DataFrame, embeddings: DataFrame, articles: DataFrame,
     centres = np.stack([np.asarray(c, dtype="float64") for c in model.clusterCenters()])
     centres = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-300)
 
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def probe_order(vecs: pd.Series) -> pd.Series:
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def centre_cosines(vecs: pd.Series) -> pd.Series:
         out = []
         for v in vecs:
-            s = centres @ np.asarray(v, dtype="float64")
-            out.append(np.argsort(-s, kind="stable").astype("int32"))
+            v = np.asarray(v, dtype="float64")
+            norm = np.linalg.norm(v)
+            out.append(centres @ v / norm if norm > 0 else np.zeros(len(centres)))
         return pd.Series(out)
 
     sizes_all = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("_size")).withColumn("_g", F.lit(ALL))
     sizes_t = (assigned.groupBy("cluster", F.col("ticker").alias("_g"))
                .agg(F.count(F.lit(1)).alias("_size")))
     sizes = sizes_all.unionByName(sizes_t)
+    wcos = Window.partitionBy("query_id").orderBy(F.col("_cos").desc(), F.col("cluster").asc())
     probes = (req.withColumn("_g", F.coalesce("filter_ticker", F.lit(ALL)))
               .select("query_id", "n", "qvec", "filter_ticker", "_g",
-                      F.posexplode(probe_order(F.col("qvec"))).alias("_p", "cluster"))
-              .join(sizes, on=["cluster", "_g"], how="inner"))
+                      F.posexplode(centre_cosines(F.col("qvec"))).alias("cluster", "_cos"))
+              .join(sizes, on=["cluster", "_g"], how="inner")
+              .withColumn("_p", F.row_number().over(wcos)))
     wp = Window.partitionBy("query_id").orderBy("_p")
     seen_before = F.coalesce(F.sum("_size").over(wp.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    probed = (probes.withColumn("_before", seen_before).withColumn("_i", F.row_number().over(wp))
-              .filter((F.col("_i") <= min_probes) | (F.col("_before") < F.col("n") * probe_factor))
-              .select("query_id", "n", "qvec", "filter_ticker", "cluster"))
+    probes = probes.withColumn("_first", (F.col("_p") <= min_probes)
+                               | (seen_before < F.col("n") * probe_factor)).checkpoint(eager=True)
+    first = _score_probed(probes.filter("_first"), assigned)
+    if not bounded:
+        return _rank_ann(first)
+    # Angular radius of every cluster: its members' smallest cosine to the centre (k rows).
+    centre_rows = spark.createDataFrame([(i, c.tolist()) for i, c in enumerate(centres)],
+                                        "cluster int, _centre array<double>")
+    radius = (assigned.join(F.broadcast(centre_rows), on="cluster", how="inner")
+              .groupBy("cluster")
+              .agg(F.min(dot(F.col("embedding"), F.col("_centre")) / F.col("_norm")).alias("_min_cos"))
+              .select("cluster", F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), "_min_cos"))).alias("_r")))
+    nth = (first.withColumn("_rank", F.row_number().over(
+               Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("embedding_id").asc())))
+           .filter(F.col("_rank") == F.col("n")).select("query_id", F.col("similarity").alias("_tau")))
+    angle = F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("_cos"))))
+    bound = F.cos(F.greatest(F.lit(0.0), angle - F.col("_r")))
+    second = (probes.filter(~F.col("_first"))
+              .join(F.broadcast(radius), on="cluster", how="inner")
+              .join(nth, on="query_id", how="left")
+              .filter(F.col("_tau").isNull() | (bound >= F.col("_tau") - F.lit(1e-9))))
+    return _rank_ann(first.unionByName(_score_probed(second, assigned)))
+
+
+def _score_probed(probed: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Exact similarity of every chunk a request may see in the clusters it probes."""
+    probed = probed.select("query_id", "n", "qvec", "filter_ticker", "cluster")
     cand_cols = ["embedding_id", "article_id", "ticker", "embedding", "_norm", "cluster"]
     open_q = probed.filter(F.col("filter_ticker").isNull()).join(assigned.select(*cand_cols), on="cluster")
     filt_q = (probed.filter(F.col("filter_ticker").isNotNull())
@@ -236,9 +273,26 @@ def ann_topk(requests: DataFrame, embeddings: DataFrame, articles: DataFrame,
               .withColumn("ticker", F.col("filter_ticker")))
     pairs = open_q.select("query_id", "n", "qvec", *cand_cols).unionByName(
         filt_q.select("query_id", "n", "qvec", *cand_cols))
-    qnorm = vector_norm(F.col("qvec"))
-    scored = (pairs.withColumn("_qn", qnorm).filter(F.col("_qn") > 0)
-              .withColumn("similarity", dot(F.col("qvec"), F.col("embedding")) / (F.col("_qn") * F.col("_norm"))))
+    return (pairs.withColumn("similarity", _pair_cosine(F.col("qvec"), F.col("embedding")))
+            .filter(F.col("similarity").isNotNull() & ~F.isnan("similarity"))
+            .select("query_id", "n", "embedding_id", "article_id", "similarity"))
+
+
+@F.pandas_udf(T.DoubleType())
+def _pair_cosine(qs: pd.Series, es: pd.Series) -> pd.Series:
+    """Row-wise cosine in double precision, one vectorised product per Arrow batch; NaN for a zero vector."""
+    if len(qs) == 0:
+        return pd.Series([], dtype="float64")
+    q = np.stack(qs.to_numpy()).astype("float64")
+    e = np.stack(es.to_numpy()).astype("float64")
+    qn = np.linalg.norm(q, axis=1)
+    en = np.linalg.norm(e, axis=1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        sims = np.einsum("ij,ij->i", q, e) / (qn * en)
+    return pd.Series(np.where((qn > 0) & (en > 0), sims, np.nan))
+
+
+def _rank_ann(scored: DataFrame) -> DataFrame:
     w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("embedding_id").asc())
     return (scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.col("n"))
             .select("query_id", F.col("rank").cast("int").alias("rank"), "embedding_id", "article_id",
