@@ -1,9 +1,10 @@
--- Suggested targets from the current close (100 and 150 when it is 0 or null).
+-- Suggested targets from the current close (100 and 150 when it is 0 or null); the computed double
+-- is rounded from its shortest decimal text, half away from zero (21.044999999999998 gives 21.04).
 WITH q AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY snapshot_time DESC, snapshot_id DESC) rn
                  FROM price_snapshots) WHERE rn = 1
 )
 SELECT ticker, close_price,
-       CASE WHEN close_price IS NULL OR close_price = 0 THEN 100.0 ELSE round(close_price * 0.95, 2) END AS target_buy,
-       CASE WHEN close_price IS NULL OR close_price = 0 THEN 150.0 ELSE round(close_price * 1.15, 2) END AS target_sell
+       CASE WHEN close_price IS NULL OR close_price = 0 THEN 100.0 ELSE CAST(round(CAST(CAST(close_price * 0.95 AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) END AS target_buy,
+       CASE WHEN close_price IS NULL OR close_price = 0 THEN 150.0 ELSE CAST(round(CAST(CAST(close_price * 1.15 AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) END AS target_sell
 FROM q
