@@ -214,7 +214,7 @@ def test_chunk_table_jobs_and_rerun_laws(spark, sf01, tmp_path):
     assert again["chunks_encoded"] == 0 and again["chunks_removed"] == 0
 
 
-@pytest.mark.parametrize("which", ["sf01", "odd"])
+@pytest.mark.parametrize("which", ["sf01", "odd", "sf1"])
 def test_bounded_ann_equals_exact_search(spark, request, which):
     folder = request.getfixturevalue(which)
     exact = sorted((r["query_id"], r["rank"], r["embedding_id"]) for r in Q.cosine_topk(spark, folder).collect())
