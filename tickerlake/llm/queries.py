@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .chat import rotate_perspectives
 from .frames import read_parquet
+from .licenses import scan_licenses
 from .near_dedup import near_duplicates
 from .packing import pack_documents
+from .pieces import decode_pieces, encode_pieces
 from .pseudonyms import pseudonymize
 from .quality import fit_quality, score_quality
 from .substring_dedup import cut_repeats
+from .vectors import exact_top_k, near_top_k
 
 #: Session setting with the key for pseudonyms.
 KEY_SETTING = "spark.tickerlake.pseudonym.key"
@@ -21,6 +27,11 @@ def pseudonym_key(spark: SparkSession) -> str:
     return spark.conf.get(KEY_SETTING, "public example key")
 
 
+def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation rendered once for each participant, with the ranges to learn from."""
+    return rotate_perspectives(read_parquet(spark, folder, "conversations"))
+
+
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data replaced by pseudonyms of the same format."""
     return pseudonymize(read_parquet(spark, folder, "documents"), pseudonym_key(spark))
@@ -38,6 +49,34 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices and tags in every document, and how freely it may be used."""
+    return scan_licenses(read_parquet(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def document_pieces(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Every document encoded to pieces and decoded again: number of ids, and digests of ids and text.
+
+    ``model_path`` defaults to ``piece_bpe_32k.model`` in the folder named by ``TOKENIZER_DIR``.
+    """
+    model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_pieces(read_parquet(spark, folder, "documents").select("doc_id", "text"), model_path)
+    decoded = decode_pieces(encoded, model_path)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def exact_vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best integer inner products for every 50th vector, against all others."""
+    return exact_top_k(read_parquet(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def near_vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """About the 20 nearest vectors of every 20th one, against all others."""
+    return near_top_k(read_parquet(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: size of its set of three-word shingles, its near-duplicate group at 0.85, and whether it stays."""
     groups = near_duplicates(read_parquet(spark, folder, "documents"), shingle=3, percent=85)

@@ -105,14 +105,19 @@ def hash_words(texts: pa.Array, lower: bool = False) -> Words:
     first[cuts] = inside[1:-1][cuts]
     last[cuts - 1] = inside[1:-1][cuts - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(((_LOWER if lower else _KEEP)[data].astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)),
-              out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(data))[starts] if len(starts)
-                 else np.empty(0, np.uint64))
+    hashes = hash_spans(_LOWER[data] if lower else data, starts, ends)
     return Words(data, hashes, starts, ends, np.searchsorted(starts, at))
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of every byte range ``starts`` to ``ends`` of ``data``; ranges may not be empty."""
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(data))[starts])
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` consecutive values; the caller drops runs that cross texts."""
     n = len(hashes) - size + 1
