@@ -19,6 +19,8 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, Stru
 from .wordhash import hash_spans, offsets, plain_texts, slices
 
 SPACE = "▁"  # stands for a space in the vocabulary
+#: Ids that are decoded at once; it bounds a task's memory.
+SLICE_IDS = 1_000_000
 _NEVER = np.iinfo(np.int32).max
 
 
@@ -156,7 +158,7 @@ class PieceModel:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Text of every list of ids; bytes that form no character become U+FFFD."""
-        bounds = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset:ids.offset + len(ids) + 1].astype(np.int64)
+        bounds = offsets(ids).astype(np.int64)
         flat = ids.flatten().to_numpy(zero_copy_only=False)
         bounds = bounds - bounds[0]
         first, last = self.written_ends[flat], self.written_ends[flat + 1]
@@ -207,5 +209,8 @@ def decode_pieces(df: DataFrame, model_path: str, ids_col: str = "ids", text_col
     """``df`` with the text that the ids in ``ids_col`` stand for; null reads as no ids, and no ids as empty text."""
     def compute(model: PieceModel, batch: pa.RecordBatch, at: int):
         ids = batch.column(at)
-        yield batch, model.decode(ids if not ids.null_count else pc.if_else(pc.is_null(ids), pa.scalar([], ids.type), ids))
+        if ids.null_count:
+            ids = pc.if_else(pc.is_null(ids), pa.scalar([], ids.type), ids)
+        for start, stop in slices(ids, SLICE_IDS):
+            yield batch.slice(start, stop - start), model.decode(ids[start:stop])
     return _replaced(df, model_path, ids_col, text_col, StringType(), compute)

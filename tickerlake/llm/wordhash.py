@@ -65,7 +65,7 @@ def powers(base: int, n: int) -> np.ndarray:
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges of at most ``limit`` bytes of text each, or of one row."""
+    """Row ranges of at most ``limit`` bytes of text (or items of a list column) each, or of one row."""
     sizes = np.diff(offsets(texts))
     first, total = 0, 0
     for row, size in enumerate(sizes.tolist()):
@@ -78,7 +78,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
 
 
 def offsets(texts: pa.Array) -> np.ndarray:
-    """Byte offsets of a string column's rows in its data buffer."""
+    """Where each row of a string or list column begins in the column's data, and where the last one ends."""
     return np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
 
 
