@@ -11,7 +11,7 @@ START, END = "<|im_start|>", "<|im_end|>\n"
 
 def _escaped(text: Column) -> Column:
     """Text in which no control mark can open: ``<|`` gets a backslash, ``<\\|`` one more, and so on."""
-    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\\\|")
+    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 
 
 def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", speaker_col: str = "role",

@@ -218,10 +218,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Returns one row per input row: ``id``, ``n_shingles`` (size of its set), ``component_id`` (smallest id that
     links lead to, its own included) and ``kept`` (true for that smallest id).  Words are split at ASCII white
     space and A-Z is read as a-z.  Null and blank texts have an empty set and are linked with nothing; a text
-    shorter than a shingle is one shingle.  Ids are integers.  Repeated rows of one id share its component.
+    shorter than a shingle is one shingle.  Ids are integers; rows without one are left out.  Repeated rows of one id share its component.
     An empty table gives an empty result; further columns are ignored.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    docs = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+            .where(F.col("id").isNotNull()))
     sketches = stored(docs.mapInArrow(_sketches(shingle), "id long, n_shingles long, print_a long, print_b long, "
                                                         "registers binary, bands array<long>"))
     prints = ["print_a", "print_b", "n_shingles"]

@@ -28,13 +28,13 @@ PAIR = "query_id long, vec_id long, score {}"
 
 
 def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``(id, vector, size)`` of all vectors without missing or non-finite components, as doubles."""
+    """``(id, vector, size)`` of all rows with an id and a vector of finite components only, as doubles."""
     def finite(x: Column) -> Column:
         return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
 
     return (df.select(F.col(id_col).cast("long").alias("id"),
                       F.col(vector_col).cast("array<double>").alias("vector"))
-            .where((F.size("vector") > 0) & F.forall("vector", finite)).withColumn("size", F.size("vector")))
+            .where(F.col("id").isNotNull() & (F.size("vector") > 0) & F.forall("vector", finite)).withColumn("size", F.size("vector")))
 
 
 def _matrix(table: pa.Table, kind: type = np.float64) -> np.ndarray:
