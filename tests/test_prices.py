@@ -16,32 +16,35 @@ from tickerlake.sources.tables import read_table
 from .compare import assert_same_rows
 
 
-def pandas_indicators(pdf: pd.DataFrame) -> pd.DataFrame:
-    out = []
-    for _, g in pdf.sort_values(["ticker", "snapshot_time", "snapshot_id"]).groupby("ticker", sort=False):
-        c = g["close_price"].astype(float)
-        ma = c.rolling(20, min_periods=1).mean()
-        sd = c.rolling(20, min_periods=1).std().fillna(0.0)
-        d = c.diff().fillna(0.0)
-        gain = d.clip(lower=0).rolling(14, min_periods=1).mean()
-        loss = (-d).clip(lower=0).rolling(14, min_periods=1).mean()
-        rsi = 100 - 100 / (1 + gain / (loss + 1e-6))
-        e12 = c.ewm(span=12, adjust=False).mean()
-        e26 = c.ewm(span=26, adjust=False).mean()
-        macd = e12 - e26
-        sig = macd.ewm(span=9, adjust=False).mean()
-        out.append(pd.DataFrame({
-            "snapshot_id": g["snapshot_id"], "ticker": g["ticker"], "snapshot_time": g["snapshot_time"],
-            "close_price": c, "ma20": ma, "std20": sd, "upper_band": ma + 2 * sd, "lower_band": ma - 2 * sd,
-            "rsi14": rsi, "macd": macd, "macd_signal": sig, "macd_hist": macd - sig}))
-    return pd.concat(out, ignore_index=True)
+def indicators_by_loop(prices: pd.DataFrame) -> pd.DataFrame:
+    """Bands, RSI and MACD of every quote, one close after the other."""
+    rows = []
+    history: dict[str, list[float]] = {}
+    averages: dict[str, tuple[float, float, float]] = {}
+    for quote in prices.sort_values(["snapshot_time", "snapshot_id"]).itertuples():
+        closes = history.setdefault(quote.ticker, [])
+        closes.append(float(quote.close_price))
+        recent = closes[-20:]
+        mean = sum(recent) / len(recent)
+        spread = (sum((x - mean) ** 2 for x in recent) / (len(recent) - 1)) ** 0.5 if len(recent) > 1 else 0.0
+        steps = [b - a for a, b in zip(closes[-15:], closes[-14:])] if len(closes) > 14 else \
+            [0.0] + [b - a for a, b in zip(closes, closes[1:])]
+        up, down = sum(s for s in steps if s > 0) / len(steps), -sum(s for s in steps if s < 0) / len(steps)
+        fast, slow, signal = averages.get(quote.ticker, (closes[0], closes[0], 0.0))
+        fast, slow = fast + (closes[-1] - fast) * 2 / 13, slow + (closes[-1] - slow) * 2 / 27
+        signal += (fast - slow - signal) * 2 / 10
+        averages[quote.ticker] = fast, slow, signal
+        rows.append((quote.snapshot_id, quote.ticker, quote.snapshot_time, closes[-1], mean, spread, mean + 2 * spread,
+                     mean - 2 * spread, 100 - 100 / (1 + up / (down + 1e-6)), fast - slow, signal, fast - slow - signal))
+    return pd.DataFrame(rows, columns=["snapshot_id", "ticker", "snapshot_time", "close_price", "ma20", "std20",
+                                       "upper_band", "lower_band", "rsi14", "macd", "macd_signal", "macd_hist"])
 
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_indicators_match_pandas(spark, request, which):
+def test_indicators_match_a_plain_loop(spark, request, which):
     folder = request.getfixturevalue(which)
     prices = read_table(spark, folder, "price_snapshots")
-    expected = pandas_indicators(prices.toPandas())
+    expected = indicators_by_loop(prices.toPandas())
     actual = Q.technical_indicators(spark, folder).toPandas()
     assert_same_rows(actual, expected, rel=1e-7)
 
@@ -124,7 +127,7 @@ def test_duplicate_ids_long_form_matches_groups(spark, sf01):
 def test_indicator_views_match_full_indicators(spark, sf01):
     prices = read_table(spark, sf01, "price_snapshots")
     full = P.technical_indicators(prices).toPandas().set_index("snapshot_id").sort_index()
-    expected = pandas_indicators(prices.toPandas()).set_index("snapshot_id").sort_index()
+    expected = indicators_by_loop(prices.toPandas()).set_index("snapshot_id").sort_index()
     for view, cols in ((P.bollinger, ["ma20", "std20", "upper_band", "lower_band"]), (P.rsi, ["rsi14"]),
                        (P.macd, ["macd", "macd_signal", "macd_hist"])):
         got = view(prices).toPandas().set_index("snapshot_id").sort_index()

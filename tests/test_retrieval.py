@@ -186,12 +186,20 @@ def test_l2_normalize_laws(spark, sf01):
 
 
 def test_hash_encoder_is_deterministic_unit_length(spark):
-    from tickerlake.functions.encoders import hash_encode, hash_vector
+    from tickerlake.functions.encoders import hash_encode, ngram_vector
     df = spark.createDataFrame([("same text",), ("same text",), ("other",)], "t string")
     vecs = [np.asarray(r[0]) for r in df.select(hash_encode(F.col("t"))).collect()]
     assert len(vecs[0]) == 384 and np.allclose(vecs[0], vecs[1]) and not np.allclose(vecs[0], vecs[2])
     assert abs(np.linalg.norm(vecs[0]) - 1) < 1e-5
-    assert np.allclose(vecs[0], hash_vector("same text"), atol=1e-6)
+    assert np.allclose(vecs[0], ngram_vector("same text"), atol=1e-6)
+
+
+def test_related_texts_are_closer_than_unrelated_ones():
+    from tickerlake.functions.encoders import ngram_vector
+    rates = ngram_vector("The central bank raised interest rates again")
+    assert rates @ ngram_vector("Interest rates: central banks may raise them") > 0.4
+    assert abs(rates @ ngram_vector("New phone sells out within hours")) < 0.25
+    assert not ngram_vector(" -- ").any()
 
 
 def test_chunk_table_jobs_and_rerun_laws(spark, sf01, tmp_path):

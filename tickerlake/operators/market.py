@@ -48,7 +48,12 @@ def _with_company(quotes: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def screener(quotes: DataFrame, companies: DataFrame) -> DataFrame:
-    """BUY / HOLD / SELL per ticker from its day change and P/E.
+    """BUY / HOLD / SELL per ticker from its day change and P/E, the change rounded for display."""
+    return rate_tickers(quotes, companies).withColumn("change_pct", F.round("change_pct", 2))
+
+
+def rate_tickers(quotes: DataFrame, companies: DataFrame) -> DataFrame:
+    """The screener's rows with the exact day change.
 
     BUY when change > 0 and P/E < 45; else HOLD when change >= -1%; else SELL.
     A missing company means P/E 25, cap 1e11 and sector Tech; a stored null
@@ -64,7 +69,7 @@ def screener(quotes: DataFrame, companies: DataFrame) -> DataFrame:
     chg = F.when(open_ == 0, F.lit(0.0)).otherwise((close - open_) / open_ * F.lit(100.0))
     rating = (F.when((chg > 0) & (pe < 45), "BUY").when(chg >= -1, "HOLD").otherwise("SELL"))
     return j.select("ticker", sector.alias("sector"), close.alias("close_price"),
-                    F.round(chg, 2).alias("change_pct"), pe.alias("pe_ratio"),
+                    chg.alias("change_pct"), pe.alias("pe_ratio"),
                     F.round(cap / F.lit(1e9), 1).alias("market_cap_b"), rating.alias("rating"))
 
 
@@ -132,7 +137,7 @@ def rank_within(df: DataFrame, keys: list[str], order: list, limit: int, name: s
 
 
 def sector_ratings(rated: DataFrame) -> DataFrame:
-    """Per sector of the screener's rows: ticker count, BUY/HOLD/SELL counts and mean day change."""
+    """Per sector of ``rate_tickers`` rows: ticker count, BUY/HOLD/SELL counts and mean day change."""
     return rated.groupBy("sector").agg(
         F.count(F.lit(1)).alias("tickers"),
         F.count_if(F.col("rating") == "BUY").alias("buy"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import fmt_date, fmt_short_ts, or_dash, sentiment_label, utc_date
@@ -114,6 +114,42 @@ def recent_records(notes: DataFrame, calls: DataFrame, note_limit: int = 6, call
                                   "created_at", F.col("tool_name").alias("label"))))
 
 
+def recent_reports(reports: DataFrame, limit: int = 6) -> DataFrame:
+    """Per user, the newest analysis reports, ties by id."""
+    ranked = rank_within(reports, ["user_id"], [F.col("created_at").desc(), F.col("report_id").asc()], limit)
+    return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "report_id", "ticker", "recommendation",
+                         "summary", "bull_case", "bear_case", "created_at")
+
+
+def render_report_briefs(reports: DataFrame) -> DataFrame:
+    """A downloadable Markdown document per analysis report, dated by UTC day; a missing case shows as a dash."""
+    def section(title: str, body: Column) -> list[Column]:
+        return [F.lit(f"\n## {title}\n"), body, F.lit("\n")]
+
+    markdown = F.concat(
+        F.lit("# Investment Analysis Report — "), "ticker",
+        F.lit("\n**Recommendation**: "), "recommendation",
+        F.lit("\n**Date**: "), utc_date(F.col("created_at")).cast("string"), F.lit("\n"),
+        *section("Executive Summary", F.col("summary")),
+        *section("Bull Case", F.coalesce("bull_case", F.lit("—"))),
+        *section("Bear Case", F.coalesce("bear_case", F.lit("—"))))
+    return reports.select("report_id", F.concat(F.lit("AI_Report_"), "ticker", F.lit(".md")).alias("file_name"),
+                          markdown.alias("markdown"))
+
+
+def export_search_notes(notes: DataFrame, requests: DataFrame, hits: DataFrame) -> DataFrame:
+    """``notes`` plus one note per search hit; hits already saved are not added again."""
+    new = hits.join(requests.select("query_id", "requested_at"), on="query_id", how="inner").select(
+        F.concat_ws("_", F.lit("note"), F.col("query_id").cast("string"), "embedding_id").alias("note_id"),
+        F.lit("default_user").alias("user_id"), "ticker",
+        F.concat(F.lit("RAG: "), F.substring("title", 1, 50)).alias("title"),
+        F.substring("chunk_text", 1, 400).alias("content"),
+        F.array(F.lit("RAG"), F.lit("AI_Export")).alias("tags"),
+        F.col("requested_at").alias("created_at"))
+    new = new.join(notes.select("note_id"), on="note_id", how="left_anti")
+    return notes.unionByName(new.select(notes.columns))
+
+
 def render_briefs(notes: DataFrame) -> DataFrame:
     """A downloadable Markdown brief per research note, with its file name."""
     nl = F.lit("\n")

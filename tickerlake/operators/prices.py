@@ -306,14 +306,14 @@ def equity_curve(watchlist: DataFrame, prices: DataFrame, start_value: float = 1
     """Equal-weight compounded value of each watchlist from stored daily closes.
 
     Per ticker a daily return close(d) / close(previous day) - 1; per watchlist
-    the mean of its tickers' returns on each day; equity compounds from
+    the mean of its tickers' returns on each day (a return from a close of zero is left out); equity compounds from
     ``start_value``.  Windows run over days per ticker and per watchlist, whose
     size grows with the time span only.
     """
     daily = daily_closes(prices)
     w = Window.partitionBy("ticker").orderBy("day")
     returns = (daily.withColumn("prev", F.lag("close").over(w))
-               .filter(F.col("prev").isNotNull())
+               .filter(F.col("prev") != 0)
                .select("ticker", "day", (F.col("close") / F.col("prev") - F.lit(1.0)).alias("r")))
     members = watchlist.select("watchlist_id", "ticker").dropDuplicates()
     per_day = (members.join(returns, on="ticker", how="inner")

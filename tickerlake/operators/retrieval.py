@@ -108,13 +108,15 @@ def _score_block(chunks: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
             continue
         if cnt > n:
             cut = np.partition(row[ok], cnt - n)[cnt - n]
-            keep = np.nonzero(ok & (row >= cut))[0]
+            keep = np.nonzero(ok & (row >= cut - 1e-9))[0]
         else:
             keep = np.nonzero(ok)[0]
+        # A matrix product may score equal vectors apart in the last bit; row sums do not, so ties stay ties.
+        scores = (e[keep] * q[i]).sum(axis=1) / (qn[i] * en[keep])
         out_q.append(np.full(len(keep), qid, dtype="int64"))
         out_n.append(np.full(len(keep), n, dtype="int32"))
         out_e.append(ids[keep])
-        out_s.append(row[keep])
+        out_s.append(scores)
     if not out_q:
         return _score_block(chunks.iloc[0:0], queries.iloc[0:0])
     return pd.DataFrame({"query_id": np.concatenate(out_q), "n": np.concatenate(out_n),
@@ -437,7 +439,7 @@ def keyword_search(requests: DataFrame, articles: DataFrame, max_gram: int = 3)
     literal run: every match contains all of its n-grams, so the rarest one
     (fewest articles) is used, then each candidate is verified with LIKE.
     Patterns without literal text match on length alone and are answered
-    from a per-length list of the smallest article ids.
+    from the smallest article ids of each length.
     """
     k = F.coalesce(F.col("top_k"), F.lit(5))
     req = (requests.select("query_id", k.alias("k"), _parts_udf(F.col("query_text")).alias("_p"))
@@ -475,7 +477,8 @@ def keyword_search(requests: DataFrame, articles: DataFrame, max_gram: int = 3)
         matched = cands.filter(like).select("query_id", "k", "article_id", "ticker", "title")
     bare = req.filter(F.col("_n") == 0)
     longest = F.greatest(F.char_length("_t"), F.coalesce(F.char_length("_d"), F.lit(-1)))
-    need = bare.select("underscores").distinct()
+    # The greatest limit per minimum length: no more rows than there are different wildcard counts in requests.
+    need = {r["underscores"]: r["k"] for r in bare.groupBy("underscores").agg(F.max("k").alias("k")).collect()}
     bare_hits = _smallest_by_length(arts.withColumn("_len", longest), need)
     bare_matched = (bare.join(bare_hits, on="underscores", how="inner")
                     .select("query_id", "k", "article_id", "ticker", "title"))
@@ -486,16 +489,17 @@ def keyword_search(requests: DataFrame, articles: DataFrame, max_gram: int = 3)
                     F.lit(KEYWORD_SCORE).alias("similarity_score"), F.lit(KEYWORD_SCORE).alias("reranked_score")))
 
 
-def _smallest_by_length(arts: DataFrame, need: DataFrame, max_k: int = 10) -> DataFrame:
-    """For each required minimum length, the ``max_k`` smallest article ids long enough.
+def _smallest_by_length(arts: DataFrame, need: dict[int, int]) -> DataFrame:
+    """For each minimum length in ``need``, the smallest article ids long enough, as many as its limit asks for.
 
-    Requests carry k <= 10, so ``max_k`` = 10 always covers them.
+    Only the smallest ids of each exact length can be among them, so articles are cut to those first.
     """
-    thresholds = need.select(F.col("underscores").alias("_min"))
-    rows = arts.select("article_id", "ticker", "title", "_len")
-    # An article long enough for threshold m is long enough for every smaller one,
-    # so each article is attached to the thresholds at or below its length.
-    joined = rows.join(F.broadcast(thresholds), F.col("_len") >= F.col("_min"), "inner")
-    w = Window.partitionBy("_min").orderBy("article_id")
-    return (joined.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= max_k)
-            .select(F.col("_min").alias("underscores"), "article_id", "ticker", "title"))
+    most = max(need.values(), default=0)
+    by_length = Window.partitionBy("_len").orderBy("article_id")
+    few = (arts.select("article_id", "ticker", "title", F.greatest("_len", F.lit(0)).alias("_len"))
+           .withColumn("_r", F.row_number().over(by_length)).filter(F.col("_r") <= most))
+    lengths = F.array(*map(F.lit, sorted(need))).cast("array<int>")
+    fitting = few.withColumn("underscores", F.explode(F.filter(lengths, lambda n: n <= F.col("_len"))))
+    w = Window.partitionBy("underscores").orderBy("article_id")
+    return (fitting.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= most)
+            .select("underscores", "article_id", "ticker", "title"))

@@ -191,7 +191,9 @@ def ema_carries(df: DataFrame, key: str, value: str, fast: int = 12, slow: int =
     a_f, a_s, a_g = 2.0 / (fast + 1), 2.0 / (slow + 1), 2.0 / (signal + 1)
     r_f, r_s, r_g = 1 - a_f, 1 - a_s, 1 - a_g
     m = (F.col("_cnt") - F.col("_rn")).cast("double")   # rows after this one in its segment
-    x = F.col(value)
+    # Values are taken relative to the segment's first one: flat series then give exactly 0, without rounding noise.
+    df = df.withColumn("_x0", F.first(value).over(Window.partitionBy(key, SEG).orderBy("_rn")))
+    x = F.col(value) - F.col("_x0")
     # Zero-start recurrences evaluated at the segment end, as sums over its rows:
     #   L(n)   = a sum_i r^(n-i) x_i
     #   Lg(n)  = a_g sum_k r_g^(n-k) (Lf(k) - Ls(k))   = sum_i x_i (W_f(n-i) - W_s(n-i))
@@ -199,7 +201,7 @@ def ema_carries(df: DataFrame, key: str, value: str, fast: int = 12, slow: int =
     summary = (
         df.groupBy(key, SEG)
         .agg(F.max("_cnt").alias("n"),
-             F.min_by(x, F.col("_rn")).alias("x_first"),
+             F.first("_x0").alias("x_first"),
              F.sum(x * F.lit(a_f) * F.pow(F.lit(r_f), m)).alias("l_f"),
              F.sum(x * F.lit(a_s) * F.pow(F.lit(r_s), m)).alias("l_s"),
              F.sum(x * (F.lit(a_g * a_f) * _geo(r_g, r_f, m)
@@ -216,9 +218,10 @@ def ema_carries(df: DataFrame, key: str, value: str, fast: int = 12, slow: int =
         for row in pdf.itertuples(index=False):
             before = (e_f, e_s, sig)
             nn = float(row.n)
-            new_f = row.l_f + r_f ** nn * e_f
-            new_s = row.l_s + r_s ** nn * e_s
-            sig = row.l_g + e_f * row.g_f - e_s * row.g_s + r_g ** nn * sig
+            off_f, off_s = e_f - row.x_first, e_s - row.x_first
+            new_f = row.x_first + row.l_f + r_f ** nn * off_f
+            new_s = row.x_first + row.l_s + r_s ** nn * off_s
+            sig = row.l_g + off_f * row.g_f - off_s * row.g_s + r_g ** nn * sig
             e_f, e_s = new_f, new_s
             states.append(before + (e_f, e_s, sig))
         arr = np.array(states, dtype="float64").reshape(-1, 6)

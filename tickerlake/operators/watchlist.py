@@ -243,13 +243,12 @@ def target_alerts(watchlist: DataFrame, quotes: DataFrame) -> DataFrame:
     """Watched tickers whose current close has reached a target.
 
     ``alert`` is BELOW_BUY when the close is at or under a positive buy
-    target, ABOVE_SELL when it is at or over a positive sell target, else
-    IN_RANGE.  Tickers without a stored quote are omitted.
+    target, and ABOVE_SELL when it is at or over a positive sell target.
+    Tickers that reached neither, or have no stored quote, are omitted.
     """
     j = watchlist.join(quotes.select("ticker", "close_price", "snapshot_time"), on="ticker", how="inner")
     buy, sell, close = F.col("target_buy_price"), F.col("target_sell_price"), F.col("close_price")
     alert = (F.when((buy > 0) & (close <= buy), "BELOW_BUY")
-             .when((sell > 0) & (close >= sell), "ABOVE_SELL")
-             .otherwise("IN_RANGE"))
+             .when((sell > 0) & (close >= sell), "ABOVE_SELL"))
     return j.select("watchlist_id", "ticker", "close_price", "snapshot_time", "target_buy_price",
-                    "target_sell_price", alert.alias("alert"))
+                    "target_sell_price", alert.alias("alert")).filter(F.col("alert").isNotNull())

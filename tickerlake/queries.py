@@ -266,6 +266,16 @@ def render_briefs(spark, folder):
     return N.render_briefs(_t(spark, folder, "research_notes"))
 
 
+def render_report_briefs(spark, folder):
+    """A Markdown document per analysis report."""
+    return N.render_report_briefs(_t(spark, folder, "analysis_reports"))
+
+
+def recent_reports(spark, folder):
+    """Each user's six newest analysis reports."""
+    return N.recent_reports(_t(spark, folder, "analysis_reports"))
+
+
 # --- retrieval ----------------------------------------------------------------------
 
 def l2_normalize(spark, folder):
@@ -300,6 +310,14 @@ def semantic_search(spark, folder):
     return R.semantic_search(*_search_inputs(spark, folder))
 
 
+def export_search_notes(spark, folder):
+    """Next research_notes table with a note for every search hit (written, then read)."""
+    requests, embeddings, articles = _search_inputs(spark, folder)
+    notes = N.export_search_notes(_t(spark, folder, "research_notes"), requests,
+                                  R.semantic_search(requests, embeddings, articles))
+    return spark.read.parquet(write_table(notes, fresh_output_dir(spark, "research_notes")))
+
+
 def keyword_search(spark, folder):
     """Keyword pattern search over article titles and descriptions."""
     ensure_workers_import(spark)
@@ -578,7 +596,8 @@ def target_alerts(spark, folder):
 
 def sector_ratings(spark, folder):
     """Screener ratings and mean day change per sector."""
-    return M.sector_ratings(screener(spark, folder))
+    quotes = P.latest_quote(_t(spark, folder, "price_snapshots"))
+    return M.sector_ratings(M.rate_tickers(quotes, _t(spark, folder, "companies")))
 
 
 def daily_sentiment(spark, folder):

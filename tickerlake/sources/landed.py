@@ -62,8 +62,8 @@ def parse_quotes(responses: DataFrame) -> DataFrame:
     field = {"close_price": "c", "open_price": "o", "high_price": "h", "low_price": "l"}
     cols = [F.coalesce(vget(first, f"$.{k}", "double"), F.lit(QUOTE_DEFAULTS[name])).alias(name)
             for name, k in field.items()]
-    volume = F.coalesce(vget(first, "$.v", "double"),
-                        F.lit(float(QUOTE_DEFAULTS["volume"]))).cast("bigint")
+    # A volume too large for the column takes the default, like an absent one.
+    volume = F.coalesce(vget(first, "$.v", "double").try_cast("bigint"), F.lit(QUOTE_DEFAULTS["volume"]).cast("bigint"))
     return (parsed.filter(_usable(parsed))
             .select("response_id", F.col("_symbol").alias("ticker"), *cols, volume.alias("volume"),
                     F.col("fetched_at").alias("timestamp"), F.lit(LIVE_STATUS).alias("api_status"))
@@ -151,8 +151,7 @@ def flatten_pages(responses: DataFrame) -> DataFrame:
     cursor = vget(F.col("_v"), "$.next_cursor", "string")
     pages = (parsed.select("response_id", "request_id", "page_no",
                            (cursor.isNull() | (cursor == "")).alias("last_page"),
-                           F.coalesce(F.size(results), F.lit(0)).alias("n_items"))
-             .filter(F.col("n_items") >= 0))
+                           F.when(results.isNull(), 0).otherwise(F.size(results)).alias("n_items")))
     # One response per (request, page): the smallest response_id.
     best = (pages.groupBy("request_id", "page_no")
             .agg(F.min(F.struct("response_id", "last_page", "n_items")).alias("p"))

@@ -10,7 +10,7 @@ WITH q AS (
 ), r AS (
   SELECT *, CASE WHEN op = 0 THEN 0.0 ELSE (cl - op) / op * 100 END AS chg FROM j
 ), s AS (
-  SELECT sector, round(chg, 2) AS change_pct,
+  SELECT sector, chg AS change_pct,
          CASE WHEN chg > 0 AND pe < 45 THEN 'BUY' WHEN chg >= -1 THEN 'HOLD' ELSE 'SELL' END AS rating FROM r
 )
 SELECT sector, count(*) AS tickers, count(*) FILTER (WHERE rating = 'BUY') AS buy,

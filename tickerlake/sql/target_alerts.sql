@@ -5,5 +5,7 @@ q AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY s
 SELECT cur.watchlist_id, cur.ticker, q.close_price, q.snapshot_time, cur.target_buy_price, cur.target_sell_price,
        CASE WHEN cur.target_buy_price > 0 AND q.close_price <= cur.target_buy_price THEN 'BELOW_BUY'
             WHEN cur.target_sell_price > 0 AND q.close_price >= cur.target_sell_price THEN 'ABOVE_SELL'
-            ELSE 'IN_RANGE' END AS alert
+            END AS alert
 FROM cur JOIN q ON q.ticker = cur.ticker
+WHERE (cur.target_buy_price > 0 AND q.close_price <= cur.target_buy_price)
+   OR (cur.target_sell_price > 0 AND q.close_price >= cur.target_sell_price)
