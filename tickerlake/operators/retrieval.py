@@ -5,9 +5,8 @@
   ticker's chunks, or all chunks when it has no filter) through a cogroup, and
   each group is one NumPy matrix product that keeps only its best candidates.
   No request-chunk pair is ever materialised as a row.
-* :func:`ann_topk` - approximate nearest chunks: an inverted-file index built
-  with Spark ML k-means; each request probes its nearest clusters until it has
-  enough qualifying candidates, which are then scored exactly.
+* :func:`ann_topk` - approximate nearest chunks: the same blocks over 8-bit codes
+  of the vectors; only the best few per request are then scored exactly.
 * :func:`diversity_rerank`, :func:`semantic_search`, :func:`search_citations` -
   the two-stage search and the assistant's citation text.
 * :func:`keyword_search` - case-insensitive pattern search with an n-gram
@@ -16,8 +15,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -146,8 +143,14 @@ def cosine_topk(requests: DataFrame, embeddings: DataFrame, articles: DataFrame,
     than the two bounds (the defaults keep a block's similarity matrix near
     80 MB of doubles).
     """
-    req = search_requests(requests, fixed_k).withColumn("_g", F.coalesce("filter_ticker", F.lit(ALL)))
     chunks = candidate_chunks(embeddings, articles)
+    cands = _block_candidates(search_requests(requests, fixed_k), chunks, chunk_block_rows, query_block_rows)
+    return _rank_candidates(cands, chunks)
+
+
+def _block_candidates(req: DataFrame, chunks: DataFrame, chunk_block_rows: int, query_block_rows: int) -> DataFrame:
+    """The best ``n`` chunks of every request within each block of chunks it may see."""
+    req = req.withColumn("_g", F.coalesce("filter_ticker", F.lit(ALL)))
     c_all = (chunks.select("embedding_id", "embedding", F.col("ticker").alias("_g"))
              .unionByName(chunks.select("embedding_id", "embedding", F.lit(ALL).alias("_g"))))
     sizes = (c_all.groupBy("_g").agg(F.count(F.lit(1)).alias("_nc"))
@@ -163,124 +166,40 @@ def cosine_topk(requests: DataFrame, embeddings: DataFrame, articles: DataFrame,
                .select("query_id", "n", "qvec", "_g", "_qb",
                        F.explode(F.sequence(F.lit(0), F.col("_cb_n") - 1)).alias("_cb")))
     keys = ["_g", "_cb", "_qb"]
-    cands = (c_keyed.groupBy(*keys).cogroup(q_keyed.groupBy(*keys))
-             .applyInPandas(_score_block, _CAND_SCHEMA))
-    return _rank_candidates(cands, chunks)
+    return c_keyed.groupBy(*keys).cogroup(q_keyed.groupBy(*keys)).applyInPandas(_score_block, _CAND_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
 # Approximate search
 # ---------------------------------------------------------------------------
 
-MAX_LISTS = 4096
-
-
-def ann_topk(requests: DataFrame, embeddings: DataFrame, articles: DataFrame,
-             lists: int | None = None, probe_factor: int = 4, min_probes: int = 2,
-             seed: int = 17, max_lists: int = MAX_LISTS, train_fraction: float | None = None,
-             bounded: bool = True) -> DataFrame:
-    """Nearest chunks through an inverted-file index (Spark ML k-means, cosine).
-
-    The index has ``lists`` clusters (default the square root of the chunk
-    count, at most ``max_lists``, which bounds the centre matrix every task
-    holds).  The centres may be fitted on a ``train_fraction`` sample; every
-    chunk is still assigned to its nearest centre and stays searchable.
-
-    First probe: each request ranks the centres by similarity and probes them
-    in that order until the probed clusters hold at least ``probe_factor * n``
-    chunks it may see (at least ``min_probes`` clusters); the candidates are
-    scored exactly.  With ``bounded`` (the default) a second probe adds every
-    other cluster that could still hold a better chunk: a cluster whose
-    members lie within angle r of its centre, at angle a from the request,
-    holds no chunk more similar than cos(max(0, a - r)); clusters whose bound
-    reaches the request's n-th best similarity so far are scored too.  Results
-    are then exact, and requests with real locality skip most clusters.
-    Without it the first probe alone answers (faster, lower recall).
-    Returned similarities are always the true ones.
+def _codes(vec: Column) -> Column:
+    """Components as whole numbers from -127 to 127; the scale differs by vector, which cosines do not see."""
+    most = F.array_max(F.transform(vec, lambda x: F.abs(x)))
+    # The greatest component is bound first, else it would be looked for again at every component.
+    return F.transform(F.array(F.nullif(most, F.lit(0.0))), lambda m: F.transform(
+        vec, lambda x: F.round(x * 127 / m).cast("tinyint")))[0]
+
+
+def ann_topk(requests: DataFrame, embeddings: DataFrame, articles: DataFrame, spare: int = 2,
+             chunk_block_rows: int = 40_000, query_block_rows: int = 1_000) -> DataFrame:
+    """Nearest chunks by 8-bit codes, a quarter of the vectors' size, with true similarities.
+
+    The blocks of :func:`cosine_topk` compare codes.  The best ``spare * n`` chunks of each request are then scored
+    on the stored vectors and ranked; a true neighbour is missed only if its code ranks below them all.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    from ..session import checkpoint_root
-
-    spark = requests.sparkSession
-    checkpoint_root(spark)
-    req = search_requests(requests)
-    chunks = (candidate_chunks(embeddings, articles)
-              .withColumn("_norm", vector_norm(F.col("embedding")))
-              .filter(F.col("_norm") > 0))
-    n_chunks = chunks.count()
-    if n_chunks == 0:
-        return _ann_empty(spark)
-    k = max(1, min(lists or int(math.ceil(math.sqrt(n_chunks))), n_chunks, max_lists))
-    feats = chunks.withColumn("features", array_to_vector("embedding"))
-    train = feats.sample(fraction=train_fraction, seed=seed) if train_fraction else feats
-    model = KMeans(k=k, distanceMeasure="cosine", seed=seed, maxIter=20,
-                   featuresCol="features", predictionCol="cluster").fit(train)
-    assigned = model.transform(feats).select("embedding_id", "article_id", "ticker", "embedding", "_norm",
-                                             "cluster")
-    centres = np.stack([np.asarray(c, dtype="float64") for c in model.clusterCenters()])
-    centres = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-300)
-
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def centre_cosines(vecs: pd.Series) -> pd.Series:
-        out = []
-        for v in vecs:
-            v = np.asarray(v, dtype="float64")
-            norm = np.linalg.norm(v)
-            out.append(centres @ v / norm if norm > 0 else np.zeros(len(centres)))
-        return pd.Series(out)
-
-    sizes_all = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("_size")).withColumn("_g", F.lit(ALL))
-    sizes_t = (assigned.groupBy("cluster", F.col("ticker").alias("_g"))
-               .agg(F.count(F.lit(1)).alias("_size")))
-    sizes = sizes_all.unionByName(sizes_t)
-    wcos = Window.partitionBy("query_id").orderBy(F.col("_cos").desc(), F.col("cluster").asc())
-    probes = (req.withColumn("_g", F.coalesce("filter_ticker", F.lit(ALL)))
-              .select("query_id", "n", "qvec", "filter_ticker", "_g",
-                      F.posexplode(centre_cosines(F.col("qvec"))).alias("cluster", "_cos"))
-              .join(sizes, on=["cluster", "_g"], how="inner")
-              .withColumn("_p", F.row_number().over(wcos)))
-    wp = Window.partitionBy("query_id").orderBy("_p")
-    seen_before = F.coalesce(F.sum("_size").over(wp.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    probes = probes.withColumn("_first", (F.col("_p") <= min_probes)
-                               | (seen_before < F.col("n") * probe_factor)).checkpoint(eager=True)
-    first = _score_probed(probes.filter("_first"), assigned)
-    if not bounded:
-        return _rank_ann(first)
-    # Angular radius of every cluster: its members' smallest cosine to the centre (k rows).
-    centre_rows = spark.createDataFrame([(i, c.tolist()) for i, c in enumerate(centres)],
-                                        "cluster int, _centre array<double>")
-    radius = (assigned.join(F.broadcast(centre_rows), on="cluster", how="inner")
-              .groupBy("cluster")
-              .agg(F.min(dot(F.col("embedding"), F.col("_centre")) / F.col("_norm")).alias("_min_cos"))
-              .select("cluster", F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), "_min_cos"))).alias("_r")))
-    nth = (first.withColumn("_rank", F.row_number().over(
-               Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("embedding_id").asc())))
-           .filter(F.col("_rank") == F.col("n")).select("query_id", F.col("similarity").alias("_tau")))
-    angle = F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("_cos"))))
-    bound = F.cos(F.greatest(F.lit(0.0), angle - F.col("_r")))
-    second = (probes.filter(~F.col("_first"))
-              .join(F.broadcast(radius), on="cluster", how="inner")
-              .join(nth, on="query_id", how="left")
-              .filter(F.col("_tau").isNull() | (bound >= F.col("_tau") - F.lit(1e-9))))
-    return _rank_ann(first.unionByName(_score_probed(second, assigned)))
-
-
-def _score_probed(probed: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Exact similarity of every chunk a request may see in the clusters it probes."""
-    probed = probed.select("query_id", "n", "qvec", "filter_ticker", "cluster")
-    cand_cols = ["embedding_id", "article_id", "ticker", "embedding", "_norm", "cluster"]
-    open_q = probed.filter(F.col("filter_ticker").isNull()).join(assigned.select(*cand_cols), on="cluster")
-    filt_q = (probed.filter(F.col("filter_ticker").isNotNull())
-              .join(assigned.select(*cand_cols).withColumnRenamed("ticker", "filter_ticker"),
-                    on=["cluster", "filter_ticker"])
-              .withColumn("ticker", F.col("filter_ticker")))
-    pairs = open_q.select("query_id", "n", "qvec", *cand_cols).unionByName(
-        filt_q.select("query_id", "n", "qvec", *cand_cols))
-    return (pairs.withColumn("similarity", _pair_cosine(F.col("qvec"), F.col("embedding")))
-            .filter(F.col("similarity").isNotNull() & ~F.isnan("similarity"))
-            .select("query_id", "n", "embedding_id", "article_id", "similarity"))
+    req, chunks = search_requests(requests), candidate_chunks(embeddings, articles)
+    coded = chunks.withColumn("embedding", _codes(F.col("embedding"))).filter(F.exists("embedding", lambda x: x != 0))
+    rough = _block_candidates(req.withColumn("n", F.col("n") * spare), coded, chunk_block_rows, query_block_rows)
+    order = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("embedding_id").asc())
+    rough = rough.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= F.col("n"))
+    pairs = (rough.select("query_id", "embedding_id")
+             .join(chunks.select("embedding_id", "article_id", "embedding"), on="embedding_id", how="inner")
+             .join(req.select("query_id", "n", "qvec"), on="query_id", how="inner"))
+    scored = (pairs.withColumn("similarity", _pair_cosine(F.col("qvec"), F.col("embedding")))
+              .filter(~F.isnan("similarity")))
+    return (scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= F.col("n"))
+            .select("query_id", F.col("rank").cast("int").alias("rank"), "embedding_id", "article_id", "similarity"))
 
 
 @F.pandas_udf(T.DoubleType())
@@ -297,18 +216,6 @@ def _pair_cosine(qs: pd.Series, es: pd.Series) -> pd.Series:
     return pd.Series(np.where((qn > 0) & (en > 0), sims, np.nan))
 
 
-def _rank_ann(scored: DataFrame) -> DataFrame:
-    w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("embedding_id").asc())
-    return (scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.col("n"))
-            .select("query_id", F.col("rank").cast("int").alias("rank"), "embedding_id", "article_id",
-                    "similarity"))
-
-
-def _ann_empty(spark) -> DataFrame:
-    return spark.createDataFrame([], "query_id bigint, rank int, embedding_id string, article_id string, "
-                                     "similarity double")
-
-
 # ---------------------------------------------------------------------------
 # Reranking and full search
 # ---------------------------------------------------------------------------
