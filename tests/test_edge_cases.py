@@ -125,3 +125,22 @@ def test_embedding_job_resumes_after_a_stop_in_any_bucket(spark, sf01, tmp_path)
         E.incremental_embedding_refresh(spark, articles, stored, str(folder), buckets=3).collect()
         rows = spark.read.parquet(latest_table_version(spark, str(folder / "news_embeddings"))).collect()
         assert sorted(r.embedding_id for r in rows) == sorted(wanted)
+
+
+def test_targets_round_the_exact_product(spark):
+    closes = [18.3, 0.3, 0.1, 2.5, 100.0, 0.0] + [n / 100 for n in range(1, 6000, 7)] + [n / 16 for n in range(1, 900)]
+    rows = P.default_targets(spark.createDataFrame([("A", c) for c in closes], "ticker string, close_price double")).collect()
+    for r in rows:
+        want = (round(r.close_price * 0.95, 2), round(r.close_price * 1.15, 2)) if r.close_price else (100.0, 150.0)
+        assert (r.target_buy, r.target_sell) == want
+
+
+def test_one_copy_of_each_provider_article_stays(spark):
+    day = dt.timedelta(days=1)
+    rows = [("AAA_news_0_x", "AAA", START), ("AAA_news_5_x", "AAA", START + day), ("AAA_news_3_x", "AAA", START + day),
+            ("BBB_news_0_x", "BBB", START), ("AAA_news_x", "AAA", START), ("AAA_news_1_", "AAA", START), ("BBB_news_1_y", "AAA", START)]
+    articles = spark.createDataFrame(rows, "article_id string, ticker string, synced_at timestamp")
+    chunks = spark.createDataFrame([("e1", "AAA_news_0_x"), ("e2", "AAA_news_3_x"), ("e3", "gone")], "embedding_id string, article_id string")
+    kept, left = N.dedupe_articles(articles, chunks)
+    assert {r.article_id for r in kept.collect()} == {r[0] for r in rows} - {"AAA_news_0_x", "AAA_news_5_x"}
+    assert {r.embedding_id for r in left.collect()} == {"e2", "e3"}

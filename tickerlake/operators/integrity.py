@@ -85,7 +85,7 @@ def check_constraints(tables: Mapping[str, DataFrame], current_watchlist: DataFr
 
 
 CASCADE_TABLES = ["companies", "price_snapshots", "news_articles", "news_embeddings", "watchlist",
-                  "research_notes"]
+                  "research_notes", "analysis_reports"]
 
 
 def cascade_delete(tables: Mapping[str, DataFrame],
@@ -93,7 +93,7 @@ def cascade_delete(tables: Mapping[str, DataFrame],
     """Delete ``tickers`` and every dependent row; return the next tables and a loss report.
 
     ``tables`` holds companies, price_snapshots, news_articles, news_embeddings,
-    watchlist (current rows) and research_notes.  ``tickers`` is a DataFrame
+    watchlist (current rows), research_notes and, if wanted, analysis_reports.  ``tickers`` is a DataFrame
     with a ``ticker`` column (matched exactly, joined like any table) or a
     short list.  Chunk vectors go with their removed article, whatever their
     own ticker column says.
@@ -105,7 +105,7 @@ def cascade_delete(tables: Mapping[str, DataFrame],
         gone = spark.createDataFrame([(t,) for t in dict.fromkeys(tickers)], "ticker string") \
             .withColumn("_removed", F.lit(True))
     flags: dict[str, DataFrame] = {}
-    for t in ("companies", "price_snapshots", "news_articles", "watchlist", "research_notes"):
+    for t in tables.keys() - {"news_embeddings"}:
         flags[t] = (tables[t].join(gone, on="ticker", how="left")
                     .withColumn("_removed", F.coalesce(F.col("_removed"), F.lit(False))))
     removed_articles = (flags["news_articles"].filter("_removed").select("article_id").distinct()
@@ -114,7 +114,7 @@ def cascade_delete(tables: Mapping[str, DataFrame],
                                 .withColumn("_removed", F.coalesce(F.col("_removed"), F.lit(False))))
     nxt: dict[str, DataFrame] = {}
     reports = []
-    for t in CASCADE_TABLES:
+    for t in [t for t in CASCADE_TABLES if t in tables]:
         f = flags[t]
         nxt[t] = f.filter(~F.col("_removed")).select(*tables[t].columns)
         reports.append(f.agg(F.count(F.lit(1)).alias("rows_before"),

@@ -114,6 +114,25 @@ def recent_records(notes: DataFrame, calls: DataFrame, note_limit: int = 6, call
                                   "created_at", F.col("tool_name").alias("label"))))
 
 
+def dedupe_articles(articles: DataFrame, embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keep one copy of each provider article per ticker; return the articles and the chunks that stay.
+
+    An id ``{ticker}_news_{position}_{provider id}`` names the provider's article; of its copies the one synced last
+    stays, ties going to the smallest id.  Articles with ids of another form all stay.
+    """
+    head = F.concat(F.col("ticker"), F.lit("_news_"))
+    rest = F.when(F.startswith("article_id", head), F.substring("article_id", F.length(head) + 1, F.length("article_id")))
+    provider = F.regexp_extract(rest, r"(?s)^[0-9]+_(.+)$", 1)
+    copies = (articles.select("ticker", "article_id", "synced_at", provider.alias("provider"))
+              .filter((F.col("provider") != "")))
+    newest = copies.groupBy("ticker", "provider").agg(F.max("synced_at").alias("synced_at"))
+    best = copies.join(newest, on=["ticker", "provider", "synced_at"], how="left_semi").groupBy("ticker", "provider") \
+        .agg(F.min("article_id").alias("article_id"))
+    dropped = copies.join(best, on="article_id", how="left_anti").select("article_id")
+    return (articles.join(dropped, on="article_id", how="left_anti").select(articles.columns),
+            embeddings.join(dropped, on="article_id", how="left_anti").select(embeddings.columns))
+
+
 def recent_reports(reports: DataFrame, limit: int = 6) -> DataFrame:
     """Per user, the newest analysis reports, ties by id."""
     ranked = rank_within(reports, ["user_id"], [F.col("created_at").desc(), F.col("report_id").asc()], limit)

@@ -219,6 +219,16 @@ def cascade_tables(spark, folder) -> dict[str, DataFrame]:
     return tables
 
 
+def cascade_delete_set(spark, folder):
+    """Rows each table loses when the requested companies go (next tables written alongside)."""
+    from .plans.tables import cascade_delete_job
+    tables = cascade_tables(spark, folder) | {"analysis_reports": _t(spark, folder, "analysis_reports")}
+    asked = (_t(spark, folder, "delete_requests").filter(F.col("entity") == "company")
+             .select(F.col("entity_key").alias("ticker")).distinct())
+    known = tables["companies"].select("ticker").distinct().join(asked, on="ticker", how="left_semi")
+    return cascade_delete_job(spark, tables, known, fresh_output_dir(spark, "cascade_delete_set"))
+
+
 # --- news -------------------------------------------------------------------------
 
 def news_by_ticker(spark, folder):
@@ -266,6 +276,14 @@ def render_briefs(spark, folder):
     return N.render_briefs(_t(spark, folder, "research_notes"))
 
 
+def dedupe_articles(spark, folder):
+    """Next news_articles with one copy of each provider article (written, then read; chunks written alongside)."""
+    articles, chunks = N.dedupe_articles(_t(spark, folder, "news_articles"), _t(spark, folder, "news_embeddings"))
+    out = fresh_output_dir(spark, "dedupe_articles")
+    write_table(chunks, f"{out}/news_embeddings")
+    return spark.read.parquet(write_table(articles, f"{out}/news_articles"))
+
+
 def render_report_briefs(spark, folder):
     """A Markdown document per analysis report."""
     return N.render_report_briefs(_t(spark, folder, "analysis_reports"))
