@@ -46,11 +46,6 @@ def l2_normalize(embeddings: DataFrame) -> DataFrame:
     return with_norm.select("embedding_id", "norm", unit.alias("unit_embedding"))
 
 
-def dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),
-                       F.lit(0.0), lambda acc, v: acc + v)
-
-
 # ---------------------------------------------------------------------------
 # Requests and candidates
 # ---------------------------------------------------------------------------
