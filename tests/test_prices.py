@@ -52,13 +52,32 @@ def test_indicators_match_a_plain_loop(spark, request, which):
 def test_split_segments_give_the_same_indicators(spark, sf01):
     prices = read_table(spark, sf01, "price_snapshots")
     whole = P.technical_indicators(prices).toPandas()
-    split = P.technical_indicators(prices, split_rows=150, max_split_keys=20).toPandas()
+    split = P.technical_indicators(prices, split_rows=150).toPandas()
     assert_same_rows(split, whole, rel=1e-9)
     s_whole = P.silver_price_metrics(prices).toPandas()
-    s_split = P.silver_price_metrics(prices, split_rows=40, max_split_keys=50).toPandas()
+    s_split = P.silver_price_metrics(prices, split_rows=40).toPandas()
     assert_same_rows(s_split, s_whole, rel=1e-12)
 
 
+def test_only_heavy_tickers_are_written_and_bursts_are_cut(spark, sf01, monkeypatch):
+    from tickerlake.operators.series import split_heavy
+    written = []
+    frame = type(spark.range(1))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a, **k: written.append(1) or checkpoint(df, *a, **k))
+    prices = read_table(spark, sf01, "price_snapshots")
+    P.technical_indicators(prices).count()
+    assert not written
+    # Made up for the test: 900 of 1,000 quotes fall into one second.
+    burst = spark.range(1000).select(F.col("id").alias("snapshot_id"), F.lit("HOT").alias("ticker"), F.timestamp_seconds(
+        F.when(F.col("id") < 900, 0).otherwise(F.col("id") * 86400)).alias("snapshot_time"),
+        (F.col("id") % 17 + 1.0).alias("close_price"))
+    _, heavy = split_heavy(burst, "ticker", P.ORDER, 100)
+    assert written and heavy.groupBy("_seg").count().agg(F.max("count")).first()[0] < 300
+    assert_same_rows(P.technical_indicators(burst, split_rows=100).toPandas(), P.technical_indicators(burst).toPandas(),
+                     rel=1e-9)
+
+
 def _bars(spark, closes, ticker="TEST"):
     start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     rows = [(i + 1, ticker, c, c, c, c, 100, start + dt.timedelta(days=i)) for i, c in enumerate(closes)]
@@ -169,5 +188,5 @@ def test_latest_alerts_equal_alerts_of_full_indicators(spark, sf01):
     prices = read_table(spark, sf01, "price_snapshots")
     full = P.indicator_alerts(P.technical_indicators(prices)).toPandas()
     assert_same_rows(P.latest_indicator_alerts(prices).toPandas(), full, rel=1e-9)
-    split = P.latest_indicator_alerts(prices, split_rows=150, max_split_keys=20).toPandas()
+    split = P.latest_indicator_alerts(prices, split_rows=150).toPandas()
     assert_same_rows(split, full, rel=1e-9)

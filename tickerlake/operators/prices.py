@@ -6,15 +6,16 @@ ticker at once.  Ordering within a ticker is ``(snapshot_time, snapshot_id)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import utc_date
-from .series import (DEFAULT_MAX_SPLIT_KEYS, DEFAULT_SPLIT_ROWS, assign_segments, macd_by_segment,
-                     macd_last, rolling_by_segment)
+from .series import (DEFAULT_SPLIT_ROWS, SEG, ema_sums, from_first, macd_by_key, macd_by_segment, macd_last, numbered,
+                     rolling_by_key, rolling_by_segment, split_heavy)
 
 ORDER = ["snapshot_time", "snapshot_id"]
+SERIES_COLS = ["snapshot_id", "ticker", "snapshot_time", "close_price"]
 QUOTE_COLS = ["ticker", "snapshot_id", "open_price", "high_price", "low_price", "close_price",
               "volume", "snapshot_time"]
 
@@ -57,19 +58,16 @@ def price_features(prices: DataFrame) -> DataFrame:
             .withColumn("price_change_pct", _pct_change(F.col("close_price"), F.col("open_price"))))
 
 
-def silver_price_metrics(prices: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS,
-                         max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS) -> DataFrame:
+def silver_price_metrics(prices: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Every stored quote with spread, open-to-close change and 5-row moving average of the close.
 
     Repeated quotes are kept (no deduplication).  ``sma_5`` averages the row and
     up to four rows before it of the same ticker.
     """
-    seg = assign_segments(prices, "ticker", "snapshot_time", split_rows, max_split_keys)
-
     def add(frame: DataFrame, w) -> DataFrame:
         return frame.withColumn("sma_5", F.avg("close_price").over(w.rowsBetween(-4, 0)))
 
-    rolled = rolling_by_segment(seg, "ticker", ORDER, 4, add, ["close_price"])
+    rolled = rolling_by_key(prices, "ticker", ORDER, 4, add, ["close_price"], split_rows)
     return price_features(rolled).select(
         "snapshot_id", "ticker", "snapshot_time", "open_price", "high_price", "low_price",
         "close_price", "volume", "daily_spread", "price_change_pct", "sma_5")
@@ -108,6 +106,10 @@ INDICATOR_SCHEMA = T.StructType([
 ])
 
 
+def _rsi(gain: Column, loss: Column) -> Column:
+    return F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + gain / (loss + F.lit(1e-6)))
+
+
 def _rolling_indicators(frame: DataFrame, w) -> DataFrame:
     close = F.col("close_price")
     d = close - F.lag(close, 1).over(w)
@@ -119,53 +121,49 @@ def _rolling_indicators(frame: DataFrame, w) -> DataFrame:
     gain = F.avg(F.greatest(F.col("_d"), F.lit(0.0))).over(w.rowsBetween(-13, 0))
     loss = F.avg(F.greatest(-F.col("_d"), F.lit(0.0))).over(w.rowsBetween(-13, 0))
     return (frame
-            .withColumn("rsi14", F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + gain / (loss + F.lit(1e-6))))
+            .withColumn("rsi14", _rsi(gain, loss))
             .withColumn("upper_band", F.col("ma20") + F.lit(2.0) * F.col("std20"))
             .withColumn("lower_band", F.col("ma20") - F.lit(2.0) * F.col("std20"))
             .drop("_d"))
 
 
-def technical_indicators(prices: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS,
-                         max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS) -> DataFrame:
+def technical_indicators(prices: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Bollinger bands (20 rows, sample deviation), simple-mean RSI(14) and MACD(12, 26, 9).
 
     Windows count rows and accept partial windows.  The rolling columns are
     built-in window functions; the recursive EMAs run as one vectorised pass
     per ticker segment (see :mod:`tickerlake.operators.series`).
     """
-    base = prices.select("snapshot_id", "ticker", "snapshot_time", "close_price")
-    seg = assign_segments(base, "ticker", "snapshot_time", split_rows, max_split_keys)
-    rolled = rolling_by_segment(seg, "ticker", ORDER, 19, _rolling_indicators, ["close_price"])
-    return macd_by_segment(rolled, "ticker", ORDER, "close_price", INDICATOR_SCHEMA)
+    ordinary, heavy = split_heavy(prices.select(SERIES_COLS), "ticker", ORDER, split_rows)
+    rolled = _rolling_indicators(ordinary, Window.partitionBy("ticker").orderBy(*ORDER))
+    out = macd_by_key(rolled, "ticker", ORDER, "close_price", INDICATOR_SCHEMA)
+    if heavy is None:
+        return out
+    rolled = rolling_by_segment(heavy, "ticker", ORDER, 19, _rolling_indicators, ["close_price"])
+    return out.unionByName(macd_by_segment(rolled, "ticker", ORDER, "close_price", INDICATOR_SCHEMA))
 
 
-def _series_view(prices: DataFrame, halo: int, add, columns: list[str], split_rows: int,
-                 max_split_keys: int) -> DataFrame:
-    base = prices.select("snapshot_id", "ticker", "snapshot_time", "close_price")
-    seg = assign_segments(base, "ticker", "snapshot_time", split_rows, max_split_keys)
-    rolled = rolling_by_segment(seg, "ticker", ORDER, halo, add, ["close_price"])
-    return rolled.select("snapshot_id", "ticker", "snapshot_time", "close_price", *columns)
+def _series_view(prices: DataFrame, halo: int, add, columns: list[str], split_rows: int) -> DataFrame:
+    rolled = rolling_by_key(prices.select(SERIES_COLS), "ticker", ORDER, halo, add, ["close_price"], split_rows)
+    return rolled.select(*SERIES_COLS, *columns)
 
 
-def sma(prices: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS,
-        max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS) -> DataFrame:
+def sma(prices: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Five-row simple moving average of the close per ticker."""
     def add(frame, w):
         return frame.withColumn("sma_5", F.avg("close_price").over(w.rowsBetween(-4, 0)))
-    return _series_view(prices, 4, add, ["sma_5"], split_rows, max_split_keys)
+    return _series_view(prices, 4, add, ["sma_5"], split_rows)
 
 
-def bollinger(prices: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS,
-              max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS) -> DataFrame:
+def bollinger(prices: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """20-row mean, sample deviation (0 on one row) and the bands two deviations away."""
     return _series_view(prices, 19, _rolling_indicators, ["ma20", "std20", "upper_band", "lower_band"],
-                        split_rows, max_split_keys)
+                        split_rows)
 
 
-def rsi(prices: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS,
-        max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS) -> DataFrame:
+def rsi(prices: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """14-row simple-mean RSI of the close per ticker (0 on a ticker's first row)."""
-    return _series_view(prices, 19, _rolling_indicators, ["rsi14"], split_rows, max_split_keys)
+    return _series_view(prices, 19, _rolling_indicators, ["rsi14"], split_rows)
 
 
 EMA_SCHEMA = T.StructType([INDICATOR_SCHEMA[c] for c in ("snapshot_id", "ticker", "snapshot_time", "close_price")]
@@ -174,27 +172,22 @@ MACD_SCHEMA = T.StructType([INDICATOR_SCHEMA[c] for c in ("snapshot_id", "ticker
                                                           "macd", "macd_signal", "macd_hist")])
 
 
-def _recursive_view(prices: DataFrame, schema: T.StructType, split_rows: int, max_split_keys: int) -> DataFrame:
-    base = prices.select("snapshot_id", "ticker", "snapshot_time", "close_price")
-    seg = assign_segments(base, "ticker", "snapshot_time", split_rows, max_split_keys)
-
-    def add(frame, w):
-        return frame
-
-    rolled = rolling_by_segment(seg, "ticker", ORDER, 0, add, ["close_price"])
-    return macd_by_segment(rolled, "ticker", ORDER, "close_price", schema)
+def _recursive_view(prices: DataFrame, schema: T.StructType, split_rows: int) -> DataFrame:
+    ordinary, heavy = split_heavy(prices.select(SERIES_COLS), "ticker", ORDER, split_rows)
+    out = macd_by_key(ordinary, "ticker", ORDER, "close_price", schema)
+    if heavy is None:
+        return out
+    return out.unionByName(macd_by_segment(numbered(heavy, ["ticker", SEG], ORDER), "ticker", ORDER, "close_price", schema))
 
 
-def ema(prices: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS,
-        max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS) -> DataFrame:
+def ema(prices: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """12- and 26-row exponential moving averages of the close (first value = first close)."""
-    return _recursive_view(prices, EMA_SCHEMA, split_rows, max_split_keys)
+    return _recursive_view(prices, EMA_SCHEMA, split_rows)
 
 
-def macd(prices: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS,
-         max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS) -> DataFrame:
+def macd(prices: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """MACD (EMA12 - EMA26), its 9-row signal and their difference."""
-    return _recursive_view(prices, MACD_SCHEMA, split_rows, max_split_keys)
+    return _recursive_view(prices, MACD_SCHEMA, split_rows)
 
 
 def _alert_columns(latest: DataFrame) -> DataFrame:
@@ -213,22 +206,32 @@ def indicator_alerts(indicators: DataFrame) -> DataFrame:
                                   "q.macd_signal"))
 
 
-def latest_indicator_alerts(prices: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS,
-                            max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS) -> DataFrame:
+def latest_indicator_alerts(prices: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """The same rows as ``indicator_alerts(technical_indicators(prices))``, computed more cheaply.
 
-    RSI comes from the windowed pass; MACD and its signal at each ticker's
-    last row come from the per-segment EMA states, so no per-row vectorised
-    pass over the whole history is needed.
+    One aggregate per ticker: RSI from its last 14 steps, MACD and signal from closed-form sums.  Heavy tickers take
+    the segmented way.
     """
-    base = prices.select("snapshot_id", "ticker", "snapshot_time", "close_price")
-    seg = assign_segments(base, "ticker", "snapshot_time", split_rows, max_split_keys)
-    rolled = rolling_by_segment(seg, "ticker", ORDER, 19, _rolling_indicators, ["close_price"])
+    ordinary, heavy = split_heavy(prices.select(SERIES_COLS), "ticker", ORDER, split_rows)
+    step = F.col("close_price") - F.lag("close_price").over(Window.partitionBy("ticker").orderBy(*ORDER))
+    rows = from_first(numbered(ordinary.withColumn("_step", F.coalesce(step, F.lit(0.0))), ["ticker"], ORDER),
+                      ["ticker"], "close_price")
+    after = F.col("_cnt") - F.col("_rn")
+    recent = F.when(after < 14, F.col("_step"))
+    out = _alert_columns(
+        rows.groupBy("ticker")
+        .agg(F.max(F.when(after == 0, F.struct("snapshot_time", "close_price"))).alias("q"),
+             F.avg(F.greatest(recent, F.when(after < 14, 0.0))).alias("gain"),
+             F.avg(F.greatest(-recent, F.when(after < 14, 0.0))).alias("loss"), *ema_sums("close_price"))
+        .select("ticker", "q.snapshot_time", "q.close_price", _rsi(F.col("gain"), F.col("loss")).alias("rsi14"),
+                (F.col("l_f") - F.col("l_s")).alias("macd"), F.col("l_g").alias("macd_signal")))
+    if heavy is None:
+        return out
+    rolled = rolling_by_segment(heavy, "ticker", ORDER, 19, _rolling_indicators, ["close_price"])
     last = (rolled.groupBy("ticker")
             .agg(F.max(F.struct("snapshot_time", "snapshot_id", "close_price", "rsi14")).alias("q"))
             .select("ticker", "q.snapshot_time", "q.close_price", "q.rsi14"))
-    return _alert_columns(last.join(macd_last(rolled, "ticker", "close_price"), on="ticker", how="inner")
-                          .select("ticker", "snapshot_time", "close_price", "rsi14", "macd", "macd_signal"))
+    return out.unionByName(_alert_columns(last.join(macd_last(rolled, "ticker", "close_price"), on="ticker", how="inner")))
 
 
 def quote_change(quotes: DataFrame) -> DataFrame:

@@ -1,25 +1,21 @@
 """Per-key ordered series that stay parallel when one key holds a large share of rows.
 
-A window ``partitionBy(ticker).orderBy(time)`` puts every row of a ticker into
-one task.  When one ticker holds a third of a table that task becomes the whole
-job.  The helpers here split heavy keys into consecutive time segments:
-
-* :func:`assign_segments` finds the heavy keys with a bounded top-K aggregate
-  (at most ``max_split_keys`` rows, so broadcasting it is safe), and gives each
-  row a segment number ``_seg``: 0 for ordinary keys, a time slice of about
-  ``split_rows`` rows for heavy ones.
-* :func:`rolling_by_segment` evaluates row-frame window columns per
-  ``(key, _seg)``.  Only the first ``halo`` rows of a later segment can see
-  rows of an earlier one; those few rows are recomputed with the last
-  ``halo`` rows before the segment prepended, and swapped in.
-* :func:`macd_by_segment` evaluates the recursive EMA/MACD recurrences per
-  segment.  The state entering each segment is derived from closed-form
-  per-segment aggregates and a scan over the (small) segment table, so the
-  recursion itself runs segment by segment in parallel.
+A window ``partitionBy(ticker).orderBy(time)`` puts every row of a ticker into one task.  That is right for ordinary
+tickers, and they take this plain path.  When one ticker holds a third of a table, that task becomes the whole job, so
+rows of heavy keys go another way:
+
+* :func:`split_heavy` finds the keys with more than ``split_rows`` rows.  Only their rows are written, once, in ranges
+  of ``(key, order)`` with about equal row counts; the number of a range is the segment, ``_seg``.  Without heavy keys
+  nothing is written.
+* :func:`rolling_by_segment` evaluates row-frame window columns per ``(key, _seg)``.  The first ``halo`` rows of a
+  segment see rows of earlier ones; those few are recomputed with the rows before the segment, and swapped in.
+* :func:`macd_by_segment` evaluates the recursive EMA/MACD recurrences per segment.  The state entering each segment is
+  derived from closed-form per-segment aggregates and a scan over the (small) segment table.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -28,83 +24,49 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import checkpoint_root
+
 SEG = "_seg"
-SPLIT = "_split"
 
-#: Default target size of one segment of a heavy key, in rows.
+#: Keys with more rows than this are cut into segments of about this size.
 DEFAULT_SPLIT_ROWS = 500_000
-#: Upper bound on the number of keys that get split (size bound of the broadcast).
-DEFAULT_MAX_SPLIT_KEYS = 10_000
 
 
-def _as_number(df: DataFrame, col: str) -> Column:
-    """An order column as a number: timestamps in microseconds, numbers as they are."""
-    kind = df.schema[col].dataType
-    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(F.col(col))
-    return F.col(col).cast("bigint")
+def split_heavy(df: DataFrame, key: str, order: Sequence[str | Column],
+                split_rows: int = DEFAULT_SPLIT_ROWS) -> tuple[DataFrame, DataFrame | None]:
+    """Rows of ordinary keys, and rows of keys with more than ``split_rows`` rows (None if there are none).
 
+    The second table carries ``_seg``, which rises with ``order`` within a key.  Segments are row quantiles, so a
+    burst of rows in a short time is cut as well; rows equal in ``order`` share one.
+    """
+    heavy = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter((F.col("_n") > split_rows) & F.col(key).isNotNull())
+    total = heavy.agg(F.sum("_n")).first()[0]
+    if total is None:
+        return df, None
+    checkpoint_root(df.sparkSession)
+    names = heavy.select(key)
+    cut = (df.join(names, key, "left_semi")
+           .repartitionByRange(math.ceil(total / split_rows) + 1, F.col(key), *order)
+           .withColumn(SEG, F.spark_partition_id().cast("bigint")))
+    return df.join(names, key, "left_anti"), cut.checkpoint()
 
-def assign_segments(df: DataFrame, key: str | Sequence[str], time_col: str,
-                    split_rows: int = DEFAULT_SPLIT_ROWS,
-                    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS) -> DataFrame:
-    """Add ``_seg`` (bigint) and ``_split`` (boolean) columns.
 
-    Keys with more than ``split_rows`` rows (the largest ``max_split_keys`` of
-    them) are cut into ``ceil(rows / split_rows)`` equal slices of
-    ``time_col`` (a timestamp or an integer sequence).  All other keys form
-    one segment, numbered 0.  Any key left unsplit holds no more rows than the
-    ``max_split_keys``-th largest key.  Equal ``time_col`` values always share
-    a segment.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    pos = _as_number(df, time_col)
-    heavy = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"),
-             F.min(pos).alias("_t0"),
-             F.max(pos).alias("_t1"))
-        .filter(F.col("_n") > F.lit(split_rows))
-        .orderBy(F.desc("_n"), *[F.asc(k) for k in keys])
-        .limit(max_split_keys)
-        .select(
-            *keys,
-            F.col("_t0").alias("_t0_us"),
-            ((F.col("_t1") - F.col("_t0") + F.lit(1))
-             / F.ceil(F.col("_n") / F.lit(split_rows))).alias("_period_us"),
-        )
-    )
-    joined = df.join(F.broadcast(heavy), on=keys, how="left")
-    seg = F.when(F.col("_period_us").isNull(), F.lit(0)).otherwise(
-        F.floor((pos - F.col("_t0_us")) / F.col("_period_us")))
-    return (joined
-            .withColumn(SEG, seg.cast("bigint"))
-            .withColumn(SPLIT, F.col("_period_us").isNotNull())
-            .drop("_t0_us", "_period_us"))
+def with_segments(df: DataFrame, key: str, order: Sequence[str | Column],
+                  split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """``df`` with ``_seg``: 0 for all rows of an ordinary key, a row quantile for those of a heavy one."""
+    ordinary, heavy = split_heavy(df, key, order, split_rows)
+    ordinary = ordinary.withColumn(SEG, F.lit(0).cast("bigint"))
+    return ordinary if heavy is None else ordinary.unionByName(heavy)
 
 
 def segment_window(key: str, order_cols: Sequence[str]):
     return Window.partitionBy(key, SEG).orderBy(*[F.col(c) for c in order_cols])
 
 
-def rolling_pass(df: DataFrame, key: str, order_cols: Sequence[str],
-                 add_columns: Callable[[DataFrame, Window], DataFrame]) -> DataFrame:
-    """Window columns per ``(key, _seg)`` plus ``_rn``/``_cnt``, materialised once.
-
-    The result is checkpointed to the session's checkpoint folder: the fix-up
-    of segment heads, the EMA summaries and the final pass all read it
-    without recomputing the shuffle and sort, and lineage stays short.
-    """
-    from ..session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    w = segment_window(key, order_cols)
-    main = add_columns(
-        df.withColumn("_rn", F.row_number().over(w))
-          .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(key, SEG))),
-        w,
-    )
-    return main.checkpoint(eager=True)
+def numbered(df: DataFrame, partition: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
+    """Add ``_rn`` and ``_cnt``: place of a row in its partition, and the partition's size."""
+    return (df.withColumn("_rn", F.row_number().over(Window.partitionBy(*partition).orderBy(*order_cols)))
+            .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(*partition))))
 
 
 def fixed_heads(main: DataFrame, key: str, order_cols: Sequence[str], halo: int,
@@ -112,14 +74,12 @@ def fixed_heads(main: DataFrame, key: str, order_cols: Sequence[str], halo: int,
                 added: Sequence[str]) -> DataFrame:
     """Exact window columns of segment-head rows, recomputed with the ``halo`` rows before them.
 
-    Returns ``key``, ``_seg``, ``_rn`` and ``added`` for head rows only (a few
-    rows per segment of a split key).
+    Returns ``key``, ``_seg``, ``_rn`` and ``added`` for head rows only (a few rows per segment).
     """
     w = segment_window(key, order_cols)
-    is_head = F.col(SPLIT) & (F.col(SEG) > 0) & (F.col("_rn") <= halo)
     row_fields = list(dict.fromkeys(list(order_cols) + list(carry_cols)))
-    # The last `halo` rows of every segment of a split key, gathered per segment.
-    tails = (main.filter(F.col(SPLIT) & (F.col("_cnt") - F.col("_rn") < halo))
+    # The last `halo` rows of every segment, gathered per segment.
+    tails = (main.filter(F.col("_cnt") - F.col("_rn") < halo)
              .groupBy(key, SEG)
              .agg(F.sort_array(F.collect_list(F.struct(*row_fields))).alias("_tail")))
     # Rows preceding each segment: the tails of the `halo` segments before it
@@ -131,7 +91,7 @@ def fixed_heads(main: DataFrame, key: str, order_cols: Sequence[str], halo: int,
                      f"slice(_prev, greatest(size(_prev) - {halo} + 1, 1), {halo})")).alias("_r"))
                  .select(key, SEG, *[F.col("_r")[c].alias(c) for c in row_fields])
                  .withColumn("_is_halo", F.lit(True)))
-    heads = (main.filter(is_head).select(key, SEG, *row_fields, "_rn", "_cnt")
+    heads = (main.filter(F.col("_rn") <= halo).select(key, SEG, *row_fields, "_rn", "_cnt")
              .withColumn("_is_halo", F.lit(False)))
     fixed = (add_columns(heads.unionByName(halo_rows, allowMissingColumns=True), w)
              .filter(~F.col("_is_halo")))
@@ -145,22 +105,25 @@ def rolling_by_segment(df: DataFrame, key: str, order_cols: Sequence[str], halo:
 
     ``add_columns`` may only use frames reaching at most ``halo`` rows back
     (``rowsBetween(-halo, 0)``, ``lag(.., <= halo)``).  ``carry_cols`` are the
-    input columns those expressions read.  ``df`` must carry ``_seg``/``_split``.
+    input columns those expressions read.  ``df`` must carry ``_seg``.
     Keeps ``_rn`` and ``_cnt`` (position and size within the segment).
     """
-    main = rolling_pass(df, key, order_cols, add_columns)
+    main = add_columns(numbered(df, [key, SEG], order_cols), segment_window(key, order_cols))
     added = [c for c in main.columns if c not in df.columns and c not in ("_rn", "_cnt")]
-    return replace_heads(main, fixed_heads(main, key, order_cols, halo, add_columns, carry_cols, added),
-                         key, added, halo)
+    fixed = fixed_heads(main, key, order_cols, halo, add_columns, carry_cols, added)
+    heads = main.filter(F.col("_rn") <= halo).drop(*added).join(fixed, on=[key, SEG, "_rn"], how="inner")
+    return main.filter(F.col("_rn") > halo).unionByName(heads.select(*main.columns))
 
 
-def replace_heads(rows: DataFrame, fixed: DataFrame, key: str, added: Sequence[str],
-                  halo: int) -> DataFrame:
-    """Swap in the recomputed window columns of segment-head rows (a small join on key, segment, position)."""
-    is_head = F.col(SPLIT) & (F.col(SEG) > 0) & (F.col("_rn") <= halo)
-    heads = (rows.filter(is_head).drop(*added)
-             .join(fixed, on=[key, SEG, "_rn"], how="inner"))
-    return rows.filter(~is_head).unionByName(heads.select(*rows.columns))
+def rolling_by_key(df: DataFrame, key: str, order_cols: Sequence[str], halo: int,
+                   add_columns: Callable[[DataFrame, Window], DataFrame], carry_cols: Sequence[str],
+                   split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """``add_columns`` over a plain window for ordinary keys, by segments for heavy ones."""
+    ordinary, heavy = split_heavy(df, key, order_cols, split_rows)
+    out = add_columns(ordinary, Window.partitionBy(key).orderBy(*order_cols))
+    if heavy is None:
+        return out
+    return out.unionByName(rolling_by_segment(heavy, key, order_cols, halo, add_columns, carry_cols).select(out.columns))
 
 
 # ---------------------------------------------------------------------------
@@ -177,6 +140,30 @@ def _scaled_geo(scale: float, r_a: float, r_b: float, n: Column) -> Column:
     return F.lit(scale) * (F.pow(F.lit(r_a), n) - F.pow(F.lit(r_b), n)) / F.lit(r_a - r_b)
 
 
+def from_first(df: DataFrame, partition: Sequence[str], value: str) -> DataFrame:
+    """Add ``_x0``, the first value of each partition.
+
+    The sums below take values relative to it: flat series then give exactly 0, without rounding noise.
+    """
+    return df.withColumn("_x0", F.first(value).over(Window.partitionBy(*partition).orderBy("_rn")))
+
+
+def ema_sums(value: str, fast: int = 12, slow: int = 26, signal: int = 9) -> list[Column]:
+    """Fast EMA, slow EMA and signal at the end of a partition, less ``_x0``, as plain sums over its rows.
+
+    With m rows after row i, and r = 1 - a for each smoothing factor a:
+      l_f, l_s = a sum_i r^m x_i
+      l_g      = a_g sum_k r_g^(n-k) (fast(k) - slow(k)), with the inner sums written out per x_i
+    """
+    a_f, a_s, a_g = 2.0 / (fast + 1), 2.0 / (slow + 1), 2.0 / (signal + 1)
+    r_f, r_s, r_g = 1 - a_f, 1 - a_s, 1 - a_g
+    m = (F.col("_cnt") - F.col("_rn")).cast("double")
+    x = F.col(value) - F.col("_x0")
+    return [F.sum(x * F.lit(a_f) * F.pow(F.lit(r_f), m)).alias("l_f"),
+            F.sum(x * F.lit(a_s) * F.pow(F.lit(r_s), m)).alias("l_s"),
+            F.sum(x * (F.lit(a_g * a_f) * _geo(r_g, r_f, m) - F.lit(a_g * a_s) * _geo(r_g, r_s, m))).alias("l_g")]
+
+
 def ema_carries(df: DataFrame, key: str, value: str, fast: int = 12, slow: int = 26,
                 signal: int = 9) -> DataFrame:
     """EMA/MACD states entering and leaving every segment, per ``(key, _seg)``.
@@ -190,22 +177,10 @@ def ema_carries(df: DataFrame, key: str, value: str, fast: int = 12, slow: int =
     """
     a_f, a_s, a_g = 2.0 / (fast + 1), 2.0 / (slow + 1), 2.0 / (signal + 1)
     r_f, r_s, r_g = 1 - a_f, 1 - a_s, 1 - a_g
-    m = (F.col("_cnt") - F.col("_rn")).cast("double")   # rows after this one in its segment
-    # Values are taken relative to the segment's first one: flat series then give exactly 0, without rounding noise.
-    df = df.withColumn("_x0", F.first(value).over(Window.partitionBy(key, SEG).orderBy("_rn")))
-    x = F.col(value) - F.col("_x0")
-    # Zero-start recurrences evaluated at the segment end, as sums over its rows:
-    #   L(n)   = a sum_i r^(n-i) x_i
-    #   Lg(n)  = a_g sum_k r_g^(n-k) (Lf(k) - Ls(k))   = sum_i x_i (W_f(n-i) - W_s(n-i))
-    #   G(n)   = a_g sum_k r_g^(n-k) r^k              = a_g r (r_g^n - r^n) / (r_g - r)
+    # What a state before the segment adds to the signal at its end: a_g r (r_g^n - r^n) / (r_g - r).
     summary = (
-        df.groupBy(key, SEG)
-        .agg(F.max("_cnt").alias("n"),
-             F.first("_x0").alias("x_first"),
-             F.sum(x * F.lit(a_f) * F.pow(F.lit(r_f), m)).alias("l_f"),
-             F.sum(x * F.lit(a_s) * F.pow(F.lit(r_s), m)).alias("l_s"),
-             F.sum(x * (F.lit(a_g * a_f) * _geo(r_g, r_f, m)
-                        - F.lit(a_g * a_s) * _geo(r_g, r_s, m))).alias("l_g"))
+        from_first(df, [key, SEG], value).groupBy(key, SEG)
+        .agg(F.max("_cnt").alias("n"), F.first("_x0").alias("x_first"), *ema_sums(value, fast, slow, signal))
         .withColumn("g_f", _scaled_geo(a_g * r_f, r_g, r_f, F.col("n").cast("double")))
         .withColumn("g_s", _scaled_geo(a_g * r_s, r_g, r_s, F.col("n").cast("double")))
     )
@@ -244,39 +219,39 @@ def macd_last(df: DataFrame, key: str, value: str, fast: int = 12, slow: int = 2
                        F.col("_l._out_g").alias("macd_signal"))
 
 
-def macd_by_segment(df: DataFrame, key: str, order_cols: Sequence[str], value: str,
-                    out_schema: T.StructType, fast: int = 12, slow: int = 26, signal: int = 9,
-                    names: tuple[str, str, str] = ("macd", "macd_signal", "macd_hist")) -> DataFrame:
-    """MACD of ``value`` per key in ``order_cols`` order; ``df`` carries ``_seg``, ``_rn``, ``_cnt``.
+def _macd_rows(order_cols: Sequence[str], value: str, columns: list[str], fast: int = 12, slow: int = 26,
+               signal: int = 9):
+    """MACD of one run of rows, from the state in ``_in_f``, ``_in_s``, ``_in_g`` or, without it, from the start.
 
     ema(span): e = x on the first row, then e = (1 - a) e_prev + a x, a = 2 / (span + 1).
     macd = ema(fast) - ema(slow); signal = ema(signal) of macd; hist = macd - signal.
-
-    ``out_schema`` lists the columns to return: any of the three output
-    names, ``ema{fast}`` and ``ema{slow}``, and any input column (passed through).
     """
-    a_f, a_s, a_g = 2.0 / (fast + 1), 2.0 / (slow + 1), 2.0 / (signal + 1)
-    carries = ema_carries(df, key, value, fast, slow, signal)
-
-    macd_name, sig_name, hist_name = names
-    out_cols = [f.name for f in out_schema.fields]
-
-    def run_segment(pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(list(order_cols), kind="mergesort")
         xs = pdf[value].to_numpy(dtype="float64")
-        e_f = _ema_from(xs, a_f, float(pdf["_in_f"].iloc[0]))
-        e_s = _ema_from(xs, a_s, float(pdf["_in_s"].iloc[0]))
+        before = pdf[["_in_f", "_in_s", "_in_g"]].iloc[0] if "_in_f" in pdf else (xs[0], xs[0], 0.0)
+        e_f, e_s = (_ema_from(xs, 2.0 / (span + 1), float(e)) for span, e in zip((fast, slow), before))
         macd = e_f - e_s
-        sig = _ema_from(macd, a_g, float(pdf["_in_g"].iloc[0]))
-        pdf[macd_name] = macd
-        pdf[sig_name] = sig
-        pdf[hist_name] = macd - sig
-        pdf[f"ema{fast}"] = e_f
-        pdf[f"ema{slow}"] = e_s
-        return pdf[out_cols]
+        sig = _ema_from(macd, 2.0 / (signal + 1), float(list(before)[2]))
+        return pdf.assign(**{"macd": macd, "macd_signal": sig, "macd_hist": macd - sig,
+                             f"ema{fast}": e_f, f"ema{slow}": e_s})[columns]
+    return run
+
+
+def macd_by_key(df: DataFrame, key: str, order_cols: Sequence[str], value: str, out_schema: T.StructType) -> DataFrame:
+    """MACD of ``value`` per key in ``order_cols`` order, each key in one piece.
 
-    with_in = df.join(carries, on=[key, SEG], how="inner")
-    return with_in.groupBy(key, SEG).applyInPandas(run_segment, out_schema)
+    ``out_schema`` lists the columns to return: any of ``macd``, ``macd_signal``, ``macd_hist``, ``ema12`` and
+    ``ema26``, and any input column (passed through).
+    """
+    return df.groupBy(key).applyInPandas(_macd_rows(order_cols, value, out_schema.names), out_schema)
+
+
+def macd_by_segment(df: DataFrame, key: str, order_cols: Sequence[str], value: str,
+                    out_schema: T.StructType) -> DataFrame:
+    """The same as :func:`macd_by_key` for keys cut into segments; ``df`` carries ``_seg``, ``_rn`` and ``_cnt``."""
+    with_in = df.join(ema_carries(df, key, value), on=[key, SEG], how="inner")
+    return with_in.groupBy(key, SEG).applyInPandas(_macd_rows(order_cols, value, out_schema.names), out_schema)
 
 
 def _ema_from(xs: np.ndarray, alpha: float, start: float) -> np.ndarray:
@@ -287,22 +262,21 @@ def _ema_from(xs: np.ndarray, alpha: float, start: float) -> np.ndarray:
     return series.ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
 
 
-def rank_by_segment(df: DataFrame, key: str, time_col: str, order: Sequence[Column], name: str,
-                    descending_time: bool, split_rows: int = DEFAULT_SPLIT_ROWS,
-                    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS) -> DataFrame:
-    """1-based ``row_number`` per ``key`` in ``order`` (whose first term sorts ``time_col``).
+def rank_by_key(df: DataFrame, key: str, order: Sequence[Column], name: str,
+                split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """1-based ``row_number`` per ``key`` in ``order``.
 
-    A heavy key is cut into time segments; rows are numbered within their
-    segment and each segment adds the row count of the segments that come
-    before it in ``order`` (one row per segment, so the offsets are small).
+    Rows of a heavy key are numbered within their segment, and each segment adds the row count of those before it
+    (one row per segment, so the offsets are small).
     """
-    seg = assign_segments(df, key, time_col, split_rows, max_split_keys)
-    w = Window.partitionBy(key, SEG).orderBy(*order)
-    local = seg.withColumn("_local", F.row_number().over(w))
-    sizes = local.groupBy(key, SEG).agg(F.count(F.lit(1)).alias("_size"))
-    seg_order = F.col(SEG).desc() if descending_time else F.col(SEG).asc()
-    before = Window.partitionBy(key).orderBy(seg_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
-    return (local.join(offsets, on=[key, SEG], how="inner")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-            .drop("_offset", "_local", SEG, SPLIT))
+    ordinary, heavy = split_heavy(df, key, order, split_rows)
+    out = ordinary.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    if heavy is None:
+        return out
+    local = heavy.withColumn("_local", F.row_number().over(Window.partitionBy(key, SEG).orderBy(*order)))
+    before = Window.partitionBy(key).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (heavy.groupBy(key, SEG).agg(F.count(F.lit(1)).alias("_size"))
+               .select(key, SEG, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")))
+    ranked = local.join(offsets, on=[key, SEG], how="inner").withColumn(
+        name, (F.col("_offset") + F.col("_local")).cast("int"))
+    return out.unionByName(ranked.select(out.columns))

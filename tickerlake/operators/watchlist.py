@@ -16,7 +16,7 @@ from ..functions.text import clean_ticker, is_letters
 from .market import rank_within
 from .news import newest_first
 from .prices import latest_quote, quote_change
-from .series import DEFAULT_SPLIT_ROWS, SEG, assign_segments, rank_by_segment
+from .series import DEFAULT_SPLIT_ROWS, SEG, rank_by_key, with_segments
 
 KEY = ["watchlist_id", "ticker"]
 VALUES = ["target_buy_price", "target_sell_price", "notes"]
@@ -39,19 +39,16 @@ def _company_names(companies: DataFrame) -> DataFrame:
 def _position(df: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """1-based position within each watchlist, newest ``added_at`` first, ties by ticker.
 
-    A very large watchlist is ranked in time segments (see ``rank_by_segment``).
+    A very large watchlist is ranked in segments (see ``rank_by_key``).
     """
-    return rank_by_segment(df, "watchlist_id", "added_at", [F.col("added_at").desc(), F.col("ticker").asc()],
-                           "position", descending_time=True, split_rows=split_rows)
+    return rank_by_key(df, "watchlist_id", [F.col("added_at").desc(), F.col("ticker").asc()], "position", split_rows)
 
 
 def watchlist_view(watchlist: DataFrame, companies: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Every current watchlist row with its company name (or the ticker) and list position."""
-    j = watchlist.join(_company_names(companies), on="ticker", how="left")
-    out = j.select("watchlist_id", "ticker", F.coalesce("_name", "ticker").alias("name"),
-                   F.col("_sector").alias("sector"), *VALUES, "added_at")
-    return _position(out, split_rows).select("watchlist_id", "ticker", "name", "sector", *VALUES, "added_at",
-                                             "position")
+    ranked = _position(watchlist, split_rows).join(_company_names(companies), on="ticker", how="left")
+    return ranked.select("watchlist_id", "ticker", F.coalesce("_name", "ticker").alias("name"),
+                         F.col("_sector").alias("sector"), *VALUES, "added_at", "position")
 
 
 def watchlist_membership(changes: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -181,7 +178,7 @@ def command_statuses(watchlist: DataFrame, commands: DataFrame, split_rows: int
     per-segment table.
     """
     cmds = commands.withColumn("_key", F.concat_ws("\u0001", *KEY))
-    seg = assign_segments(cmds, "_key", "seq", split_rows)
+    seg = with_segments(cmds, "_key", ["seq"], split_rows)
     presence = F.when(F.col("action").isin("add", "remove"), F.col("action"))
     w = Window.partitionBy("_key", SEG).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     rows = seg.withColumn("_prev_in_seg", F.last(presence, ignorenulls=True).over(w))
