@@ -5,9 +5,10 @@
    pair stays if the similarity estimated from the registers, corrected for chance collisions, is not clearly
    under the threshold.  The connected groups of these pairs are *families*: wide enough that both ends of a
    true link share one.
-3. Within a family all intersections are counted exactly, as a matrix product over shared shingles.  Large
-   families are cut into blocks and each pair of blocks is its own piece of work.  A piece reports only the
-   links that join its documents, never all pairs.
+3. Within a family intersections are counted exactly, as a matrix product over shared shingles.  A large family is
+   cut into blocks, and a few of its texts stand in every block, so that the links inside blocks already join most
+   copies.  Texts that are joined need no further comparison: only those outside the family's largest group meet
+   the other blocks.  A piece of work reports only the links that join its documents, never all pairs.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -31,6 +32,8 @@ MANTISSA_BITS = 10
 BAND, STEP = 5, 4
 #: Shingles and texts in one exact comparison; larger families are cut into blocks of this size.
 BLOCK_SHINGLES, BLOCK_TEXTS = 1_000_000, 1000
+#: Texts of a large family that stand in all of its blocks.
+ANCHORS = 3
 #: Cells of the incidence matrix that are multiplied at once.
 MATRIX_CELLS = 8_000_000
 _ROW_BITS = 12
@@ -211,6 +214,58 @@ def _exact_links(shingle: int, percent: int):
     return run
 
 
+def _in_blocks(rows: DataFrame, *group: str) -> DataFrame:
+    """Add ``blocks``, how many blocks of bounded size hold a row's group, and ``block``, the one the row is in."""
+    size = F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("id") / BLOCK_TEXTS)
+    return (rows.join(rows.groupBy(*group).agg(F.ceil(size).cast("int").alias("blocks")), list(group))
+            .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
+
+
+def _each(count: str):
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1)).alias("other")
+
+
+def _links_in_cells(docs: DataFrame, cells: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links among the texts that share a cell, ``cells`` being ``(id, n_shingles, cell)``."""
+    tasks = parts_for(cells.agg(F.sum("n_shingles").alias("n")).first()["n"], BLOCK_SHINGLES)
+    return (docs.join(cells, "id").groupBy(F.pmod("cell", F.lit(tasks)).alias("task"))
+            .applyInArrow(_exact_links(shingle, percent), "a long, b long"))
+
+
+def _block_cells(members: DataFrame) -> DataFrame:
+    """One cell for every block of every family, with the anchors of a large family in all of its cells."""
+    by_hash = Window.partitionBy("family").orderBy(F.xxhash64("id"), "id")
+    anchors = (members.where("blocks > 1").withColumn("place", F.row_number().over(by_hash))
+               .where(F.col("place") <= ANCHORS).select("id", "n_shingles", "family", "block", _each("blocks"))
+               .where("other != block").drop("block").withColumnRenamed("other", "block"))
+    return (members.select(anchors.columns).unionByName(anchors)
+            .select("id", "n_shingles", F.xxhash64("family", "block").alias("cell")))
+
+
+def _remaining_cells(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Cells for the pairs of blocks that may still hold a link between texts not yet joined by ``links``."""
+    large = (members.where("blocks > 1").select("id", "n_shingles", "family")
+             .join(connected_components(links), "id", "left").withColumn("part", F.coalesce("component", "id")))
+    largest = (large.groupBy("family", "part").agg(F.count("id").alias("n"))
+               .groupBy("family").agg(F.max_by("part", F.struct("n", "part")).alias("largest")))
+    split = stored(_in_blocks(stored(large.join(largest, "family").select(
+        "id", "n_shingles", "family", (F.col("part") != F.col("largest")).alias("apart"))), "family", "apart"))
+    counts = (split.groupBy("family").agg(F.max(F.when(F.col("apart"), F.col("blocks"))).alias("apart_blocks"),
+                                          F.max(F.when(~F.col("apart"), F.col("blocks"))).alias("joined_blocks"))
+              .where("apart_blocks is not null"))
+    split = split.join(counts, "family")
+    apart, joined = split.where("apart"), split.where("not apart")
+    names = ["id", "n_shingles", "family", "block"]
+
+    def cell(kind: str, first, second):
+        return F.xxhash64("family", F.lit(kind), first, second).alias("cell")
+
+    return (apart.select(*names, _each("apart_blocks"))
+            .select("id", "n_shingles", cell("apart", F.least("block", "other"), F.greatest("block", "other")))
+            .unionByName(apart.select(*names, _each("joined_blocks")).select("id", "n_shingles", cell("joined", "block", "other")))
+            .unionByName(joined.select(*names, _each("apart_blocks")).select("id", "n_shingles", cell("joined", "other", "block"))))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
                     percent: int = 80) -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard similarity of at least ``percent`` / 100.
@@ -218,8 +273,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Returns one row per input row: ``id``, ``n_shingles`` (size of its set), ``component_id`` (smallest id that
     links lead to, its own included) and ``kept`` (true for that smallest id).  Words are split at ASCII white
     space and A-Z is read as a-z.  Null and blank texts have an empty set and are linked with nothing; a text
-    shorter than a shingle is one shingle.  Ids are integers; rows without one are left out.  Repeated rows of one id share its component.
-    An empty table gives an empty result; further columns are ignored.
+    shorter than a shingle is one shingle.  Ids are integers; rows without one are left out.  Repeated rows of one id
+    share its component.  An empty table gives an empty result; further columns are ignored.
     """
     docs = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
             .where(F.col("id").isNotNull()))
@@ -239,19 +294,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .mapInArrow(_close_pairs(percent / 100), "a long, b long"))
     families = connected_components(close).withColumnRenamed("component", "family")
 
-    sized = stored(families.join(heads.select("id", "n_shingles"), "id"))
-    blocks = (sized.groupBy("family").agg(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES,
-                                                     F.count("id") / BLOCK_TEXTS).alias("blocks"))
-              .select("family", F.ceil("blocks").cast("int").alias("blocks")))
-    placed = (sized.join(blocks, "family")
-              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("id", "n_shingles", F.xxhash64("family", F.least("block", "other"),
-                                                     F.greatest("block", "other")).alias("cell")))
-    tasks = parts_for(placed.agg(F.sum("n_shingles").alias("n")).first()["n"], BLOCK_SHINGLES)
-    links = (docs.join(placed, "id")
-             .groupBy(F.pmod("cell", F.lit(tasks)).alias("task"))
-             .applyInArrow(_exact_links(shingle, percent), "a long, b long"))
+    members = stored(_in_blocks(stored(families.join(heads.select("id", "n_shingles"), "id")), "family"))
+    links = stored(_links_in_cells(docs, stored(_block_cells(members)), shingle, percent))
+    links = links.unionByName(_links_in_cells(docs, stored(_remaining_cells(members, links)), shingle, percent))
     components = connected_components(links)
 
     joined = (sketches.join(classes, prints).select("id", "n_shingles", "class")
