@@ -146,12 +146,21 @@ def upsert_news(articles: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 EMBEDDING_UPDATE_COLS = ["chunk_text", "embedding", "created_at"]
-EMBEDDING_INSERT_COLS = ["article_id", "ticker", "chunk_index", "model_name"]
 
 
-def upsert_embeddings(stored: DataFrame, batch: DataFrame, seq: str | None = None) -> DataFrame:
-    """Merge fresh chunk rows on ``embedding_id``: known ids get new text, vector and time."""
-    if seq is None:
-        batch = batch.withColumn("_seq", F.lit(0))
-        seq = "_seq"
-    return keyed_upsert(stored, batch, ["embedding_id"], seq, EMBEDDING_UPDATE_COLS, EMBEDDING_INSERT_COLS)
+def upsert_embeddings(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge fresh chunk rows on ``embedding_id``: known ids get new text, vector and time.
+
+    ``batch`` holds one row per id, so vectors pass through one join and no aggregate.
+    """
+    fresh = batch.select("embedding_id", F.struct(*[c for c in stored.columns if c != "embedding_id"]).alias("_new"))
+    joined = stored.withColumn("_known", F.lit(True)).join(fresh, "embedding_id", "full_outer")
+
+    def merged(field) -> Column:
+        if field.name == "embedding_id":
+            return F.col("embedding_id")
+        takes_new = F.col("_new").isNotNull() if field.name in EMBEDDING_UPDATE_COLS else F.col("_known").isNull()
+        return (F.when(takes_new, F.col(f"_new.{field.name}")).otherwise(F.col(field.name))
+                .cast(field.dataType).alias(field.name))
+
+    return joined.select(*[merged(f) for f in stored.schema.fields])
