@@ -34,13 +34,15 @@ def cast_prices(quotes: DataFrame) -> DataFrame:
 def latest_quote(prices: DataFrame) -> DataFrame:
     """Newest stored snapshot per ticker: greatest ``snapshot_time``, then ``snapshot_id``.
 
-    A single aggregation with map-side partial maxima, so a ticker with many
-    rows never has to be gathered in one place.
+    The newest time per ticker is a plain hash aggregate over two columns; whole rows are only compared where they
+    carry that time, so the history is never sorted.
     """
-    newest = F.max(F.struct("snapshot_time", "snapshot_id", "open_price", "high_price",
-                            "low_price", "close_price", "volume")).alias("q")
-    return (prices.groupBy("ticker").agg(newest)
-            .select("ticker", *[F.col(f"q.{c}").alias(c) for c in QUOTE_COLS[1:]]))
+    newest = prices.groupBy(F.col("ticker").alias("_ticker")).agg(F.max("snapshot_time").alias("_time"))
+    last = prices.join(newest, F.col("ticker").eqNullSafe(F.col("_ticker"))
+                       & F.col("snapshot_time").eqNullSafe(F.col("_time")), "left_semi")
+    row = F.max(F.struct("snapshot_time", "snapshot_id", "open_price", "high_price", "low_price", "close_price",
+                         "volume")).alias("q")
+    return last.groupBy("ticker").agg(row).select("ticker", *[F.col(f"q.{c}").alias(c) for c in QUOTE_COLS[1:]])
 
 
 def _pct_change(close, open_):
