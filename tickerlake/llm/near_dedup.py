@@ -3,8 +3,9 @@
 1. Every text becomes a sketch of 128 compressed registers.  Texts with equal shingle sets form one class.
 2. Runs of five registers are band keys.  A class is paired with the smallest id under each of its keys, and a
    pair stays if the similarity estimated from the registers, corrected for chance collisions, is not clearly
-   under the threshold.  The connected groups of these pairs are *families*: wide enough that both ends of a
-   true link share one.
+   under the threshold.  Where this leaves the classes under a key in several groups, all of them are compared,
+   in blocks.  The connected groups of these pairs are *families*: wide enough that both ends of a true link
+   share one.
 3. Within a family intersections are counted exactly, as a matrix product over shared shingles.  A large family is
    cut into blocks, and a few of its texts stand in every block, so that the links inside blocks already join most
    copies.  Texts that are joined need no further comparison: only those outside the family's largest group meet
@@ -34,6 +35,10 @@ BAND, STEP = 5, 4
 BLOCK_SHINGLES, BLOCK_TEXTS = 1_000_000, 1000
 #: Texts of a large family that stand in all of its blocks.
 ANCHORS = 3
+#: Sketches under one key that are compared in one piece; larger keys are cut into blocks of this size.
+BLOCK_SKETCHES = 2000
+#: Sketches that one task reads for such comparisons.
+TASK_SKETCHES = 20_000
 #: Cells of the incidence matrix that are multiplied at once.
 MATRIX_CELLS = 8_000_000
 _ROW_BITS = 12
@@ -146,15 +151,50 @@ def _sketches(shingle: int):
     return run
 
 
+def _may_link(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether each sketch pair may reach the similarity."""
+    found, used = estimate(a, b)
+    # Six standard deviations under the threshold: a true link practically never falls below.
+    return found >= similarity - 6 * np.sqrt(similarity * (1 - similarity) / np.maximum(used, 1))
+
+
+def _registers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, 1 << BUCKET_BITS)
+
+
 def _close_pairs(similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = [np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16).reshape(-1, 1 << BUCKET_BITS)
-                     for k in (2, 3)]
-            found, used = estimate(*sides)
-            # Six standard deviations under the threshold: a true link practically never falls below.
-            least = similarity - 6 * np.sqrt(similarity * (1 - similarity) / np.maximum(used, 1))
-            yield batch.select([0, 1]).filter(pa.array(found >= least))
+            close = _may_link(_registers(batch.column(2)), _registers(batch.column(3)), similarity)
+            yield batch.select([0, 1]).filter(pa.array(close))
+    return run
+
+
+def _joins(registers: np.ndarray, group: np.ndarray, block: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Close pairs that join different groups: all against all in one block, or one block against the other."""
+    second = int(np.searchsorted(block, block[-1]))  # 0 if there is one block only
+    group, pairs = group.copy(), []
+    for at in range(second or len(group)):
+        others = max(second, at + 1) + np.flatnonzero(group[max(second, at + 1):] != group[at])
+        if len(others):
+            close = others[_may_link(registers[at][None], registers[others], similarity)]
+            joined, first = np.unique(group[close], return_index=True)
+            pairs += [(at, int(other)) for other in close[first]]
+            if len(joined):
+                group[np.isin(group, joined)] = group[at]
+    return pairs
+
+
+def _joining_pairs(similarity: float):
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("cell", "ascending"), ("block", "ascending"), ("id", "ascending")])
+        cell, block, ids, group = (table[c].to_numpy() for c in ("cell", "block", "id", "group"))
+        registers = _registers(table["registers"])
+        cuts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1], [True]]))
+        found = [(ids[lo + a], ids[lo + b]) for lo, hi in zip(cuts[:-1], cuts[1:])
+                 for a, b in _joins(registers[lo:hi], group[lo:hi], block[lo:hi], similarity)]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()),
+                         "b": pa.array([b for _, b in found], pa.int64())})
     return run
 
 
@@ -266,6 +306,28 @@ def _remaining_cells(members: DataFrame, links: DataFrame) -> DataFrame:
             .unionByName(joined.select(*names, _each("apart_blocks")).select("id", "n_shingles", cell("joined", "other", "block"))))
 
 
+def _pairs_within_keys(heads: DataFrame, close: DataFrame, similarity: float) -> DataFrame:
+    """Further close pairs among the sketches under one key, where ``close`` leaves these in several groups.
+
+    Every pair of blocks of a key is a cell of its own.  Keys with the same members are compared once.
+    """
+    keys = (heads.join(connected_components(close), "id", "left")
+            .select("id", F.coalesce("component", "id").alias("group"), F.explode("bands").alias("key")))
+    # Of two members one is the smallest id, so they have been compared.
+    split = (keys.groupBy("key").agg(F.count("id").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"),
+                                     F.bit_xor(F.xxhash64("id")).alias("members"))
+             .where("n > 2 and low < high").groupBy("members", "n").agg(F.min("key").alias("key"))
+             .select("key", F.ceil(F.col("n") / BLOCK_SKETCHES).cast("int").alias("blocks"), "n"))
+    split = stored(split)
+    tasks = parts_for(split.agg(F.sum(F.col("n") * F.col("blocks")).alias("n")).first()["n"], TASK_SKETCHES)
+    cells = (keys.join(split.drop("n"), "key").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+             .select("id", "group", "key", "block", _each("blocks"))
+             .select("id", "group", "block", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other"))
+                     .alias("cell")))
+    return (cells.join(heads.select("id", "registers"), "id").groupBy(F.pmod("cell", F.lit(tasks)).alias("task"))
+            .applyInArrow(_joining_pairs(similarity), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
                     percent: int = 80) -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard similarity of at least ``percent`` / 100.
@@ -290,8 +352,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     leads = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
     pairs = keys.join(leads.select("key", "a"), "key").where("a < id").select("a", F.col("id").alias("b")).distinct()
     sides = [heads.select(F.col("id").alias(c), F.col("registers").alias(f"registers_{c}")) for c in ("a", "b")]
-    close = (pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "registers_a", "registers_b")
-             .mapInArrow(_close_pairs(percent / 100), "a long, b long"))
+    close = stored(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "registers_a", "registers_b")
+                   .mapInArrow(_close_pairs(percent / 100), "a long, b long"))
+    close = close.unionByName(_pairs_within_keys(heads, close, percent / 100))
     families = connected_components(close).withColumnRenamed("component", "family")
 
     members = stored(_in_blocks(stored(families.join(heads.select("id", "n_shingles"), "id")), "family"))
