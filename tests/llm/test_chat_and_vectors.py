@@ -77,3 +77,10 @@ def test_approximate_search_finds_nine_in_ten(spark):
     assert hits / total >= 0.9
     assert near_top_k(table.limit(0), F.lit(True)).count() == 0
     assert near_top_k(table.where("vec_id < 4"), F.lit(True)).count() == 12
+
+
+def test_approximate_search_keeps_equal_vectors(spark):
+    data = np.repeat(np.random.default_rng(6).normal(size=(12, 24)), 50, axis=0)
+    table = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = near_top_k(table, F.col("vec_id") % 50 == 0).groupBy("query_id").agg(F.collect_set("vec_id").alias("near")).collect()
+    assert {r.query_id: sorted(r.near) for r in found} == {q: list(range(q + 1, q + 21)) for q in range(0, 600, 50)}

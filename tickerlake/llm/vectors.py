@@ -21,6 +21,8 @@ READ = 64
 SAMPLE = 20_000
 #: Share of a sample's true neighbours that the probed lists must hold.
 COVERAGE = 0.97
+#: Share of the largest possible score by which floors are lowered, well above the rounding of the sample.
+MARGIN = 1e-5
 #: Dimensions in a column block, and standard deviations a partial score may fall short by before it is given up.
 COLUMNS, DOUBT = 16, 3.0
 
@@ -152,14 +154,14 @@ class ListIndex:
         return self._owner(vectors.astype(np.float32), self.centres)
 
     def probes_of(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Lists to visit, and a score that more than the k nearest of each query reach."""
-        queries = queries.astype(np.float32)
-        lists = np.argsort(-(queries @ self.centres.T), 1)[:, :self.probes]
-        inside = queries @ self.sample.T
+        """Lists to visit, and a score that more than the k nearest of each query reach, equal ones included."""
+        lists = np.argsort(-(queries.astype(np.float32) @ self.centres.T), 1)[:, :self.probes]
+        sample = self.sample.astype(np.float64)
+        inside = queries @ sample.T
         place = 2 * self.k + 1  # some to spare: the query itself may be in the sample, and a few get lost on the way
         floors = np.partition(inside, -place, 1)[:, -place] if inside.shape[1] >= place else \
             np.full(len(queries), -np.inf)
-        return lists, floors.astype(np.float64)
+        return lists, floors - MARGIN * np.linalg.norm(queries, axis=1) * np.linalg.norm(sample, axis=1).max()
 
 
 def _in_lists(index: ListIndex, as_query: bool):
