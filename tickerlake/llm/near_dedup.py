@@ -1,7 +1,8 @@
 """Near-duplicate documents: HyperMinHash sketches propose groups, full shingle sets confirm the links.
 
 1. Every text becomes a sketch of 128 compressed registers.  Texts with equal shingle sets form one class.
-2. Runs of five registers are band keys.  A class is paired with the smallest id under each of its keys, and a
+2. Runs of five registers are band keys.  They may miss links of short texts, whose keys are the smallest shingles
+   instead: so many that two texts over the threshold must have one in common.  A class is paired with the smallest id under each of its keys, and a
    pair stays if the similarity estimated from the registers, corrected for chance collisions, is not clearly
    under the threshold.  Where this leaves the classes under a key in several groups, all of them are compared,
    in blocks.  The connected groups of these pairs are *families*: wide enough that both ends of a true link
@@ -29,6 +30,8 @@ from .wordhash import hash_words, mix, plain_texts, slices, window_hashes
 BUCKET_BITS = 7
 #: Bits of a register below its leading-zero count.
 MANTISSA_BITS = 10
+#: Largest set of shingles with exact keys.
+SHORT = 125
 #: Registers in a band key, and distance between the starts of two keys.
 BAND, STEP = 5, 4
 #: Shingles and texts in one exact comparison; larger families are cut into blocks of this size.
@@ -45,8 +48,10 @@ _ROW_BITS = 12
 MAX_ROWS = 1 << _ROW_BITS
 
 
-def sketch(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Shingle-set size, 128-bit set fingerprint and HyperMinHash registers of up to 4,096 texts.
+def sketch(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Shingle-set size, 128-bit set fingerprint and HyperMinHash registers of up to 4,096 texts, and all shingles.
+
+    The shingles are distinct hashes, ascending within each text.
 
     A register keeps, of the smallest hash that falls into its bucket, the number of leading zeros and the next
     ten bits; 0 marks an empty bucket.  Texts with fewer words than ``shingle`` have their whole sequence as the
@@ -78,7 +83,7 @@ def sketch(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray, np.nd
     registers = np.zeros((rows, 1 << BUCKET_BITS), np.uint16)
     registers[row[lead], (bucket[lead] & np.uint64((1 << BUCKET_BITS) - 1)).astype(np.int64)] = \
         1 + (zeros << MANTISSA_BITS) + mantissa
-    return sizes, prints, registers
+    return sizes, prints, registers, body
 
 
 def shingles(words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,6 +125,30 @@ def band_keys(registers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[new], np.nonzero(new)[0]
 
 
+def prefix_keys(sizes: np.ndarray, hashes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest shingles of each set of up to ``SHORT``, and the row each belongs to.
+
+    Sets of a similarity of ``percent`` / 100 share at least that part of the larger one.  So if ``n`` shingles are
+    in a set, the smallest that both hold is among its ``n - ceil(n * percent / 100) + 1`` smallest.
+    """
+    taken = np.where((sizes > 0) & (sizes <= SHORT), sizes + -sizes * percent // 100 + 1, 0)
+    row = np.repeat(np.arange(len(sizes)), taken)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(taken) - taken, taken)
+    return mix(hashes[(np.cumsum(sizes) - sizes)[row] + place] + np.uint64(0x3D)), row
+
+
+def candidate_keys(sizes: np.ndarray, registers: np.ndarray, hashes: np.ndarray,
+                   percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which two texts over the threshold share one, and the row each belongs to, in order of rows."""
+    exact, exact_row = prefix_keys(sizes, hashes, percent)
+    # No partner of a smaller set is too large for exact keys.
+    long = np.flatnonzero(100 * sizes > SHORT * percent)
+    bands, band_row = band_keys(registers[long])
+    keys, row = np.concatenate([exact, bands]), np.concatenate([exact_row, long[band_row]])
+    order = np.argsort(row, kind="stable")
+    return keys[order], row[order]
+
+
 def estimate(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Estimated Jaccard similarity of sketch pairs, and on how many registers each estimate rests.
 
@@ -132,22 +161,22 @@ def estimate(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.clip((same / np.maximum(used, 1) - chance) / (1 - chance), 0, 1), used
 
 
-def _sketches(shingle: int):
+def _sketches(shingle: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = plain_texts(batch.column(1))
             for start, stop in slices(texts):
                 for first in range(start, stop, MAX_ROWS):
                     last = min(stop, first + MAX_ROWS)
-                    sizes, prints, registers = sketch(texts[first:last], shingle)
-                    keys, row = band_keys(registers)
+                    sizes, prints, registers, hashes = sketch(texts[first:last], shingle)
+                    keys, row = candidate_keys(sizes, registers, hashes, percent)
                     ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=last - first))])
                     yield pa.RecordBatch.from_arrays([
                         batch.column(0)[first:last], pa.array(sizes, pa.int64()),
                         pa.array(prints[:, 0].view(np.int64)), pa.array(prints[:, 1].view(np.int64)),
                         pa.array([r.tobytes() for r in registers], pa.binary()),
                         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64))),
-                    ], ["id", "n_shingles", "print_a", "print_b", "registers", "bands"])
+                    ], ["id", "n_shingles", "print_a", "print_b", "registers", "keys"])
     return run
 
 
@@ -312,7 +341,7 @@ def _pairs_within_keys(heads: DataFrame, close: DataFrame, similarity: float) ->
     Every pair of blocks of a key is a cell of its own.  Keys with the same members are compared once.
     """
     keys = (heads.join(connected_components(close), "id", "left")
-            .select("id", F.coalesce("component", "id").alias("group"), F.explode("bands").alias("key")))
+            .select("id", F.coalesce("component", "id").alias("group"), F.explode("keys").alias("key")))
     # Of two members one is the smallest id, so they have been compared.
     split = (keys.groupBy("key").agg(F.count("id").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"),
                                      F.bit_xor(F.xxhash64("id")).alias("members"))
@@ -340,15 +369,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     docs = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
             .where(F.col("id").isNotNull()))
-    sketches = stored(docs.mapInArrow(_sketches(shingle), "id long, n_shingles long, print_a long, print_b long, "
-                                                        "registers binary, bands array<long>"))
+    sketches = stored(docs.mapInArrow(_sketches(shingle, percent), "id long, n_shingles long, print_a long, print_b long, "
+                                                        "registers binary, keys array<long>"))
     prints = ["print_a", "print_b", "n_shingles"]
     classes = sketches.where("n_shingles > 0").groupBy(*prints).agg(F.min("id").alias("class"))
     # One sketch per class: that of its smallest id.
     heads = stored(sketches.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
-                   .dropDuplicates(["id"]).select("id", "n_shingles", "registers", "bands"))
+                   .dropDuplicates(["id"]).select("id", "n_shingles", "registers", "keys"))
 
-    keys = heads.select("id", F.explode("bands").alias("key"))
+    keys = heads.select("id", F.explode("keys").alias("key"))
     leads = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
     pairs = keys.join(leads.select("key", "a"), "key").where("a < id").select("a", F.col("id").alias("b")).distinct()
     sides = [heads.select(F.col("id").alias(c), F.col("registers").alias(f"registers_{c}")) for c in ("a", "b")]
