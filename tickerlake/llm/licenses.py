@@ -45,7 +45,8 @@ FREEDOM = {
 UNKNOWN, WITH_EXCEPTION = 0.0, 0.6
 
 _KEPT = bytes(c if 48 <= c < 58 or 97 <= c < 123 or c > 127 else c + 32 if 65 <= c < 91 else 32 for c in range(256))
-_EXPRESSION = re.compile(r"SPDX[-\s]+License[-\s]+Identifier\s*:?[ \t]*([^\r\n]{1,500})", re.IGNORECASE)
+_TAG = re.compile(r"SPDX[-\s]+License[-\s]+Identifier\s*:?[ \t]*", re.IGNORECASE)
+_LINE = re.compile(r"[^\r\n]*")
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9][\w.+-]*")
 _RANK = {"OR": 1, "AND": 2, "WITH": 3}
 
@@ -74,7 +75,7 @@ def evaluate(expression: str) -> tuple[float, set[str]]:
             values.append({"OR": max(left, right), "AND": min(left, right), "WITH": max(left, WITH_EXCEPTION)}[sign])
 
     operand = True  # whether a licence, not an operator, comes next
-    for token in _TOKEN.findall(expression):
+    for token in map(re.Match.group, _TOKEN.finditer(expression)):
         sign = token.upper()
         if operand and token == "(":
             waiting.append(token)
@@ -111,6 +112,13 @@ def _automaton() -> ahocorasick.Automaton:
     return found
 
 
+def expressions(text: str) -> Iterator[str]:
+    """What follows each identifier tag, up to the end of its line or the next tag."""
+    tags = list(_TAG.finditer(text))
+    for tag, after in zip(tags, [t.start() for t in tags[1:]] + [len(text)]):
+        yield _LINE.match(text, tag.end(), after)[0]
+
+
 def scan(text: str) -> dict:
     """Everything that ``scan_licenses`` adds for one text."""
     words = text.encode().translate(_KEPT).split()
@@ -128,7 +136,7 @@ def scan(text: str) -> dict:
             passed += line.count(" ", at, end)  # each word so far has a space before it
             at = end
             places.append(passed - 1 - phrase.count(" "))
-    for expression in _EXPRESSION.findall(text) if tagged else ():
+    for expression in expressions(text) if tagged else ():
         value, named = evaluate(expression)
         if named:
             freedom.append(value)
