@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm.frames import read_parquet
+from tickerlake.llm.frames import read_parquet, unused_name
 from tickerlake.llm.near_dedup import near_duplicates
 from tickerlake.llm.packing import pack_documents
 from tickerlake.llm.pseudonyms import pseudonymize
@@ -33,10 +33,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every near-duplicate group: five-word shingles, similarity of 0.8 or more."""
+    """One document of every near-duplicate group: five-word shingles, similarity of 0.8 or more.
+
+    Of a group the smallest id stays.  Rows are told apart by id and text, so repeated rows stay once, rows without
+    an id are grouped as well, and different texts under one id are judged one by one.
+    """
     ensure_workers_import(spark)
-    groups = near_duplicates(docs)
-    return docs.join(groups.where("not kept").select("id"), docs["doc_id"] == groups["id"], "left_anti")
+    row = unused_name(docs, "row_hash")
+    rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(rows, id_col=row).select(F.col("id").alias(row), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    first = (rows.select("doc_id", row).join(groups, row).groupBy("component_id")
+             .agg(F.min_by(row, order).alias(row)).select(row))
+    return rows.join(first, row, "left_semi").dropDuplicates([row]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
