@@ -17,13 +17,17 @@ ROUNDS = 8
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: How each kind of value looks in a text.
 EMAIL = r"[\w.%+-]{1,64}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}"
-SECRET = r"(?=[apstAPST])(?i:password|passwd|secret|token|api[_-]?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?[\w+/-]{8,256}+"
+SECRET = r"(?=[apstAPST])(?i:password|passwd|secret|token|api[_-]?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?" \
+    r"(?=(?:[\w+/-]\.?){8})[\w+/-]++(?:\.[\w+/-]++)*+"
 ACCESS_KEY = r"AKIA[0-9A-Z]{16}(?!\w)"
-PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-FOREIGN_PHONE = r"\+[2-9]\d{0,2}(?:[ .-]\d{2,4}){2,4}(?!\d)"
+PHONE = (r"(?:(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+         r"|\+1[ .-]?\d{10}(?!\d)|(?<!\d[.,-])[2-9]\d{9}(?![\w-]|[.,]\d))")
+FOREIGN_PHONE = r"\+[2-9]\d{0,2}(?:(?:[ .-]\d{2,4}){2,4}|[ .-]?(?:\d{1,5}[ .-])?\d{7,12})(?!\d)"
+#: The country code of a foreign number: up to a separator, or as long as its first digits tell.
+_COUNTRY = r"^\+(?:\d{1,3}(?=[ .-])|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 IP = rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)"
 CARD = r"(?<!\d[.,-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{4}([ -])\d{6}\2\d{5})(?![\w-])"
-DATE = r"(?<!\d[./-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d?([./])\d\d?\3(?:19|20)\d\d)(?![\w/-])"
+DATE = r"(?<!\d[./-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d?([./])\d\d?\3(?:19|20)\d\d)(?!(?!T\d\d)[\w/-])"
 _NUMBERS = "|".join((CARD, PHONE, FOREIGN_PHONE, IP, DATE))
 #: Any of them, where no word is under way.  The search tries numbers only where one can begin.
 ANY = rf"(?<!\w)(?:(?=[\d+(])(?:{_NUMBERS})|{SECRET}|{ACCESS_KEY}|{EMAIL})"
@@ -133,14 +137,17 @@ def _card(value: Column, key: Column) -> Column:
 
 def _phone(value: Column, key: Column) -> Column:
     # The country code stays, and area and exchange codes keep a first digit that is in use (2 to 9).
-    shapes = F.translate(F.regexp_replace(value, r"(?<!\d)[2-9](?=\d\d(?!\d))", "D"), _DIGITS, "d" * 10)
+    # In numbers without separators the codes are counted from the end.
+    shapes = F.regexp_replace(value, r"^(\+?)1(?=\d{10}$)", "$1.")
+    shapes = F.regexp_replace(shapes, r"(?<!\d)[2-9](?=\d\d(?!\d))|[2-9](?=(?:\d{3})?\d{6}$)", "D")
+    shapes = F.translate(shapes, _DIGITS, "d" * 10)
     shapes = F.regexp_replace(shapes, r"^(\+?)d(?![dD])", "$1.")
-    shapes = F.regexp_replace(shapes, r"(?<![dD])d(?=dd(?!d))", "b")
+    shapes = F.regexp_replace(shapes, r"(?<![dD])d(?=dd(?!d))|d(?=(?:dd[dD])?d{6}$)", "b")
     return _permute_text(value, shapes, key, "phone")
 
 
 def _foreign_phone(value: Column, key: Column) -> Column:
-    code = F.regexp_extract(value, r"^\+\d+", 0)
+    code = F.regexp_extract(value, _COUNTRY, 0)
     rest = F.substring(value, F.length(code) + 1, F.length(value))
     return F.concat(code, _permute_text(rest, _shapes(rest), key, "phone"))
 
@@ -153,8 +160,16 @@ def _email(value: Column, key: Column) -> Column:
 def _secret(value: Column, key: Column) -> Column:
     label = F.regexp_extract(value, r"^(?:AKIA|[^:=]*[:=]\s*[\"']?)", 0)
     rest = F.substring(value, F.length(label) + 1, F.length(value))
-    shapes = F.when(rest.rlike("^[0-9a-f]+$"), F.translate(_shapes(rest), "l", "h")).otherwise(_shapes(rest))
-    return F.concat(label, _permute_text(rest, shapes, key, "secret"))
+
+    def moved(piece: Column, place: Column, is_hex: Column) -> Column:
+        own_key = F.when(place == 0, key).otherwise(F.concat_ws("|", key, place.cast("string")))
+        shapes = F.when(is_hex, F.translate(_shapes(piece), "l", "h")).otherwise(_shapes(piece))
+        return _permute_text(piece, shapes, own_key, "secret")
+
+    # Time grows with the square of a piece's length, so long secrets are moved in pieces, none of them short.
+    pieces = F.regexp_extract_all(rest, F.lit(r".{1,256}(?=.{32}|$)"), F.lit(0))
+    return F.concat(label, _let(rest.rlike("^[0-9a-f]+$"), lambda is_hex: F.array_join(
+        F.transform(pieces, lambda piece, place: moved(piece, place, is_hex)), "")))
 
 
 def _ip(value: Column, key: Column) -> Column:
