@@ -12,6 +12,7 @@ from .frames import read_parquet
 from .licenses import scan_licenses
 from .near_dedup import near_duplicates
 from .packing import pack_documents
+from .periodic_runs import collapse_runs
 from .pieces import decode_pieces, encode_pieces
 from .pseudonyms import pseudonymize
 from .quality import fit_quality, score_quality
@@ -95,3 +96,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_quality(docs, fit_quality(docs, labels))
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the one with the most periods, and digests of all runs and of the
+    text that is left when each run is cut to one period."""
+    found = collapse_runs(docs.select("doc_id", "text"))
+    # Fractions are compared by cross multiplication; the earlier run wins a tie.
+    most = F.aggregate("runs", F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>"),
+                       lambda best, run: F.when(best.isNull() | (run["length"] * best["period"]
+                                                                 > best["length"] * run["period"]), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", *[run[c].cast("string") for c in (
+        "start", "length", "period")]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
