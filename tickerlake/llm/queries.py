@@ -16,6 +16,7 @@ from .periodic_runs import collapse_runs
 from .pieces import decode_pieces, encode_pieces
 from .pseudonyms import pseudonymize
 from .quality import fit_quality, score_quality
+from .ranked_search import rank_documents
 from .substring_dedup import cut_repeats
 from .vectors import exact_top_k, near_top_k
 
@@ -112,3 +113,8 @@ def run_digests(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
         F.expr("1000 * most.length div most.period").alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, by weighted words."""
+    return rank_documents(read_parquet(spark, folder, "documents"), read_parquet(spark, folder, "benchmark"))
