@@ -14,6 +14,7 @@ from .near_dedup import near_duplicates
 from .packing import pack_documents
 from .periodic_runs import collapse_runs
 from .pieces import decode_pieces, encode_pieces
+from .pitman_yor import score_texts
 from .pseudonyms import pseudonymize
 from .quality import fit_quality, score_quality
 from .ranked_search import rank_documents
@@ -118,3 +119,9 @@ def run_digests(docs: DataFrame) -> DataFrame:
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that share most with each benchmark item, by weighted words."""
     return rank_documents(read_parquet(spark, folder, "documents"), read_parquet(spark, folder, "benchmark"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a language model learnt from six sevenths of them."""
+    in_seventh = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
+    return score_texts(read_parquet(spark, folder, "documents"), in_seventh != 2)
