@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
+import numpy as np
 import pytest
 
 from tickerlake import queries as Q
 from tickerlake import streaming as S
+from tickerlake.streaming import target_hits as T
 from tickerlake.sources.tables import read_table
 
 from .compare import assert_same_rows
@@ -22,17 +25,24 @@ def split_source(spark, folder: str, table: str, parts: int = 4) -> str:
     chunk = (len(pdf) + parts - 1) // parts
     for i in range(parts):
         part = pdf.iloc[i * chunk:(i + 1) * chunk]
-        spark.createDataFrame(part, df.schema).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+        spark.createDataFrame(part, df.schema).coalesce(1).write.parquet(os.path.join(src, "to_come", f"part{i}"))
     return src
 
 
 def files_of(src: str) -> str:
-    return src + "/*/*.parquet"
+    return src + "/landed/*/*.parquet"
+
+
+def land(src: str, parts: list[int]) -> None:
+    for i in parts:
+        shutil.copytree(os.path.join(src, "to_come", f"part{i}"), os.path.join(src, "landed", f"part{i}"))
 
 
 def run_twice(job, spark, *args, src, out, chk):
-    # First run sees only half of the files (as if stopped part-way), the second resumes from the checkpoint.
+    # The second run resumes from the checkpoint, with files that landed after the first one had stopped.
+    land(src, [0, 1])
     job(spark, *args, files_of(src), out, chk, max_files_per_trigger=1)
+    land(src, [2, 3])
     job(spark, *args, files_of(src), out, chk, max_files_per_trigger=2)
 
 
@@ -80,6 +90,37 @@ def test_stream_news_upsert_with_few_buckets(spark, sf01, dirs):
     out, chk = dirs
     src = split_source(spark, sf01, "api_responses", parts=5)
     articles = read_table(spark, sf01, "news_articles")
+    land(src, range(5))
     S.stream_news_upsert(spark, articles, files_of(src), out, chk, max_files_per_trigger=1, buckets=3)
     got = S.news_state_table(spark, articles, out, buckets=3)
     assert_same_rows(got.toPandas(), Q.upsert_news(spark, sf01).toPandas())
+
+
+@pytest.mark.parametrize("targets", [10_000, 3])
+def test_first_hits_equal_a_loop_after_a_restart(spark, sf01, dirs, monkeypatch, targets):
+    """Late quotes come after the restart too; with three targets a part, most tickers are cut into several parts."""
+    monkeypatch.setattr(T, "TARGETS", targets)
+    out, chk = dirs
+    src = split_source(spark, sf01, "price_snapshots")
+    watchlist = Q.W.current_watchlist(read_table(spark, sf01, "watchlist_history"))
+    run_twice(lambda spark, *a, **k: T.stream_target_hits(spark, watchlist, *a, **k), spark, src=src, out=out, chk=chk)
+    quotes: dict[str, list] = {}
+    for q in read_table(spark, sf01, "price_snapshots").orderBy("snapshot_time", "snapshot_id").collect():
+        quotes.setdefault(q.ticker, []).append(q)
+    expected = set()
+    for w in watchlist.collect():
+        for side, target in (("buy", w.target_buy_price), ("sell", w.target_sell_price)):
+            for q in quotes.get(w.ticker, []) if target and target > 0 else []:
+                if q.snapshot_time >= w.added_at and (q.close_price <= target if side == "buy" else q.close_price >= target):
+                    expected.add((w.watchlist_id, w.ticker, side, target, q.snapshot_id, q.close_price, q.snapshot_time))
+                    break
+    assert {tuple(r) for r in T.target_hits(spark, out).collect()} == expected and len(expected) > 50
+
+
+def test_first_value_at_most_a_limit():
+    rng = np.random.default_rng(1)
+    for n in (0, 1, 2, 7, 64, 100):
+        values, start, limit = rng.integers(0, 50, n), rng.integers(0, n + 1, 200), rng.integers(0, 50, 200)
+        expected = [next((i for i in range(a, n) if values[i] <= b), n) for a, b in zip(start, limit)]
+        if n:
+            assert T.first_at_most(values, start, limit).tolist() == expected

@@ -125,3 +125,19 @@ def cascade_delete(tables: Mapping[str, DataFrame],
     for r in reports[1:]:
         report = report.unionByName(r)
     return nxt, report
+
+
+def delete_accounts(tables: Mapping[str, DataFrame], users: DataFrame, watchlists: DataFrame) -> dict[str, DataFrame]:
+    """The next tables once the given ``users`` (user_id) and ``watchlists`` (watchlist_id) are gone.
+
+    ``tables`` holds users, watchlists, watchlist_tickers (current rows), research_notes and analysis_reports.  A
+    user's watchlists, notes and reports go along, and the tickers of every removed watchlist; keys without a row of
+    their own remove nothing.
+    """
+    gone = tables["users"].join(users.select("user_id"), "user_id", "left_semi").select("user_id").distinct()
+    lists = tables["watchlists"]
+    removed = (lists.join(gone, "user_id", "left_semi").select("watchlist_id")
+               .union(lists.join(watchlists.select("watchlist_id"), "watchlist_id", "left_semi").select("watchlist_id"))
+               .distinct())
+    keys = {"users": gone, "watchlists": removed, "watchlist_tickers": removed, "research_notes": gone, "analysis_reports": gone}
+    return {name: tables[name].join(key, key.columns, "left_anti").select(tables[name].columns) for name, key in keys.items()}

@@ -322,6 +322,16 @@ def daily_closes(prices: DataFrame) -> DataFrame:
             .select("ticker", "day", F.col("q.close_price").alias("close")))
 
 
+def daily_returns(prices: DataFrame) -> DataFrame:
+    """``r``: close(d) / close(previous day) - 1 per ticker and UTC day, left out after a close of zero.
+
+    The window runs over days per ticker, whose number grows with the time span only.
+    """
+    w = Window.partitionBy("ticker").orderBy("day")
+    return (daily_closes(prices).withColumn("prev", F.lag("close").over(w)).filter(F.col("prev") != 0)
+            .select("ticker", "day", (F.col("close") / F.col("prev") - F.lit(1.0)).alias("r")))
+
+
 def equity_curve(watchlist: DataFrame, prices: DataFrame, start_value: float = 10_000.0) -> DataFrame:
     """Equal-weight compounded value of each watchlist from stored daily closes.
 
@@ -330,11 +340,7 @@ def equity_curve(watchlist: DataFrame, prices: DataFrame, start_value: float = 1
     ``start_value``.  Windows run over days per ticker and per watchlist, whose
     size grows with the time span only.
     """
-    daily = daily_closes(prices)
-    w = Window.partitionBy("ticker").orderBy("day")
-    returns = (daily.withColumn("prev", F.lag("close").over(w))
-               .filter(F.col("prev") != 0)
-               .select("ticker", "day", (F.col("close") / F.col("prev") - F.lit(1.0)).alias("r")))
+    returns = daily_returns(prices)
     members = watchlist.select("watchlist_id", "ticker").dropDuplicates()
     per_day = (members.join(returns, on="ticker", how="inner")
                .groupBy("watchlist_id", "day").agg(F.avg("r").alias("daily_return")))

@@ -280,3 +280,52 @@ def rank_by_key(df: DataFrame, key: str, order: Sequence[Column], name: str,
     ranked = local.join(offsets, on=[key, SEG], how="inner").withColumn(
         name, (F.col("_offset") + F.col("_local")).cast("int"))
     return out.unionByName(ranked.select(out.columns))
+
+
+def running_sum(df: DataFrame, key: str, order: Sequence[str | Column], value: str, name: str,
+                split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """``df`` with ``name``: the sum of ``value`` over the rows of a key up to each row in ``order``.
+
+    Segments of a heavy key are summed by themselves, and each adds the total of those before it.
+    """
+    ordinary, heavy = split_heavy(df, key, order, split_rows)
+    so_far = F.sum(value).over(Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    out = ordinary.withColumn(name, so_far)
+    if heavy is None:
+        return out
+    inside = Window.partitionBy(key, SEG).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(key).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (heavy.groupBy(key, SEG).agg(F.sum(value).alias("_all"))
+               .select(key, SEG, F.coalesce(F.sum("_all").over(earlier), F.lit(0)).alias("_offset")))
+    summed = heavy.join(offsets, [key, SEG]).withColumn(name, F.sum(value).over(inside) + F.col("_offset"))
+    return out.unionByName(summed.select(out.columns))
+
+
+def carry_both_ways(df: DataFrame, key: str, order: Sequence[str], value: str, before: str, after: str,
+                    split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """``df`` with the nearest non-null ``value`` of its key at or before each row in ``order``, and after it.
+
+    Within a heavy key each segment looks at its own rows; where it finds none, the nearest value of the segments
+    before or after it is taken from a table with one row per segment.
+    """
+    ordinary, heavy = split_heavy(df, key, order, split_rows)
+
+    def carried(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        forward = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        back = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order]).rowsBetween(
+            Window.unboundedPreceding, -1)
+        return (rows.withColumn(before, F.last(value, ignorenulls=True).over(forward))
+                .withColumn(after, F.last(value, ignorenulls=True).over(back)))
+
+    out = carried(ordinary, [key])
+    if heavy is None:
+        return out
+    ends = F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("_v")))
+    edges = heavy.groupBy(key, SEG).agg(F.min(ends).alias("_first"), F.max(ends).alias("_last"))
+    earlier = Window.partitionBy(key).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(key).orderBy(F.col(SEG).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    edges = edges.select(key, SEG, F.last("_last._v", ignorenulls=True).over(earlier).alias("_from_earlier"),
+                         F.last("_first._v", ignorenulls=True).over(later).alias("_from_later"))
+    split = carried(heavy, [key, SEG]).join(edges, [key, SEG])
+    split = (split.withColumn(before, F.coalesce(before, "_from_earlier")).withColumn(after, F.coalesce(after, "_from_later")))
+    return out.unionByName(split.select(out.columns))

@@ -167,12 +167,11 @@ def replay_commands(watchlist: DataFrame, commands: DataFrame) -> DataFrame:
     return state.filter(present).select(*KEY, *values, added_at.alias("added_at"))
 
 
-def command_statuses(watchlist: DataFrame, commands: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
-    """Status per command in replay order: SUCCESS when it applies, NOT_FOUND otherwise.
+def present_before(watchlist: DataFrame, commands: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """``seq``, key and action of every command, and whether its key is ``present`` just before it.
 
-    An add always applies; an edit or a remove applies when the key is present
-    before it, which the latest earlier add/remove of the key decides (or the
-    stored watchlist when there is none).  Keys with very many commands are
+    The latest earlier add/remove of the key decides, or the stored watchlist
+    when there is none.  Keys with very many commands are
     cut into ``seq`` segments: the latest add/remove is found within each
     segment and carried over from earlier segments through a small
     per-segment table.
@@ -191,8 +190,16 @@ def command_statuses(watchlist: DataFrame, commands: DataFrame, split_rows: int
     j = rows.join(carry, on=["_key", SEG], how="inner").join(on, on=KEY, how="left")
     prev = F.coalesce(F.col("_prev_in_seg"), F.col("_carry"))
     present = F.when(prev.isNull(), F.coalesce(F.col("_stored"), F.lit(False))).otherwise(prev == "add")
-    status = F.when((F.col("action") == "add") | present, "SUCCESS").otherwise("NOT_FOUND")
-    return j.select("seq", *KEY, "action", status.alias("status"))
+    return j.select("seq", *KEY, "action", present.alias("present"))
+
+
+def command_statuses(watchlist: DataFrame, commands: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """Status per command in replay order: SUCCESS when it applies, NOT_FOUND otherwise.
+
+    An add always applies; an edit or a remove applies when its key is present before it.
+    """
+    status = F.when((F.col("action") == "add") | F.col("present"), "SUCCESS").otherwise("NOT_FOUND")
+    return present_before(watchlist, commands, split_rows).select("seq", *KEY, "action", status.alias("status"))
 
 
 def upsert_watchlist(watchlist: DataFrame, changes: DataFrame) -> DataFrame:

@@ -13,20 +13,25 @@ from pyspark.sql import functions as F
 
 from .operators import agent as A
 from .operators import changes as C
+from .operators import impact
 from .operators import integrity as I
 from .operators import market as M
 from .operators import merge as G
 from .operators import news as N
+from .operators import portfolio
 from .operators import prices as P
 from .operators import retrieval as R
+from .operators import suggest
+from .operators import vector_map as V
 from .operators import watchlist as W
+from .plans import assistant
 from .plans import bronze as bronze_plan
 from .plans import changes as change_plan
 from .plans import embeddings as embed_plan
 from .plans import silver_gold
 from .session import ensure_workers_import, fresh_output_dir
 from .sources import landed
-from .sources.tables import read_table, write_table
+from .sources.tables import read_table, table_path, write_table
 
 STORED_TABLES = ["api_responses", "price_snapshots", "companies", "company_updates", "news_articles",
                  "news_embeddings", "search_requests", "watchlist_history", "watchlist_changes",
@@ -474,28 +479,34 @@ def agent_tool_plan(spark, folder):
 
 def apply_commands(spark, folder):
     """Final watchlists after the prompt log's add and remove commands (statuses, stubs, audit written)."""
-    prompts = _t(spark, folder, "agent_prompts")
-    current = _current_watchlist(spark, folder)
     out = fresh_output_dir(spark, "apply_commands")
+    prompts = assistant.route_once(_t(spark, folder, "agent_prompts"), out)
+    current = _current_watchlist(spark, folder)
     write_table(A.apply_command_statuses(current, prompts), out + "/statuses")
-    adds = A.prompt_commands(prompts).filter(F.col("action") == "add").select(
-        F.col("seq").alias("change_seq"), "ticker", "action", F.col("at").alias("submitted_at"))
-    write_table(G.insert_if_absent(_t(spark, folder, "companies"), adds), out + "/companies")
+    write_table(assistant.with_stub_companies(_t(spark, folder, "companies"), prompts), out + "/companies")
     write_table(A.append_audit(_t(spark, folder, "agent_tool_calls"), prompts), out + "/agent_tool_calls")
     return spark.read.parquet(write_table(A.apply_commands(current, prompts), out + "/watchlist"))
 
 
+def answer_prompts(spark, folder):
+    """Outcome of every tool call as the prompt log is answered in order (all effects written)."""
+    names = ["agent_prompts", "companies", "news_embeddings", "news_articles", "agent_tool_calls", "research_notes",
+             "analysis_reports"]
+    tables = {name: _t(spark, folder, name) for name in names} | {"watchlist": _current_watchlist(spark, folder)}
+    return assistant.answer_prompts(spark, tables, fresh_output_dir(spark, "answer_prompts"))
+
+
 def append_notes(spark, folder):
     """Research notes plus one note per note-intent prompt."""
     return A.append_notes(_t(spark, folder, "research_notes"), _t(spark, folder, "agent_prompts"))
 
 
 def append_reports(spark, folder):
-    """One analysis report per report-intent prompt (appended to the report table)."""
-    out = fresh_output_dir(spark, "append_reports")
+    """One analysis report per report-intent prompt, added to the stored reports in the next report table."""
     reports = A.analysis_reports(_t(spark, folder, "agent_prompts"))
-    reports.write.mode("append").parquet(out + "/analysis_reports")
-    return spark.read.parquet(out + "/analysis_reports")
+    stored = _t(spark, folder, "analysis_reports")
+    write_table(A.append_new(stored, reports, "report_id"), fresh_output_dir(spark, "append_reports") + "/analysis_reports")
+    return reports
 
 
 def append_audit(spark, folder):
@@ -549,6 +560,49 @@ def normalize_tickers(spark, folder):
             .withColumn("valid", is_letters(F.col("ticker"))))
 
 
+# --- research ------------------------------------------------------------------------
+
+def news_impact(spark, folder):
+    """How the price moved across each article's publication (mean move per label written alongside)."""
+    out = fresh_output_dir(spark, "news_impact")
+    found = impact.news_impact(_t(spark, folder, "news_articles"), _t(spark, folder, "price_snapshots"))
+    found = spark.read.schema(found.schema).parquet(write_table(found, out + "/news_impact"))
+    write_table(impact.label_moves(found), out + "/label_moves")
+    return found
+
+
+def portfolio_health(spark, folder):
+    """Size, value, volatility, beta and bullish share of every current watchlist."""
+    return portfolio.portfolio_health(_current_watchlist(spark, folder), _t(spark, folder, "price_snapshots"),
+                                      _t(spark, folder, "news_articles"))
+
+
+def vector_map(spark, folder):
+    """Every stored chunk vector on the two axes along which all of them vary most."""
+    return V.vector_map(_t(spark, folder, "news_embeddings"))
+
+
+def watchlist_timeline(spark, folder):
+    """From which version to which each watchlist entry held."""
+    return C.watchlist_timeline(_t(spark, folder, "watchlist_history"))
+
+
+def suggest_tickers(spark, folder):
+    """Company tickers close to the symbols that were typed but that no company has."""
+    typed = _t(spark, folder, "watchlist_changes").select("ticker")
+    for name in ("search_requests", "api_responses"):
+        typed = typed.unionByName(_t(spark, folder, name).select("ticker"))
+    return suggest.suggest_tickers(typed, _t(spark, folder, "companies"))
+
+
+def delete_accounts(spark, folder):
+    """Rows each table loses when the requested users and watchlists go (next tables written alongside)."""
+    from .plans.tables import delete_accounts_job
+    tables = {name: _t(spark, folder, name) for name in ("users", "watchlists", "research_notes", "analysis_reports")}
+    tables["watchlist_tickers"] = _current_watchlist(spark, folder)
+    return delete_accounts_job(spark, tables, _t(spark, folder, "delete_requests"), fresh_output_dir(spark, "delete_accounts"))
+
+
 # --- streaming -----------------------------------------------------------------------
 
 def _stream_dirs(spark, name):
@@ -595,6 +649,14 @@ def stream_news_upsert(spark, folder):
     return news_state_table(spark, articles, out)
 
 
+def stream_target_hits(spark, folder):
+    """First quote at which each watched ticker reached a target, once the quotes are drained."""
+    from .streaming import target_hits as job
+    out, checkpoint = _stream_dirs(spark, "stream_target_hits")
+    job.stream_target_hits(spark, _current_watchlist(spark, folder), table_path(folder, "price_snapshots"), out, checkpoint)
+    return job.target_hits(spark, out)
+
+
 def stream_tool_call_metrics(spark, folder):
     """Tool-call metrics from the streaming job once the audit rows are drained."""
     from .sources.tables import table_path

@@ -55,6 +55,8 @@ TABLE_DDL = {
         "note_id string, user_id string, ticker string, title string, content string, tags array<string>, "
         "created_at timestamp"
     ),
+    "users": "user_id string, username string, email string, created_at timestamp",
+    "watchlists": "watchlist_id string, user_id string, name string, description string, created_at timestamp",
     "delete_requests": "request_seq bigint, entity string, entity_key string, requested_at timestamp",
     "analysis_reports": (
         "report_id string, user_id string, ticker string, recommendation string, summary string, "

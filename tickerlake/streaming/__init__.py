@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.merge import NEWS_INSERT_COLS, NEWS_REASONING_DEFAULT, NEWS_UPDATE_COLS
 from ..schemas import TABLE_DDL
+from ..session import DEFAULT_CONF
 from ..sources import landed
 
 BRONZE_QUOTE_COLS = ["response_id", "ticker", "close_price", "open_price", "high_price", "low_price", "volume",
@@ -84,6 +87,21 @@ def read_batches(spark: SparkSession, table_dir: str, schema=None) -> DataFrame
     return reader.parquet(*paths)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, which stateful processors need."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, DEFAULT_CONF[name])
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def _run(query: StreamingQuery, until_drained: bool) -> StreamingQuery:
     if until_drained:
         query.processAllAvailable()
