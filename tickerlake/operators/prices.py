@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import utc_date
-from .series import (DEFAULT_SPLIT_ROWS, SEG, ema_sums, from_first, macd_by_key, macd_by_segment, macd_last, numbered,
-                     rolling_by_key, rolling_by_segment, split_heavy)
+from .series import (DEFAULT_SPLIT_ROWS, SEG, STATE, ema_sums, from_first, macd_by_key, macd_by_segment, macd_last,
+                     numbered, rank_by_key, rolling_by_key, rolling_by_segment, split_heavy)
 
 ORDER = ["snapshot_time", "snapshot_id"]
 SERIES_COLS = ["snapshot_id", "ticker", "snapshot_time", "close_price"]
@@ -145,6 +145,62 @@ def technical_indicators(prices: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS
     return out.unionByName(macd_by_segment(rolled, "ticker", ORDER, "close_price", INDICATOR_SCHEMA))
 
 
+#: Rows of a ticker from one stored state to the next, and rows that the rolling figures look back over.
+STATE_EVERY, LOOK_BACK = 250, 20
+STATEFUL_SCHEMA = T.StructType(INDICATOR_SCHEMA.fields + [
+    T.StructField(name, kind) for name, kind in (("ema12", T.DoubleType()), ("ema26", T.DoubleType()), ("is_new", T.BooleanType()))])
+
+
+def replay_indicators(rows: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """Indicators with both EMAs for rows that go on from the state in ``STATE`` columns, null for a ticker's start.
+
+    The rolling figures of the first ``LOOK_BACK`` rows after a state lack the rows before it.
+    """
+    first = F.min(F.struct("snapshot_time", "snapshot_id", "close_price")).alias("_f")
+    rows = rows.join(rows.groupBy("ticker").agg(first).select("ticker", F.col("_f.close_price").alias("_x")), "ticker")
+    rows = rows.select(*SERIES_COLS, "is_new", *[F.coalesce(c, F.lit(0.0) if c == STATE[-1] else F.col("_x")).alias(c)
+                                                for c in STATE])
+    ordinary, heavy = split_heavy(rows, "ticker", ORDER, split_rows)
+    rolled = _rolling_indicators(ordinary, Window.partitionBy("ticker").orderBy(*ORDER))
+    out = macd_by_key(rolled, "ticker", ORDER, "close_price", STATEFUL_SCHEMA)
+    if heavy is None:
+        return out
+    rolled = rolling_by_segment(heavy, "ticker", ORDER, 19, _rolling_indicators, ["close_price"])
+    return out.unionByName(macd_by_segment(rolled, "ticker", ORDER, "close_price", STATEFUL_SCHEMA))
+
+
+def indicator_states(indicators: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """Every ``STATE_EVERY``-th state of each ticker, with the row from which on a series started there is right."""
+    placed = rank_by_key(indicators, "ticker", [F.col(c) for c in ORDER], "_n", split_rows)
+    states = placed.where(F.col("_n") % STATE_EVERY == 0).withColumn("_ready", F.col("_n") + LOOK_BACK)
+    ready = placed.where(F.col("_n") % STATE_EVERY == LOOK_BACK).select(
+        "ticker", F.col("_n").alias("_ready"), F.col("snapshot_time").alias("ready_time"), F.col("snapshot_id").alias("ready_id"))
+    return states.join(ready, ["ticker", "_ready"]).select(
+        "ticker", "snapshot_time", "snapshot_id", "ready_time", "ready_id", F.col("ema12").alias(STATE[0]),
+        F.col("ema26").alias(STATE[1]), F.col("macd_signal").alias(STATE[2]))
+
+
+def refresh_indicators(prices: DataFrame, new: DataFrame, states: DataFrame,
+                       split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """Indicators (with both EMAs and ``is_new``) of the tickers with new quotes, from the last usable state on.
+
+    ``states`` are those of :func:`indicator_states`.  ``is_changed`` marks the rows to add or replace: each ticker's
+    first new quote and all after it.  The few before it only lead there from the state.
+    """
+    place = F.struct("snapshot_time", "snapshot_id")
+    first = new.groupBy("ticker").agg(F.min(place).alias("_first"))
+    start = (states.join(first, "ticker").where(F.struct("ready_time", "ready_id") < F.col("_first"))
+             .groupBy("ticker").agg(F.max(F.struct("snapshot_time", "snapshot_id", *STATE)).alias("_s")))
+    start = first.join(start, "ticker", "left").select(
+        "ticker", F.when(F.col("_s").isNotNull(), F.struct("_s.snapshot_time", "_s.snapshot_id")).alias("_from"),
+        *[F.col(f"_s.{c}").alias(c) for c in STATE])
+    rows = (prices.select(*SERIES_COLS, F.lit(False).alias("is_new"))
+            .unionByName(new.select(*SERIES_COLS, F.lit(True).alias("is_new"))).join(start, "ticker")
+            .where(F.col("_from").isNull() | (place > F.col("_from"))))
+    return (replay_indicators(rows, split_rows).join(first, "ticker")
+            .withColumn("is_changed", place >= F.col("_first")).drop("_first"))
+
+
 def _series_view(prices: DataFrame, halo: int, add, columns: list[str], split_rows: int) -> DataFrame:
     rolled = rolling_by_key(prices.select(SERIES_COLS), "ticker", ORDER, halo, add, ["close_price"], split_rows)
     return rolled.select(*SERIES_COLS, *columns)

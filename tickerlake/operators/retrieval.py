@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,23 +145,31 @@ def cosine_topk(requests: DataFrame, embeddings: DataFrame, articles: DataFrame,
 
 def _block_candidates(req: DataFrame, chunks: DataFrame, chunk_block_rows: int, query_block_rows: int) -> DataFrame:
     """The best ``n`` chunks of every request within each block of chunks it may see."""
-    req = req.withColumn("_g", F.coalesce("filter_ticker", F.lit(ALL)))
-    c_all = (chunks.select("embedding_id", "embedding", F.col("ticker").alias("_g"))
-             .unionByName(chunks.select("embedding_id", "embedding", F.lit(ALL).alias("_g"))))
-    sizes = (c_all.groupBy("_g").agg(F.count(F.lit(1)).alias("_nc"))
-             .join(req.groupBy("_g").agg(F.count(F.lit(1)).alias("_nq")), on="_g", how="inner")
-             .select("_g", F.ceil(F.col("_nc") / F.lit(chunk_block_rows)).cast("int").alias("_cb_n"),
-                     F.ceil(F.col("_nq") / F.lit(query_block_rows)).cast("int").alias("_qb_n")))
-    c_keyed = (c_all.join(sizes, on="_g", how="inner")
-               .withColumn("_cb", F.pmod(F.xxhash64("embedding_id"), F.col("_cb_n")).cast("int"))
-               .select("embedding_id", "embedding", "_g", "_cb",
-                       F.explode(F.sequence(F.lit(0), F.col("_qb_n") - 1)).alias("_qb")))
-    q_keyed = (req.join(sizes, on="_g", how="inner")
-               .withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.col("_qb_n")).cast("int"))
-               .select("query_id", "n", "qvec", "_g", "_qb",
-                       F.explode(F.sequence(F.lit(0), F.col("_cb_n") - 1)).alias("_cb")))
-    keys = ["_g", "_cb", "_qb"]
-    return c_keyed.groupBy(*keys).cogroup(q_keyed.groupBy(*keys)).applyInPandas(_score_block, _CAND_SCHEMA)
+    found, asked = in_blocks(chunks.select("embedding_id", "embedding", "ticker"), "embedding_id",
+                             req.select("query_id", "n", "qvec", "filter_ticker"), chunk_block_rows, query_block_rows)
+    return found.cogroup(asked).applyInPandas(_score_block, _CAND_SCHEMA)
+
+
+def in_blocks(items: DataFrame, item_id: str, requests: DataFrame, item_rows: int,
+              request_rows: int) -> tuple[GroupedData, GroupedData]:
+    """Items (with ``ticker``) and requests (with ``filter_ticker``) dealt to blocks, to be joined by a cogroup.
+
+    Every request meets each item it may see in exactly one block of at most about ``item_rows`` and ``request_rows``.
+    """
+    requests = requests.withColumn("_g", F.coalesce("filter_ticker", F.lit(ALL)))
+    items = items.withColumn("_g", F.explode(F.array("ticker", F.lit(ALL))))
+    sizes = (items.groupBy("_g").agg(F.count(F.lit(1)).alias("_ni"))
+             .join(requests.groupBy("_g").agg(F.count(F.lit(1)).alias("_nr")), on="_g", how="inner")
+             .select("_g", F.ceil(F.col("_ni") / F.lit(item_rows)).cast("int").alias("_blocks"),
+                     F.ceil(F.col("_nr") / F.lit(request_rows)).cast("int").alias("_turns")))
+    items = (items.join(sizes, on="_g", how="inner")
+             .withColumn("_block", F.pmod(F.xxhash64(item_id), "_blocks").cast("int"))
+             .withColumn("_turn", F.explode(F.sequence(F.lit(0), F.col("_turns") - 1))).drop("_blocks", "_turns"))
+    requests = (requests.join(sizes, on="_g", how="inner")
+                .withColumn("_turn", F.pmod(F.xxhash64("query_id"), "_turns").cast("int"))
+                .withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).drop("_blocks", "_turns"))
+    keys = ["_g", "_block", "_turn"]
+    return items.groupBy(*keys), requests.groupBy(*keys)
 
 
 # ---------------------------------------------------------------------------

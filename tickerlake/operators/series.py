@@ -27,6 +27,8 @@ from pyspark.sql import types as T
 from ..session import checkpoint_root
 
 SEG = "_seg"
+#: Fast EMA, slow EMA and signal that a series goes on from.
+STATE = ["_in_f", "_in_s", "_in_g"]
 
 #: Keys with more rows than this are cut into segments of about this size.
 DEFAULT_SPLIT_ROWS = 500_000
@@ -173,14 +175,16 @@ def ema_carries(df: DataFrame, key: str, value: str, fast: int = 12, slow: int =
     are chained over the segments of each key in a small vectorised scan.
     Columns: key, ``_seg``, ``_in_f``, ``_in_s``, ``_in_g`` (fast EMA, slow EMA
     and signal before the segment) and ``_out_f``, ``_out_s``, ``_out_g``
-    (after its last row).
+    (after its last row).  A series that goes on from an earlier state has it
+    in columns of ``df`` with the names in ``STATE``.
     """
     a_f, a_s, a_g = 2.0 / (fast + 1), 2.0 / (slow + 1), 2.0 / (signal + 1)
     r_f, r_s, r_g = 1 - a_f, 1 - a_s, 1 - a_g
     # What a state before the segment adds to the signal at its end: a_g r (r_g^n - r^n) / (r_g - r).
     summary = (
         from_first(df, [key, SEG], value).groupBy(key, SEG)
-        .agg(F.max("_cnt").alias("n"), F.first("_x0").alias("x_first"), *ema_sums(value, fast, slow, signal))
+        .agg(F.max("_cnt").alias("n"), F.first("_x0").alias("x_first"), *ema_sums(value, fast, slow, signal),
+             *[F.first(c).alias(c) for c in STATE if c in df.columns])
         .withColumn("g_f", _scaled_geo(a_g * r_f, r_g, r_f, F.col("n").cast("double")))
         .withColumn("g_s", _scaled_geo(a_g * r_s, r_g, r_s, F.col("n").cast("double")))
     )
@@ -189,6 +193,8 @@ def ema_carries(df: DataFrame, key: str, value: str, fast: int = 12, slow: int =
         pdf = pdf.sort_values(SEG)
         e_f = e_s = float(pdf["x_first"].iloc[0])
         sig = 0.0
+        if STATE[0] in pdf:
+            e_f, e_s, sig = (float(x) for x in pdf[STATE].iloc[0])
         states = []
         for row in pdf.itertuples(index=False):
             before = (e_f, e_s, sig)
@@ -250,7 +256,7 @@ def macd_by_key(df: DataFrame, key: str, order_cols: Sequence[str], value: str,
 def macd_by_segment(df: DataFrame, key: str, order_cols: Sequence[str], value: str,
                     out_schema: T.StructType) -> DataFrame:
     """The same as :func:`macd_by_key` for keys cut into segments; ``df`` carries ``_seg``, ``_rn`` and ``_cnt``."""
-    with_in = df.join(ema_carries(df, key, value), on=[key, SEG], how="inner")
+    with_in = df.drop(*STATE).join(ema_carries(df, key, value), on=[key, SEG], how="inner")
     return with_in.groupBy(key, SEG).applyInPandas(_macd_rows(order_cols, value, out_schema.names), out_schema)
 
 

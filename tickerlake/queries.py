@@ -20,6 +20,7 @@ from .operators import merge as G
 from .operators import news as N
 from .operators import portfolio
 from .operators import prices as P
+from .operators import ranking
 from .operators import retrieval as R
 from .operators import suggest
 from .operators import vector_map as V
@@ -29,6 +30,7 @@ from .plans import bronze as bronze_plan
 from .plans import changes as change_plan
 from .plans import embeddings as embed_plan
 from .plans import silver_gold
+from .plans.tables import new_snapshots
 from .session import ensure_workers_import, fresh_output_dir
 from .sources import landed
 from .sources.tables import read_table, table_path, write_table
@@ -119,6 +121,15 @@ def technical_indicators(spark, folder):
     return P.technical_indicators(_t(spark, folder, "price_snapshots"))
 
 
+def refresh_indicators(spark, folder):
+    """Indicator rows to add or replace once the landed quotes join the stored ones (next tables written)."""
+    from .plans import indicators
+    prices, out = _t(spark, folder, "price_snapshots"), fresh_output_dir(spark, "refresh_indicators")
+    stored = indicators.build_indicators(prices, out + "/stored")
+    new = new_snapshots(prices, landed.parse_quotes(_t(spark, folder, "api_responses")))
+    return indicators.refresh_indicators(prices, new, stored, out + "/next").changed
+
+
 def indicator_alerts(spark, folder):
     """Latest indicator state per ticker with its RSI zone."""
     ensure_workers_import(spark)
@@ -341,6 +352,16 @@ def export_search_notes(spark, folder):
     return spark.read.parquet(write_table(notes, fresh_output_dir(spark, "research_notes")))
 
 
+def hybrid_search(spark, folder):
+    """The news that matches each request best by words and by meaning together."""
+    return ranking.hybrid_search(*_search_inputs(spark, folder))
+
+
+def mmr_search(spark, folder):
+    """The nearest chunks of each request, chosen so that they differ from each other."""
+    return ranking.mmr_search(*_search_inputs(spark, folder))
+
+
 def keyword_search(spark, folder):
     """Keyword pattern search over article titles and descriptions."""
     ensure_workers_import(spark)
