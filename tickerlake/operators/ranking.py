@@ -41,8 +41,8 @@ def _score_words(articles: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame
             if len(some) > request.n:
                 some = some[scores[some] >= np.partition(scores[some], -request.n)[-request.n]]
             found.append((np.full(len(some), request.query_id), np.full(len(some), request.n), ids[some], scores[some]))
-    names = ["query_id", "n", "article_id", "word_score"]
-    return pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found)) if found else [[]] * 4)))
+    query_id, n, article_id, score = map(np.concatenate, zip(*found)) if found else [[]] * 4
+    return pd.DataFrame({"query_id": query_id, "n": n, "article_id": pd.Series(article_id, dtype=object), "word_score": score})
 
 
 def word_ranks(requests: DataFrame, articles: DataFrame, article_rows: int = 20_000, request_rows: int = 1_000) -> DataFrame:
