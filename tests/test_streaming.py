@@ -79,21 +79,14 @@ def test_stream_bronze_equals_batch_once_per_response(spark, sf01, dirs):
 
 def test_stream_news_upsert_equals_batch(spark, sf01, dirs):
     out, chk = dirs
-    src = split_source(spark, sf01, "api_responses")
-    articles = read_table(spark, sf01, "news_articles")
-    run_twice(S.stream_news_upsert, spark, articles, src=src, out=out, chk=chk)
-    got = S.news_state_table(spark, articles, out)
-    assert_same_rows(got.toPandas(), Q.upsert_news(spark, sf01).toPandas())
-
-
-def test_stream_news_upsert_with_few_buckets(spark, sf01, dirs):
-    out, chk = dirs
-    src = split_source(spark, sf01, "api_responses", parts=5)
     articles = read_table(spark, sf01, "news_articles")
-    land(src, range(5))
-    S.stream_news_upsert(spark, articles, files_of(src), out, chk, max_files_per_trigger=1, buckets=3)
-    got = S.news_state_table(spark, articles, out, buckets=3)
-    assert_same_rows(got.toPandas(), Q.upsert_news(spark, sf01).toPandas())
+    assert_same_rows(S.merged_news(spark, articles, out).toPandas(), articles.toPandas())  # nothing landed yet
+    src = split_source(spark, sf01, "api_responses")
+    run_twice(S.stream_news_upsert, spark, src=src, out=out, chk=chk)
+    assert_same_rows(S.merged_news(spark, articles, out).toPandas(), Q.upsert_news(spark, sf01).toPandas())
+    # A batch holds the articles of its own files only.
+    sizes = [spark.read.parquet(p).count() for p in S.committed_batches(spark, out + "/news_changes").values()]
+    assert len(sizes) >= 3 and max(sizes) < Q.upsert_news(spark, sf01).count()
 
 
 @pytest.mark.parametrize("targets", [10_000, 3])

@@ -62,3 +62,23 @@ def or_dash(col: Column) -> Column:
 def py_str(col: Column) -> Column:
     """Text as Python's str() would print it: null becomes 'None'."""
     return F.coalesce(col.cast("string"), F.lit("None"))
+
+
+def round_exactly(x: Column, parts: int) -> Column:
+    """The exact value of a double rounded to the nearest of ``parts`` (10 or 100) steps; halves go to the even one.
+
+    ``round`` and ``format_string`` work on the shortest text of a double, which can print as a half that the value
+    does not reach.  Here the fraction is compared with the half in two pieces, so that no product loses a bit.
+    """
+    whole = F.floor(x)
+    fraction = x - whole
+    upper = F.floor(fraction * (1 << 26)) / F.lit(float(1 << 26))
+    steps = F.floor(fraction * parts)
+    over = (upper * (parts / 4) - (steps * 2 + 1) / F.lit(8.0)) + (fraction - upper) * (parts / 4)
+    up = F.when((over > 0) | ((over == 0) & (steps % 2 == 1)), 1).otherwise(0)
+    return (whole * parts + steps + up) / F.lit(float(parts))
+
+
+def print_fixed(x: Column, digits: int) -> Column:
+    """A number with one or two decimals, rounded by its exact value: 12.35, stored just below the half, is 12.3."""
+    return F.format_string(f"%.{digits}f", round_exactly(x, 10 ** digits))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import print_fixed
 from .indexing import with_row_index
 
 # Screener defaults for a ticker without a company row.
@@ -91,10 +92,10 @@ def company_profile(companies: DataFrame, description_chars: int = 180) -> DataF
     """Profile card text: market cap in T or B, P/E with an 'x', shortened description."""
     cap = F.coalesce(F.col("market_cap"), F.lit(0.0))
     pe = F.coalesce(F.col("pe_ratio"), F.lit(0.0))
-    cap_text = (F.when(cap > 1e11, F.format_string("$%.2fT", cap / F.lit(1e12)))
-                .when(cap > 0, F.format_string("$%.1fB", cap / F.lit(1e9)))
+    cap_text = (F.when(cap > 1e11, F.concat(F.lit("$"), print_fixed(cap / F.lit(1e12), 2), F.lit("T")))
+                .when(cap > 0, F.concat(F.lit("$"), print_fixed(cap / F.lit(1e9), 1), F.lit("B")))
                 .otherwise(F.lit("N/A")))
-    pe_text = F.when(pe > 0, F.format_string("%.1fx", pe)).otherwise(F.lit("N/A"))
+    pe_text = F.when(pe > 0, F.concat(print_fixed(pe, 1), F.lit("x"))).otherwise(F.lit("N/A"))
     desc = F.coalesce(F.col("description"), F.lit(""))
     short = F.when(F.char_length(desc) > description_chars,
                    F.concat(F.substring(desc, 1, description_chars), F.lit("..."))).otherwise(desc)

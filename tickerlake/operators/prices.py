@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.text import utc_date
+from ..functions.text import round_exactly, utc_date
 from .series import (DEFAULT_SPLIT_ROWS, SEG, STATE, ema_sums, from_first, macd_by_key, macd_by_segment, macd_last,
                      numbered, rank_by_key, rolling_by_key, rolling_by_segment, split_heavy)
 
@@ -308,21 +308,6 @@ def quote_change(quotes: DataFrame) -> DataFrame:
     )
 
 
-def round_to_cents(x: Column) -> Column:
-    """The exact value of a double rounded to the nearest hundredth; exact halves go to the even digit.
-
-    ``round`` works on the shortest text of a double, which can print as a half that the value does not reach.
-    Here the fraction is compared with the half in two pieces, so that no product loses a bit.
-    """
-    whole = F.floor(x)
-    fraction = x - whole
-    upper = F.floor(fraction * (1 << 26)) / F.lit(float(1 << 26))
-    cents = F.floor(fraction * 100)
-    over = (upper * 25 - (cents * 2 + 1) / F.lit(8.0)) + (fraction - upper) * 25
-    up = F.when((over > 0) | ((over == 0) & (cents % 2 == 1)), 1).otherwise(0)
-    return (whole * 100 + cents + up) / F.lit(100.0)
-
-
 def default_targets(quotes: DataFrame, buy_factor: float = 0.95, sell_factor: float = 1.15,
                     buy_default: float = 100.0, sell_default: float = 150.0) -> DataFrame:
     """Suggested buy/sell targets from the current close (defaults when it is 0 or null)."""
@@ -330,8 +315,8 @@ def default_targets(quotes: DataFrame, buy_factor: float = 0.95, sell_factor: fl
     missing = close.isNull() | (close == 0)
     return quotes.select(
         "ticker", "close_price",
-        F.when(missing, F.lit(buy_default)).otherwise(round_to_cents(close * F.lit(buy_factor))).alias("target_buy"),
-        F.when(missing, F.lit(sell_default)).otherwise(round_to_cents(close * F.lit(sell_factor))).alias("target_sell"),
+        F.when(missing, F.lit(buy_default)).otherwise(round_exactly(close * F.lit(buy_factor), 100)).alias("target_buy"),
+        F.when(missing, F.lit(sell_default)).otherwise(round_exactly(close * F.lit(sell_factor), 100)).alias("target_sell"),
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.text import py_str
+from ..functions.text import print_fixed, py_str
 
 ALL = "\u0000all"   # group key of requests without a ticker filter
 RERANK_LAMBDA = 0.7
@@ -263,7 +263,7 @@ def search_citations(requests: DataFrame, embeddings: DataFrame, articles: DataF
     nl = F.lit("\n")
     block = F.concat(
         F.lit("- ["), py_str(F.col("ticker")), F.lit("] "), py_str(F.col("title")),
-        F.lit(" (MMR Score: "), F.format_string("%.2f", F.col("reranked_score")),
+        F.lit(" (MMR Score: "), print_fixed(F.col("reranked_score"), 2),
         F.lit(", Sentiment: "), py_str(F.col("sentiment")), F.lit(")"), nl,
         F.lit("  Publisher: "), py_str(F.col("publisher")), F.lit(" | Citation URL: "), py_str(F.col("article_url")),
         nl, F.lit("  Snippet: "), py_str(F.substring(F.col("chunk_text"), 1, snippet_chars)), F.lit("..."))

@@ -662,12 +662,11 @@ def stream_latest_quote(spark, folder):
 def stream_news_upsert(spark, folder):
     """Article table from the streaming news sync once the landed responses are drained."""
     from .sources.tables import table_path
-    from .streaming import news_state_table
+    from .streaming import merged_news
     from .streaming import stream_news_upsert as job
     out, chk = _stream_dirs(spark, "stream_news_upsert")
-    articles = _t(spark, folder, "news_articles")
-    job(spark, articles, table_path(folder, "api_responses"), out, chk)
-    return news_state_table(spark, articles, out)
+    job(spark, table_path(folder, "api_responses"), out, chk)
+    return merged_news(spark, _t(spark, folder, "news_articles"), out)
 
 
 def stream_target_hits(spark, folder):

@@ -38,7 +38,12 @@ def vget(v: Column, path: str, type_ddl: str) -> Column:
 
 
 def with_body(responses: DataFrame) -> DataFrame:
-    """Add ``_v`` (parsed body), ``_is_object`` and ``_symbol`` (cleaned requested ticker)."""
+    """Add ``_v`` (parsed body), ``_is_object`` and ``_symbol`` (cleaned requested ticker).
+
+    Responses that carry a parsed body already pass through, so a job can parse once and store the result.
+    """
+    if "_v" in responses.columns:
+        return responses
     v = F.try_parse_json("body")
     return (responses
             .withColumn("_v", v)
@@ -76,7 +81,12 @@ def parse_instant(col: Column) -> Column:
 
 
 def parse_news(responses: DataFrame) -> DataFrame:
-    """One bronze article per element of ``results`` of each usable news response.
+    """The articles of :func:`news_rows`, each response counted once."""
+    return news_rows(responses).dropDuplicates(["response_id", "position"])
+
+
+def news_rows(responses: DataFrame) -> DataFrame:
+    """One bronze article per element of ``results`` of each usable news response, landed copies included.
 
     ``article_id`` is ``{ticker}_news_{position}_{provider id or position}``.
     Each field falls back to its default independently, and an element that
@@ -113,7 +123,7 @@ def parse_news(responses: DataFrame) -> DataFrame:
                    F.lit(NEWS_DEFAULTS["sentiment"])).alias("sentiment"),
         F.lit(LIVE_STATUS).alias("api_status"),
         "fetched_at",
-    ).dropDuplicates(["response_id", "position"]))
+    ))
 
 
 def reject_responses(responses: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -190,136 +190,38 @@ def stream_tool_call_metrics(spark: SparkSession, source: str, out_dir: str, che
     return _run(q, until_drained)
 
 
-NEWS_COLS = ["article_id", "ticker", "title", "description", "article_url", "publisher", "author",
-             "published_utc", "sentiment", "sentiment_reasoning", "synced_at"]
+def stream_news_upsert(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+                       max_files_per_trigger: int | None = None, until_drained: bool = True) -> StreamingQuery:
+    """Landed news responses as a stream; read the merged articles with :func:`merged_news`.
 
-
-def news_state(articles: DataFrame) -> DataFrame:
-    """Stored articles as merge state: no batch order yet, insert-only columns frozen."""
-    order_type = "struct<fetched_at:timestamp,response_id:bigint,position:int>"
-    return (articles.select(*NEWS_COLS)
-            .withColumn("_stored", F.lit(True))
-            .withColumn("_first", F.lit(None).cast(order_type))
-            .withColumn("_last", F.lit(None).cast(order_type)))
-
-
-def merge_news_state(state: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Fold parsed article rows into the merge state, by (fetched_at, response_id, position).
-
-    The greatest order key supplies the updated columns, the smallest the
-    insert-only columns of keys not stored at the start, whatever order the
-    rows arrive in.
+    The stream's state holds, for every article that landed, its newest text and its first other values, by
+    ``(fetched_at, response_id, position)``.  So late responses never overwrite newer ones and repeated ones change
+    nothing.  Each batch writes only the articles it touched.
     """
+    rows = landed.news_rows(_source(spark, source, "api_responses", max_files_per_trigger))
     order = F.struct("fetched_at", "response_id", "position")
-    rows = parsed.select(
-        "article_id", *NEWS_INSERT_COLS, "title", "description", "sentiment",
-        F.col("fetched_at").alias("synced_at"), F.lit(None).cast("string").alias("author"),
-        F.lit(NEWS_REASONING_DEFAULT).alias("sentiment_reasoning"),
-        F.lit(False).alias("_stored"), order.alias("_first"), order.alias("_last"))
-    allr = state.unionByName(rows.select(*state.columns))
-    upd = NEWS_UPDATE_COLS
-    ins = NEWS_INSERT_COLS + ["author", "sentiment_reasoning"]
-    g = allr.groupBy("article_id").agg(
-        F.max("_stored").alias("_stored"),
-        F.max(F.when(F.col("_stored"), F.struct(*NEWS_COLS[1:]))).alias("_s"),
-        F.max(F.struct("_last", *upd)).alias("_u"),
-        F.min(F.when(~F.col("_stored"), F.struct("_first", *ins))).alias("_i"),
-    )
-    stored = F.col("_stored")
-    has_update = F.col("_u._last").isNotNull()
-    out = []
-    for c in NEWS_COLS[1:]:
-        if c in upd:
-            out.append(F.when(has_update, F.col(f"_u.{c}")).otherwise(F.col(f"_s.{c}")).alias(c))
-        else:
-            out.append(F.when(stored, F.col(f"_s.{c}")).otherwise(F.col(f"_i.{c}")).alias(c))
-    first = F.when(stored, F.lit(None)).otherwise(F.col("_i._first"))
-    return g.select("article_id", *out, stored.alias("_stored"), first.alias("_first"),
-                    F.col("_u._last").alias("_last"))
-
-
-NEWS_STATE_BUCKETS = 64
-
-
-def _bucket(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def news_bucket_paths(spark: SparkSession, table_dir: str, before: int | None = None) -> dict[int, str]:
-    """Newest committed folder of every state bucket (from batches with id < ``before`` when given)."""
-    jvm = spark.sparkContext._jvm
-    latest: dict[int, str] = {}
-    for batch_id, folder in sorted(committed_batches(spark, table_dir).items()):
-        if before is not None and batch_id >= before:
-            continue
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if name.startswith("_bucket=") and name.split("=", 1)[1].isdigit():
-                latest[int(name.split("=", 1)[1])] = os.path.join(folder, name)
-    return latest
-
-
-STATE_COLS = NEWS_COLS + ["_stored", "_first", "_last"]
-
-
-def _state_of_buckets(spark: SparkSession, articles: DataFrame, table_dir: str, buckets: list[int],
-                      n_buckets: int, before: int | None) -> DataFrame:
-    """Merge state of the given buckets: their newest written version, or the starting articles."""
-    paths = news_bucket_paths(spark, table_dir, before)
-    written = [paths[b] for b in buckets if b in paths]
-    fresh = [b for b in buckets if b not in paths]
-    start = news_state(articles).filter(_bucket("article_id", n_buckets).isin(fresh))
-    if not written:
-        return start.select(*STATE_COLS)
-    return spark.read.parquet(*written).select(*STATE_COLS).unionByName(start.select(*STATE_COLS))
-
-
-def stream_news_upsert(spark: SparkSession, articles: DataFrame, source: str, out_dir: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, until_drained: bool = True,
-                       buckets: int = NEWS_STATE_BUCKETS) -> StreamingQuery:
-    """Landed news responses as a stream, merged into the article table as they come.
-
-    The merge state is split into ``buckets`` hash buckets of article_id.  A
-    batch reads and rewrites only the buckets its articles fall in, as a new
-    version of those buckets; the table is every bucket's newest version.
-    Because the merge keeps the order key of every row it took, late older
-    responses never overwrite newer ones, and a replayed batch that is already
-    committed is skipped.
-    """
-    from ..session import checkpoint_root
-
-    checkpoint_root(spark)
-    stream = _source(spark, source, "api_responses", max_files_per_trigger).dropDuplicates(["response_id"])
-    table_dir = os.path.join(out_dir, "news_state")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in committed_batches(spark, table_dir):
-            return
-        parsed = landed.parse_news(batch).checkpoint(eager=True)
-        # Bucket numbers touched by this batch: at most `buckets` small integers.
-        touched = [r[0] for r in parsed.select(_bucket("article_id", buckets)).distinct().collect()]
-        if not touched:
-            return
-        state = _state_of_buckets(spark, articles, table_dir, touched, buckets, before=batch_id)
-        merged = merge_news_state(state, parsed).withColumn("_bucket", _bucket("article_id", buckets))
-        target = os.path.join(table_dir, f"batch-{batch_id:08d}-{uuid.uuid4().hex[:12]}")
-        merged.write.mode("errorifexists").partitionBy("_bucket").parquet(target)
-
-    q = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    texts = [c for c in NEWS_UPDATE_COLS if c != "synced_at"]
+    changed = rows.groupBy("article_id").agg(F.max(F.struct(order.alias("order"), *texts)).alias("newest"),
+                                             F.min(F.struct(order.alias("order"), *NEWS_INSERT_COLS)).alias("first"))
+    table_dir = os.path.join(out_dir, "news_changes")
+    q = (changed.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+         .foreachBatch(lambda batch, number: _write_batch(batch, table_dir, number)).trigger(availableNow=True).start())
     return _run(q, until_drained)
 
 
-def news_state_table(spark: SparkSession, articles: DataFrame, out_dir: str,
-                     buckets: int = NEWS_STATE_BUCKETS) -> DataFrame:
-    """The article table held by a streaming news sync: every bucket's newest version."""
-    state = _state_of_buckets(spark, articles, os.path.join(out_dir, "news_state"), list(range(buckets)),
-                              buckets, before=None)
-    return news_table(state)
+def merged_news(spark: SparkSession, articles: DataFrame, out_dir: str) -> DataFrame:
+    """The stored ``articles`` with all that a streaming news sync has landed so far merged into them."""
+    batches = read_batches(spark, os.path.join(out_dir, "news_changes"))
+    if batches is None:
+        return articles
+    landed_news = batches.groupBy("article_id").agg(F.max("newest").alias("_new"), F.min("first").alias("_first"))
+    joined = articles.withColumn("_stored", F.lit(True)).join(landed_news, "article_id", "full_outer")
+    fresh = {c: F.col(f"_first.{c}") for c in NEWS_INSERT_COLS} | {"sentiment_reasoning": F.lit(NEWS_REASONING_DEFAULT)}
 
+    def merged(name: str) -> Column:
+        if name in NEWS_UPDATE_COLS:
+            new = F.col("_new.order.fetched_at" if name == "synced_at" else f"_new.{name}")
+            return F.when(F.col("_new").isNotNull(), new).otherwise(F.col(name)).alias(name)
+        return F.when(F.col("_stored"), F.col(name)).otherwise(fresh.get(name, F.lit(None))).alias(name)
 
-def news_table(state: DataFrame) -> DataFrame:
-    """The article table held in a news merge state."""
-    return state.select(*NEWS_COLS)
+    return joined.select("article_id", *[merged(c) for c in articles.columns if c != "article_id"]).select(articles.columns)
