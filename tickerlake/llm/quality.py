@@ -77,10 +77,14 @@ class QualityModel:
         directions = rng.normal(size=(STATISTICS, FEATURES)) / WIDTH
         shifts = rng.uniform(0, 2 * np.pi, FEATURES)
         x = np.clip((statistics - self.mean) / self.scale, -10, 10)
-        return np.column_stack([np.cos(x @ directions + shifts) * np.sqrt(2 / FEATURES), np.ones(len(x))])
+        # Plain sums in a fixed order: a matrix product may round a text's score by what else is in its batch.
+        angles = np.tile(shifts, (len(x), 1))
+        for column, direction in zip(x.T, directions):
+            angles += column[:, None] * direction
+        return np.column_stack([np.cos(angles) * np.sqrt(2 / FEATURES), np.ones(len(x))])
 
     def raw_scores(self, statistics: np.ndarray) -> np.ndarray:
-        return self.features(statistics) @ self.weights
+        return (self.features(statistics) * self.weights).sum(1)
 
     def scores(self, statistics: np.ndarray) -> np.ndarray:
         raw = self.raw_scores(statistics)
