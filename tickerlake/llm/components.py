@@ -2,36 +2,84 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .frames import stored
 
+#: Edges that a task joins at once.
+EDGES = 1 << 21
+
+
+def joined_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges from the smallest node of each connected group to its others, which replace the given ones."""
+    nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = place[:len(a)], place[len(a):]
+    label = np.arange(len(nodes))
+    while True:
+        low = np.minimum(label[a], label[b])
+        moved = label.copy()
+        for end in (a, b):
+            np.minimum.at(moved, label[end], low)
+            np.minimum.at(moved, end, low)
+        while (moved[moved] != moved).any():
+            moved = moved[moved]
+        if (moved == label).all():
+            break
+        label = moved
+    others = np.flatnonzero(label != np.arange(len(nodes)))
+    return nodes[label[others]], nodes[others]
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The edges of a partition, joined as far as they meet there."""
+    held = [np.empty((2, 0), np.int64)]
+    for batch in batches:
+        held.append(np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()]))
+        if sum(part.shape[1] for part in held) >= EDGES:
+            held = [np.stack(joined_stars(*np.concatenate(held, 1)))]
+            if held[0].shape[1] >= EDGES // 2:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in held.pop()], ["a", "b"])
+                held = [np.empty((2, 0), np.int64)]
+    yield pa.RecordBatch.from_arrays([pa.array(x) for x in joined_stars(*np.concatenate(held, 1))], ["a", "b"])
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    ends = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
+    return stored(ends.mapInArrow(_stars, "a long, b long"))
+
+
+def component_edges(components: DataFrame) -> DataFrame:
+    """Edges that stand for components found before, to go on from them with further edges."""
+    return components.select(F.col("component").alias("a"), F.col("id").alias("b"))
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, component)`` for every end of ``edges (a, b)``; a component is named by its smallest id.
 
-    Each pass moves every node to the smallest node it touches and carries the edges along, so paths shrink to a
-    fraction of their length and the edges left over vanish after a few passes.  The moves, followed in order,
-    lead every node to the smallest of its component.  Nodes with very many edges are reduced to one minimum
+    Edges are first joined within each partition, which leaves no more of them than nodes.  Each pass then moves every
+    node to the smallest node it touches and carries the edges along, so few passes are needed.  The moves, followed in
+    order, lead every node to the smallest of its component.  Nodes with very many edges are reduced to one minimum
     before rows meet.
     """
-    left = stored(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                .where("a < b").distinct())
+    left = _contracted(edges)
     moves = []
     while not left.isEmpty():
         both = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
         move = stored(both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("to"))
-                    .select("id", F.least("id", "to").alias("to")))
+                      .select("id", F.least("id", "to").alias("to")))
         moves.append(move)
         ends = (left.join(move.select(F.col("id").alias("a"), F.col("to").alias("x")), "a")
                 .join(move.select(F.col("id").alias("b"), F.col("to").alias("y")), "b"))
-        left = stored(ends.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-                    .where("a < b").distinct())
+        left = _contracted(ends.select(F.col("x").alias("a"), F.col("y").alias("b")))
     if not moves:
         return edges.select(F.col("a").alias("id"), F.col("a").alias("component")).limit(0)
     found = moves[-1]
     for move in reversed(moves[:-1]):
         found = (move.join(found.select(F.col("id").alias("to"), F.col("to").alias("end")), "to", "left")
                  .select("id", F.coalesce("end", "to").alias("to")))
-    return found.select("id", F.col("to").alias("component"))
+    return stored(found.select("id", F.col("to").alias("component")))

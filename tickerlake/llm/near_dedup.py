@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .components import connected_components
+from .components import component_edges, connected_components
 from .frames import stored, parts_for
 from .wordhash import hash_words, mix, plain_texts, slices, window_hashes
 
@@ -311,10 +311,10 @@ def _block_cells(members: DataFrame) -> DataFrame:
             .select("id", "n_shingles", F.xxhash64("family", "block").alias("cell")))
 
 
-def _remaining_cells(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Cells for the pairs of blocks that may still hold a link between texts not yet joined by ``links``."""
+def _remaining_cells(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Cells for the pairs of blocks that may still hold a link between texts of different ``components``."""
     large = (members.where("blocks > 1").select("id", "n_shingles", "family")
-             .join(connected_components(links), "id", "left").withColumn("part", F.coalesce("component", "id")))
+             .join(components, "id", "left").withColumn("part", F.coalesce("component", "id")))
     largest = (large.groupBy("family", "part").agg(F.count("id").alias("n"))
                .groupBy("family").agg(F.max_by("part", F.struct("n", "part")).alias("largest")))
     split = stored(_in_blocks(stored(large.join(largest, "family").select(
@@ -335,12 +335,12 @@ def _remaining_cells(members: DataFrame, links: DataFrame) -> DataFrame:
             .unionByName(joined.select(*names, _each("apart_blocks")).select("id", "n_shingles", cell("joined", "other", "block"))))
 
 
-def _pairs_within_keys(heads: DataFrame, close: DataFrame, similarity: float) -> DataFrame:
-    """Further close pairs among the sketches under one key, where ``close`` leaves these in several groups.
+def _pairs_within_keys(heads: DataFrame, components: DataFrame, similarity: float) -> DataFrame:
+    """Further close pairs among the sketches under one key, where these are in several ``components``.
 
     Every pair of blocks of a key is a cell of its own.  Keys with the same members are compared once.
     """
-    keys = (heads.join(connected_components(close), "id", "left")
+    keys = (heads.join(components, "id", "left")
             .select("id", F.coalesce("component", "id").alias("group"), F.explode("keys").alias("key")))
     # Of two members one is the smallest id, so they have been compared.
     split = (keys.groupBy("key").agg(F.count("id").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"),
@@ -381,15 +381,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     leads = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
     pairs = keys.join(leads.select("key", "a"), "key").where("a < id").select("a", F.col("id").alias("b")).distinct()
     sides = [heads.select(F.col("id").alias(c), F.col("registers").alias(f"registers_{c}")) for c in ("a", "b")]
-    close = stored(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "registers_a", "registers_b")
-                   .mapInArrow(_close_pairs(percent / 100), "a long, b long"))
-    close = close.unionByName(_pairs_within_keys(heads, close, percent / 100))
-    families = connected_components(close).withColumnRenamed("component", "family")
+    close = (pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "registers_a", "registers_b")
+             .mapInArrow(_close_pairs(percent / 100), "a long, b long"))
+    groups = connected_components(close)
+    further = _pairs_within_keys(heads, groups, percent / 100)
+    families = connected_components(component_edges(groups).unionByName(further)).withColumnRenamed("component", "family")
 
     members = stored(_in_blocks(stored(families.join(heads.select("id", "n_shingles"), "id")), "family"))
-    links = stored(_links_in_cells(docs, stored(_block_cells(members)), shingle, percent))
-    links = links.unionByName(_links_in_cells(docs, stored(_remaining_cells(members, links)), shingle, percent))
-    components = connected_components(links)
+    components = connected_components(_links_in_cells(docs, stored(_block_cells(members)), shingle, percent))
+    further = _links_in_cells(docs, stored(_remaining_cells(members, components)), shingle, percent)
+    components = connected_components(component_edges(components).unionByName(further))
 
     joined = (sketches.join(classes, prints).select("id", "n_shingles", "class")
               .join(components.select(F.col("id").alias("class"), "component"), "class", "left")
