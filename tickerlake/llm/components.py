@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from .frames import stored
@@ -48,9 +48,12 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(x) for x in joined_stars(*np.concatenate(held, 1))], ["a", "b"])
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
-    ends = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
-    return stored(ends.mapInArrow(_stars, "a long, b long"))
+def _contracted(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Edges joined within each partition, and their number, counted while they are stored."""
+    seen = Observation()
+    stars = edges.select("a", "b").where("a != b").mapInArrow(_stars, "a long, b long")
+    left = stored(stars.observe(seen, F.count("*").alias("n")))
+    return left, seen.get["n"]
 
 
 def component_edges(components: DataFrame) -> DataFrame:
@@ -66,16 +69,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     order, lead every node to the smallest of its component.  Nodes with very many edges are reduced to one minimum
     before rows meet.
     """
-    left = _contracted(edges)
+    left, n = _contracted(edges)
     moves = []
-    while not left.isEmpty():
+    while n:
         both = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
         move = stored(both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("to"))
                       .select("id", F.least("id", "to").alias("to")))
         moves.append(move)
         ends = (left.join(move.select(F.col("id").alias("a"), F.col("to").alias("x")), "a")
                 .join(move.select(F.col("id").alias("b"), F.col("to").alias("y")), "b"))
-        left = _contracted(ends.select(F.col("x").alias("a"), F.col("y").alias("b")))
+        left, n = _contracted(ends.select(F.col("x").alias("a"), F.col("y").alias("b")))
     if not moves:
         return edges.select(F.col("a").alias("id"), F.col("a").alias("component")).limit(0)
     found = moves[-1]
