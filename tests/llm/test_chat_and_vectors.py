@@ -34,6 +34,13 @@ def test_long_conversations_come_in_parts(spark):
     assert rotate_perspectives(turns.limit(0)).count() == 0
 
 
+def test_who_speaks_once_sees_the_whole_dialogue(spark):
+    # Made-up conversation for the test.
+    turns = spark.range(1000).selectExpr("1 conv_id", "id turn", "if(id = 3, 'guest', if(id % 2 = 0, 'a', 'b')) role", "string(id) text")
+    views = rotate_perspectives(turns, part_turns=100).where("participant = 'guest'")
+    assert views.agg(F.sum("n_turns"), F.sum(F.size("masks"))).first()[:] == (1000, 1)
+
+
 def vectors(spark, rows=700, size=24):
     rng = np.random.default_rng(4)
     data = rng.normal(size=(rows, size))

@@ -24,7 +24,7 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     ranges, end marks included, that the participant wrote: the part of ``text`` to learn from.
 
     Long conversations are rendered in parts of ``part_turns`` turn numbers, counted from 0, so no task gathers an
-    unbounded one; a part is rendered for those who speak in it.  Turns that share a number follow speaker and
+    unbounded one; every participant gets all parts, whoever speaks in them.  Turns that share a number follow speaker and
     text.  Exact repeats of a turn count once.  A null text is empty, a null speaker is ``unknown``, null turn
     numbers come first, in part 0, and null conversation ids form one conversation.  Other columns are ignored.
     """
@@ -34,9 +34,9 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).cast("long")
     parts = (lines.withColumn("part", part).groupBy("conv_id", "part")
              .agg(F.array_sort(F.collect_set(F.struct("turn", "speaker", "text"))).alias("lines")))
-    speakers = F.array_except(F.transform("lines", lambda t: t["speaker"]),
-                              F.array(*[F.lit(s) for s in instructions]).cast("array<string>"))
-    views = parts.withColumn("participant", F.explode(speakers))
+    speakers = (lines.where(~F.col("speaker").isin(*instructions)).groupBy("conv_id", "speaker").agg(F.lit(0))
+                .select(F.col("conv_id").alias("conversation"), F.col("speaker").alias("participant")))
+    views = parts.join(speakers, parts["conv_id"].eqNullSafe(speakers["conversation"]))
     name = F.col("participant")
 
     def head(line: Column) -> Column:
