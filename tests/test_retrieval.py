@@ -161,7 +161,6 @@ def test_keyword_search_wildcards_and_escapes(spark):
 
 def test_citations_text(spark, sf01):
     rows = {r["query_id"]: r for r in Q.search_citations(spark, sf01).collect()}
-    hits = Q.semantic_search(spark, sf01)
     assert len(rows) == read_table(spark, sf01, "search_requests").count()
     for r in rows.values():
         if r["status"] == "SUCCESS":
@@ -172,7 +171,6 @@ def test_citations_text(spark, sf01):
             assert lines[3].startswith("  Snippet: ") and lines[3].endswith("...")
         else:
             assert r["hits"] == 0 and r["citation"].startswith("No news articles found matching query '")
-    assert hits.count() >= 0
 
 
 def test_l2_normalize_laws(spark, sf01):
