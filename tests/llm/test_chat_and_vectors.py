@@ -68,6 +68,32 @@ def test_exact_search_equals_all_products(spark, monkeypatch):
     assert exact_top_k(table.where("vec_id < 3"), F.lit(True)).count() == 6
 
 
+def test_exact_search_with_wide_components_and_ties(spark):
+    rng = np.random.default_rng(8)
+    data = (rng.integers(-900, 900, size=(300, 6)) / 4).round(2)
+    data[100:180] = 0  # queries among them tie with everything
+    data[200:260] = data[200]
+    table = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(data)], "vec_id long, embedding array<double>")
+    table = table.union(table.where("vec_id in (50, 100)"))  # queries that are stored again
+    whole = np.floor(data * 256).astype(np.int64)
+    found = exact_top_k(table, F.col("vec_id") % 50 == 0).collect()
+    for query in range(0, 300, 50):
+        ids = [n for n in [*range(300), 50, 100] if n != query]
+        best = sorted(ids, key=lambda n: (-int(whole[n] @ whole[query]), n))[:5]
+        assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == best
+
+
+def test_approximate_search_covers_every_length(spark, monkeypatch):
+    from tickerlake.llm import vectors as module
+    monkeypatch.setattr(module, "SAMPLE", 500)
+    rng = np.random.default_rng(9)
+    listed = [(n, rng.normal(size=8 if n % 3 else 5).tolist()) for n in range(900)] + [(1000, [1.0]), (1001, [2.0])]
+    found = near_top_k(spark.createDataFrame(listed, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=5)
+    size = {n: len(v) for n, v in listed}
+    rows = found.collect()
+    assert len(rows) == 45 * 5 + 1 and all(size[r.query_id] == size[r.vec_id] for r in rows)
+
+
 def test_approximate_search_finds_nine_in_ten(spark):
     data, table = vectors(spark, rows=4000)
     table = table.unionByName(spark.createDataFrame([(9980, [0.0] * 24, "x")], table.schema))

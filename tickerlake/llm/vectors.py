@@ -13,10 +13,10 @@ from .frames import parts_for
 
 #: Vectors and queries that meet in one task.
 VECTORS, QUERIES = 16_384, 2_048
-#: Bits of a component's cell in the exact search.
-CELL_BITS = 6
-#: Candidates whose exact vectors are read at a time.
-READ = 64
+#: Highest cell of a component in the exact search.
+CELLS = 255
+#: Queries that are scored at a time within a task.
+TILE = 64
 #: Vectors that centres, probes and score floors are fitted on, in the order of a hash of their ids.
 SAMPLE = 20_000
 #: Share of a sample's true neighbours that the probed lists must hold.
@@ -51,50 +51,59 @@ def _best(found: DataFrame, k: int) -> DataFrame:
             .select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score"))
 
 
-def _top(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    return np.lexsort((ids, -scores))[:k]
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Vectors of whole numbers as one byte a component: ``low + width * cell``, off by ``width / 2`` at most.
 
-
-def _pairs(found: list[tuple[int, np.ndarray, np.ndarray]], kind: type) -> pa.Table:
-    return pa.table({
-        "query_id": pa.array(np.repeat([q for q, _, _ in found], [len(v) for _, v, _ in found]).astype(np.int64)),
-        "vec_id": pa.array(np.concatenate([v for _, v, _ in found]) if found else np.empty(0, np.int64)),
-        "score": pa.array(np.concatenate([s for _, _, s in found]).astype(kind) if found else np.empty(0, kind))})
+    Where all components lie within 255 of each other, ``width`` is 1 and cells are exact.
+    """
+    for batch in batches:
+        cells, lows, widths = [], [], []
+        for vector in batch["vector"]:
+            exact = vector.values.to_numpy()
+            low = int(exact.min())
+            width = max(1.0, (int(exact.max()) - low) / CELLS)
+            cells.append(np.rint((exact - low) / width).astype(np.uint8).tobytes())
+            lows.append(low)
+            widths.append(width)
+        yield pa.RecordBatch.from_arrays(
+            [batch["id"], batch["size"], batch["same"], pa.array(cells, pa.binary()), pa.array(lows, pa.int64()),
+             pa.array(widths, pa.float64())], ["id", "size", "same", "cells", "low", "width"])
 
 
 def _cell_scan(k: int):
-    """Exact top ``k`` of every query among the vectors of one task, by a vector-approximation file."""
+    """Bounds on the scores of all vectors of a block that may be among the ``k`` best of a query."""
     def run(vectors: pa.Table, queries: pa.Table) -> pa.Table:
-        if not len(vectors) or not len(queries):
-            return _pairs([], np.int64)
-        ids, exact = vectors["id"].to_numpy(), _matrix(vectors, np.int64)
-        low = exact.min(0)
-        width = np.maximum((exact.max(0) - low + 1) / (1 << CELL_BITS), 1.0)
-        cells = ((exact - low) / width).astype(np.uint8)
-        middle = low + (cells + 0.5) * width
-        found = []
-        for query_id, query in zip(queries["id"].to_pylist(), _matrix(queries, np.int64)):
-            guess = middle @ query
-            doubt = np.abs(query) @ width / 2 + 1e-6 * (1 + np.abs(guess).max())
-            others = np.flatnonzero(ids != query_id)
-            if not len(others):
-                continue
-            guess = guess[others]
-            # What lies two doubts under the kth best guess cannot be among the k best.
-            least = np.partition(guess, -k)[-k] - 2 * doubt if len(guess) > k else -np.inf
-            open_ = np.flatnonzero(guess >= least)
-            order = others[open_[np.argsort(-guess[open_])]]
-            upper = np.sort(guess[open_])[::-1] + doubt
-            best_ids, best = np.empty(0, np.int64), np.empty(0, np.int64)
-            for first in range(0, len(order), READ):
-                if len(best) == k and best[-1] > upper[first]:
-                    break  # no vector that is left can reach the kth best score
-                read = order[first:first + READ]
-                best_ids, best = np.append(best_ids, ids[read]), np.append(best, exact[read] @ query)
-                top = _top(best, best_ids, k)
-                best_ids, best = best_ids[top], best[top]
-            found.append((query_id, best_ids, best))
-        return _pairs(found, np.int64)
+        found: list[list[np.ndarray]] = [[np.empty(0, kind)] for kind in (np.int64, np.int64, float, float)]
+        if len(vectors) and len(queries):
+            ids, same = vectors["id"].to_numpy(), vectors["same"].to_numpy()
+            # Of equal vectors those with the smallest ids win every tie.
+            order = np.lexsort((ids, same))
+            again = (np.diff(same[order]) == 0) & (np.diff(ids[order]) == 0)
+            order = order[np.concatenate([[True], ~again])]
+            group = np.flatnonzero(np.diff(same[order], prepend=~same[order[0]]))
+            place = np.arange(len(order)) - np.repeat(group, np.diff(np.append(group, len(order))))
+            kept = order[place <= k]
+            kept = kept[np.argsort(ids[kept], kind="stable")]
+            vectors, ids = vectors.take(pa.array(kept)), ids[kept]
+            cells = np.frombuffer(b"".join(vectors["cells"].to_pylist()), np.uint8).reshape(len(ids), -1)
+            low, width = vectors["low"].to_numpy(), vectors["width"].to_numpy()
+            query_ids, asked = queries["id"].to_numpy(), _matrix(queries)
+            for first in range(0, len(asked), TILE):
+                part, own = asked[first:first + TILE], query_ids[first:first + TILE]
+                guess = np.concatenate([part @ cells[n:n + 4096].T.astype(np.float64) for n in range(0, len(ids), 4096)], 1)
+                guess = guess * width + part.sum(1)[:, None] * low
+                total = np.abs(part).sum(1)[:, None]
+                doubt = np.where(width > 1, total * width / 2 + 1e-9 * total * (np.abs(low) + CELLS * width), 0.0)
+                least, most = guess - doubt, guess + doubt
+                itself = own[:, None] == ids
+                least[itself] = most[itself] = -np.inf
+                kth = np.partition(least, -k, 1)[:, -k, None] if len(ids) >= k else np.full((len(part), 1), -np.inf)
+                sure = (least >= kth) & ~itself
+                ahead = np.cumsum(sure, 1, dtype=np.int32) - sure  # with smaller ids, and no lower score
+                q, v = np.nonzero(~itself & ((most > kth) | ((most == kth) & (ahead < k))))
+                for column, values in zip(found, (own[q], ids[v], least[q, v], most[q, v])):
+                    column.append(values)
+        return pa.table([np.concatenate(c) for c in found], names=["query_id", "vec_id", "least", "most"])
     return run
 
 
@@ -102,22 +111,37 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str =
                 scale: int = 256) -> DataFrame:
     """The ``k`` rows with the highest integer inner product for every row that ``is_query`` selects.
 
-    Components are read as ``floor(scale * x)``.  Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``;
-    a row is never its own neighbour, ties go to the smaller id, and queries with fewer than ``k`` candidates get all
-    of them.  Null vectors and those with a null or non-finite component take no part; vectors are compared with
-    those of their own length.  Queries and vectors meet in blocks, each pair of blocks in its own task.
+    Components are read as ``floor(scale * x)``.  A scan over cells of one byte a component bounds every score;
+    exact vectors are read only for pairs whose upper bound reaches the kth best lower bound of the query.
+
+    Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; a row is never its own neighbour, ties go to the
+    smaller id, and queries with fewer than ``k`` candidates get all of them.  Null vectors and those with a null or
+    non-finite component take no part; vectors are compared with those of their own length.  A repeated query is
+    asked once.  Queries and vectors meet in blocks, each pair of blocks in its own task.
     """
-    rows = usable_vectors(vectors, id_col, vector_col).withColumn(
-        "vector", F.transform("vector", lambda x: F.floor(x * scale).cast("long")))
-    queries = usable_vectors(vectors.where(is_query), id_col, vector_col).withColumn(
-        "vector", F.transform("vector", lambda x: F.floor(x * scale).cast("long")))
+    def whole(df: DataFrame) -> DataFrame:
+        return usable_vectors(df, id_col, vector_col).withColumn(
+            "vector", F.transform("vector", lambda x: F.floor(x * scale).cast("long")))
+
+    rows, queries = whole(vectors), whole(vectors.where(is_query)).distinct()
     across, down = parts_for(rows.count(), VECTORS), parts_for(queries.count(), QUERIES)
     key = ["size", "row", "column"]
-    rows = (rows.withColumn("column", F.pmod(F.xxhash64("id"), F.lit(across)).cast("int"))
-            .withColumn("row", F.explode(F.sequence(F.lit(0), F.lit(down - 1)))))
-    queries = (queries.withColumn("row", F.pmod(F.xxhash64("id"), F.lit(down)).cast("int"))
-               .withColumn("column", F.explode(F.sequence(F.lit(0), F.lit(across - 1)))))
-    return _best(rows.groupBy(*key).cogroup(queries.groupBy(*key)).applyInArrow(_cell_scan(k), PAIR.format("long")), k)
+    cells = (rows.withColumn("same", F.xxhash64("vector"))
+             .mapInArrow(_cells, "id long, size int, same long, cells binary, low long, width double")
+             .withColumn("column", F.pmod(F.xxhash64("id"), F.lit(across)).cast("int"))
+             .withColumn("row", F.explode(F.sequence(F.lit(0), F.lit(down - 1)))))
+    asked = (queries.withColumn("row", F.pmod(F.xxhash64("id"), F.lit(down)).cast("int"))
+             .withColumn("column", F.explode(F.sequence(F.lit(0), F.lit(across - 1)))))
+    bounds = cells.groupBy(*key).cogroup(asked.groupBy(*key)).applyInArrow(
+        _cell_scan(k), "query_id long, vec_id long, least double, most double")
+    query = Window.partitionBy("query_id")
+    kth = F.max(F.when(F.col("place") == k, F.col("least"))).over(query)
+    open_ = (bounds.withColumn("place", F.row_number().over(query.orderBy(F.desc("least"), "vec_id"))).withColumn("kth", kth)
+             .where("kth is null or most >= kth").select("query_id", "vec_id").distinct())
+    exact = (open_.join(rows.select(F.col("id").alias("vec_id"), "size", F.col("vector").alias("one")), "vec_id")
+             .join(queries.select(F.col("id").alias("query_id"), "size", F.col("vector").alias("other")), ["query_id", "size"]))
+    score = F.aggregate(F.zip_with("one", "other", lambda a, b: a * b), F.lit(0).cast("long"), lambda a, b: a + b)
+    return _best(exact.select("query_id", "vec_id", score.alias("score")), k)
 
 
 class ListIndex:
@@ -182,36 +206,56 @@ def _in_lists(index: ListIndex, as_query: bool):
     return run
 
 
-def _adaptive_scan(index: ListIndex):
-    """Neighbours among the vectors of one list, most of them given up after a few column blocks."""
-    def run(vectors: pa.Table, queries: pa.Table) -> pa.Table:
-        if not len(vectors) or not len(queries):
-            return _pairs([], np.float64)
-        ids, own = vectors["id"].to_numpy(), _matrix(vectors)
-        query_ids, floors, asked = queries["id"].to_numpy(), queries["floor"].to_numpy(), _matrix(queries)
-        turned, turned_asked = own @ index.turn, asked @ index.turn
-        size = own.shape[1]
-        lengths, asked_lengths = np.linalg.norm(own, axis=1), np.linalg.norm(asked, axis=1)
-        found = []
-        for start in range(0, len(asked), 256):
-            part = slice(start, start + 256)
-            q, v = np.nonzero(query_ids[part, None] != ids[None])
-            q = q + start
-            partial = np.zeros(len(q))
-            for first in range(0, size, COLUMNS):
+def _merge(found: tuple, more: tuple, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best of every query among two lists of (query, id, score), best first."""
+    query, ids, scores = (np.concatenate(pair) for pair in zip(found, more))
+    order = np.lexsort((ids, -scores, query))
+    query, ids, scores = query[order], ids[order], scores[order]
+    top = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[top], ids[top], scores[top]
+
+
+def _adaptive_scan(k: int, turn: np.ndarray | None = None):
+    """Neighbours among the vectors of one list, most of them given up after a few column blocks.
+
+    ``turn`` is the rotation; without one, every vector is scored in full.
+    """
+    def scan(own: np.ndarray, ids: np.ndarray, asked: np.ndarray, asked_ids: np.ndarray, floors: np.ndarray) -> tuple:
+        size, floors = own.shape[1], floors.copy()
+        asked_lengths, lengths = np.linalg.norm(asked, axis=1)[:, None], np.linalg.norm(own, axis=1)
+        turned, turned_asked = (own, asked) if turn is None else (own @ turn, asked @ turn)
+        best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        for start in range(0, len(own), 2048):
+            part = slice(start, start + 2048)
+            open_ = asked_ids[:, None] != ids[part]
+            partial = np.zeros(open_.shape)
+            for first in range(0, size if turn is not None else 0, COLUMNS):
                 last = min(size, first + COLUMNS)
-                partial += np.einsum("ij,ij->i", turned_asked[q, first:last], turned[v, first:last])
+                if open_.mean() > 0.1:
+                    partial += turned_asked[:, first:last] @ turned[part, first:last].T
+                else:
+                    q, v = np.nonzero(open_)
+                    partial[q, v] += np.einsum("ij,ij->i", turned_asked[q, first:last], turned[part][v, first:last])
                 # Under random rotation the share of the score seen so far foretells the whole, within this error.
-                error = DOUBT * asked_lengths[q] * lengths[v] * np.sqrt((size - last) / (size * last)) + 1e-9
-                open_ = partial * size / last + error >= floors[q]
-                q, v, partial = q[open_], v[open_], partial[open_]
-            bounds = np.searchsorted(q, np.arange(start, min(start + 256, len(asked)) + 1))
-            for k, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:])):
-                if hi > lo:
-                    scores = (own[v[lo:hi]] * asked[start + k]).sum(1)
-                    top = _top(scores, ids[v[lo:hi]], index.k)
-                    found.append((int(query_ids[start + k]), ids[v[lo:hi]][top], scores[top]))
-        return _pairs(found, np.float64)
+                error = DOUBT * asked_lengths * lengths[part] * np.sqrt((size - last) / (size * last)) + 1e-9
+                open_ &= partial * size / last + error >= floors[:, None]
+            q, v = np.nonzero(open_)
+            best = _merge(best, (q, ids[part][v], (own[part][v] * asked[q]).sum(1)), k)
+            # What is still to come must reach the kth best so far.
+            full = np.flatnonzero(np.bincount(best[0], minlength=len(asked)) == k)
+            kth = best[2][np.searchsorted(best[0], full, "right") - 1]
+            floors[full] = np.maximum(floors[full], kth - MARGIN * asked_lengths[full, 0] * lengths.max())
+        return asked_ids[best[0]], best[1], best[2]
+
+    def run(vectors: pa.Table, queries: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if len(vectors) and len(queries):
+            ids, own = vectors["id"].to_numpy(), _matrix(vectors)
+            query_ids, floors, asked = queries["id"].to_numpy(), queries["floor"].to_numpy(), _matrix(queries)
+            for start in range(0, len(asked), TILE):
+                part = slice(start, start + TILE)
+                found.append(scan(own, ids, asked[part], query_ids[part], floors[part]))
+        return pa.table([np.concatenate(c) for c in zip(*found)], names=["query_id", "vec_id", "score"])
     return run
 
 
@@ -224,27 +268,46 @@ def near_top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str =
     of true neighbours there.  Within a list, rotated vectors are read in column blocks and dropped as soon as
     their partial score makes it unlikely that they reach the floor.
 
+    Vectors are compared with those of their own length.  Rarer lengths, those with up to 20,000 vectors, need no
+    index: their vectors are scored in full.
+
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product of the stored vectors in
     double precision.  Ties go to the smaller id; a row is never its own neighbour.  Null and zero vectors and those
-    with a null or non-finite component take no part, nor do vectors shorter or longer than most.
+    with a null or non-finite component take no part.
     """
     def nonzero(df: DataFrame) -> DataFrame:
         return usable_vectors(df, id_col, vector_col).where(F.exists("vector", lambda x: x != 0))
 
-    rows, kind = nonzero(vectors), PAIR.format("double")
-    sizes = rows.groupBy("size").count().orderBy(F.desc("count"), "size").first()
-    if sizes is None:
-        return _best(rows.select(F.col("id").alias("query_id"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score")), k)
-    of_size = F.col("size") == sizes["size"]
-    sample = rows.where(of_size).orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()
-    index = ListIndex(_matrix(sample), parts_for(sizes["count"] ** 0.5, 1), k)
+    rows, queries = nonzero(vectors), nonzero(vectors.where(is_query))
+    sizes = rows.groupBy("size").count()
+    usual = sizes.orderBy(F.desc("count"), "size").limit(1)
+    many = usual.union(sizes.where(F.col("count") > SAMPLE)).distinct().collect()
+    few = ~F.col("size").isin([r["size"] for r in many])
+    found = _in_blocks(rows.where(few).withColumn("list", F.col("size")),
+                       queries.where(few).select("*", F.lit(float("-inf")).alias("floor"), F.col("size").alias("list")),
+                       _adaptive_scan(k))
+    for size, count in many:
+        found = found.union(_near_of_size(rows.where(F.col("size") == size), queries.where(F.col("size") == size), count, k))
+    return _best(found, k)
+
 
+def _near_of_size(rows: DataFrame, queries: DataFrame, count: int, k: int) -> DataFrame:
+    """Neighbours among ``count`` vectors of one length, by inverted lists."""
+    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()
+    index = ListIndex(_matrix(sample), parts_for(count ** 0.5, 1), k)
     shape = "id long, vector array<double>, floor double, lists array<int>"
-    held = (rows.where(of_size).select("id", "vector").mapInArrow(_in_lists(index, False), shape)
+    held = (rows.select("id", "vector").mapInArrow(_in_lists(index, False), shape)
             .select("id", "vector", F.col("lists")[0].alias("list")))
-    asked = (nonzero(vectors.where(is_query)).where(of_size).select("id", "vector")
-             .mapInArrow(_in_lists(index, True), shape).select("id", "vector", "floor", F.explode("lists").alias("list")))
-    # Long lists and lists that many queries visit are cut into blocks; every pair of blocks is its own task.
+    asked = (queries.select("id", "vector").mapInArrow(_in_lists(index, True), shape)
+             .select("id", "vector", "floor", F.explode("lists").alias("list")))
+    return _in_blocks(held, asked, _adaptive_scan(k, index.turn))
+
+
+def _in_blocks(held: DataFrame, asked: DataFrame, scan) -> DataFrame:
+    """``scan`` for the vectors and queries of every list.
+
+    Long lists and lists that many queries visit are cut into blocks; every pair of blocks is its own task.
+    """
     parts = (held.groupBy("list").agg(F.ceil(F.count("id") / VECTORS).cast("int").alias("across"))
              .join(asked.groupBy("list").agg(F.ceil(F.count("id") / QUERIES).cast("int").alias("down")), "list"))
     key = ["list", "row", "column"]
@@ -252,5 +315,4 @@ def near_top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str =
             .withColumn("row", F.explode(F.sequence(F.lit(0), F.col("down") - 1))).drop(*parts.columns[1:]))
     asked = (asked.join(parts, "list").withColumn("row", F.pmod(F.xxhash64("id"), "down").cast("int"))
              .withColumn("column", F.explode(F.sequence(F.lit(0), F.col("across") - 1))).drop(*parts.columns[1:]))
-    found = held.groupBy(*key).cogroup(asked.groupBy(*key)).applyInArrow(_adaptive_scan(index), kind)
-    return _best(found, k)
+    return held.groupBy(*key).cogroup(asked.groupBy(*key)).applyInArrow(scan, PAIR.format("double"))
