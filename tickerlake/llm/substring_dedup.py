@@ -29,7 +29,7 @@ from .frames import parts_for, text_bytes, unused_name
 from .wordhash import Words, hash_words, mix, plain_texts, window_hashes
 
 #: Text in a slice, and text whose anchors one reference block indexes.
-SLICE_TEXT, BLOCK_TEXT = 4_000_000, 24_000_000
+SLICE_TEXT, BLOCK_TEXT = 2_000_000, 24_000_000
 #: What the operator adds, or puts in place of columns of these names.
 ADDED = "n_words long, n_removed long, factors array<struct<start:int,words:int,source_id:{0},source_start:int>>"
 #: Rows between slices and blocks.  Without ``keys`` they tell a slice which of its words were copied.
