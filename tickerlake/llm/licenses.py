@@ -41,6 +41,11 @@ FREEDOM = {
     "public-domain": 1.0, "cc0": 1.0, "mit": 1.0, "bsd": 1.0, "isc": 1.0, "apache": 1.0, "cc-by": 0.9,
     "lgpl": 0.6, "mpl": 0.6, "epl": 0.6, "cc-by-sa": 0.5, "gpl": 0.4, "agpl": 0.3, "cc-by-nd": 0.2, "cc-by-nc": 0.1,
     "reserved": 0.0,
+    "0bsd": 1.0, "blueoak": 1.0, "bsl": 1.0, "hpnd": 1.0, "icu": 1.0, "libpng": 1.0, "ncsa": 1.0, "pddl": 1.0,
+    "postgresql": 1.0, "unicode-3": 1.0, "unicode-dfs": 1.0, "unlicense": 1.0, "upl": 1.0, "w3c": 1.0, "wtfpl": 1.0,
+    "x11": 1.0, "zlib": 1.0, "afl": 0.9, "artistic": 0.9, "cecill-b": 0.9, "ecl": 0.9, "ms-pl": 0.9, "odc-by": 0.9,
+    "openssl": 0.9, "php-3": 0.9, "psf": 0.9, "python-2": 0.9, "ofl": 0.8, "cddl": 0.6, "cecill-c": 0.6, "cpl": 0.6,
+    "ms-rl": 0.6, "eupl": 0.5, "odbl": 0.5, "osl": 0.5, "cecill": 0.4, "gfdl": 0.4, "busl": 0.1, "sspl": 0.1,
 }
 UNKNOWN, WITH_EXCEPTION = 0.0, 0.6
 
@@ -51,18 +56,22 @@ _TOKEN = re.compile(r"[()]|[A-Za-z0-9][\w.+-]*")
 _RANK = {"OR": 1, "AND": 2, "WITH": 3}
 
 
-def label_of(identifier: str) -> str:
-    """The label of a licence identifier such as ``Apache-2.0``: the longest known one that it begins with."""
+def label_of(identifier: str) -> str | None:
+    """The label of a licence identifier such as ``Apache-2.0``: the longest known one that it begins with.
+
+    Other names are licences only if they look like one, with a version or a ``LicenseRef-``; they are their own label.
+    """
     name = identifier.lower()
-    return max((k for k in FREEDOM if name == k or re.match(re.escape(k) + r"[-+.\d]", name)), key=len, default=name)
+    known = max((k for k in FREEDOM if name == k or re.match(re.escape(k) + r"[-+.\d]", name)), key=len, default=None)
+    return known or (name if re.match(r"licenseref-.|.*-v?\d", name) else None)
 
 
 def evaluate(expression: str) -> tuple[float, set[str]]:
     """Freedom under a licence expression, and the labels in it.
 
     Of alternatives the freest counts, of joint conditions the strictest; an exception loosens its licence.  Two
-    stacks, for values and operators, keep the order of precedence.  Reading stops where the text no longer
-    continues an expression; an expression without a licence gives no labels.
+    stacks, for values and operators, keep the order of precedence.  Reading stops at a word that is no licence, or where
+    the text no longer continues an expression; an expression without a licence gives no labels.
     """
     values: list[float] = []
     waiting: list[str] = []
@@ -82,6 +91,8 @@ def evaluate(expression: str) -> tuple[float, set[str]]:
         elif operand and sign not in _RANK and token != ")":
             if not (waiting and waiting[-1] == "WITH"):
                 label = label_of(token.rstrip("."))
+                if label is None:
+                    break
                 labels.add(label)
                 values.append(FREEDOM.get(label, UNKNOWN))
             else:
@@ -123,19 +134,25 @@ def scan(text: str) -> dict:
     """Everything that ``scan_licenses`` adds for one text."""
     words = text.encode().translate(_KEPT).split()
     line = f" {b' '.join(words).decode('latin-1')} "
-    base, labels, freedom, places = set(), set(), [], []
+    base, labels, freedom, places, spans = set(), set(), [], [], []
     at, passed, tagged = 0, 0, False
     for end, (phrase, label) in _automaton().iter(line):
         if label is None:
             tagged = True
             continue
-        labels.add(label)
-        freedom.append(FREEDOM[label])
+        spans.append((end - len(phrase), -end, label))
         if phrase in NOTICES:
             base.add(label)
             passed += line.count(" ", at, end)  # each word so far has a space before it
             at = end
             places.append(passed - 1 - phrase.count(" "))
+    reach = 0
+    for _, end, label in sorted(spans):
+        if -end > reach:  # a notice within a longer one, as in "lesser general public license", doesn't count
+            reach = -end
+            labels.add(label)
+            freedom.append(FREEDOM[label])
+    labels |= base
     for expression in expressions(text) if tagged else ():
         value, named = evaluate(expression)
         if named:
