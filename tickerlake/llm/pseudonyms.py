@@ -28,17 +28,26 @@ _COUNTRY = r"^\+(?:\d{1,3}(?=[ .-])|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[12
 IP = rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)"
 CARD = r"(?<!\d[.,-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{4}([ -])\d{6}\2\d{5})(?![\w-])"
 DATE = r"(?<!\d[./-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d?([./])\d\d?\3(?:19|20)\d\d)(?!(?!T\d\d)[\w/-])"
-_NUMBERS = "|".join((CARD, PHONE, FOREIGN_PHONE, IP, DATE))
+#: US social security numbers that can have been issued.
+SOCIAL = r"(?<!\d-)(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
+IBAN = (r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: (?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?)"
+        r"(?![\w@%+-]|\.\w)")
+_HEX = "[0-9a-fA-F]{1,4}"
+IPV6 = rf"(?<!:)(?={_HEX}:)(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{2,6}}(?::{_HEX}){{1,5}})(?![\w:])"
+_NUMBERS = "|".join((CARD, PHONE, FOREIGN_PHONE, IP, DATE, SOCIAL))
 #: Any of them, where no word is under way.  The search tries numbers only where one can begin.
-ANY = rf"(?<!\w)(?:(?=[\d+(])(?:{_NUMBERS})|{SECRET}|{ACCESS_KEY}|{EMAIL})"
+ANY = rf"(?<!\w)(?:(?=[\d+(])(?:{_NUMBERS})|{IPV6}|{IBAN}|{SECRET}|{ACCESS_KEY}|{EMAIL})"
 
 #: Days from 1900 through 2099 are 17 * 4297; an address is two halves of 16 bits.
 _FIRST_DAY, _DAYS = "1900-01-01", (17, 4297)
 _IP_HALF = 1 << 16
+#: Area codes of social security numbers, and what may follow one.
+_SOCIAL = (898, 99 * 9999)
 
-#: Alphabets of moving characters: digit, 0 or 1, digit from 2 to 9, letter, capital, letter from a to f.
-_ALPHABETS = "dbDluh"
-_FIRST_SIGNS, _SIZES = (48, 48, 50, 97, 65, 97), (10, 2, 8, 26, 26, 6)
+#: Alphabets of moving characters: digit, 0 or 1, digit from 2 to 9, letter, capital, letter from a to f, or to p.
+_ALPHABETS = "dbDluhp"
+_FIRST_SIGNS, _SIZES = (48, 48, 50, 97, 65, 97, 97), (10, 2, 8, 26, 26, 6, 16)
+_HEX_DIGITS, _HEX_LETTERS = "0123456789abcdef", "abcdefghijklmnop"
 _DIGITS, _LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -74,7 +83,7 @@ def _shapes(value: Column) -> Column:
 def _permute_text(value: Column, shapes: Column, key: Column, kind: str) -> Column:
     """Feistel network over texts of one shape: each round shifts the characters of one half, each in its alphabet.
 
-    ``shapes`` may also hold ``b`` (0 or 1), ``D`` (a digit from 2 to 9) and ``h`` (a letter from a to f).
+    ``shapes`` may also hold ``b`` (0 or 1), ``D`` (a digit from 2 to 9), ``h`` and ``p`` (letters from a to f, or p).
     """
     def shift(half: Column, shape: Column, code: Column) -> Column:
         def one(place: Column) -> Column:
@@ -116,13 +125,13 @@ def _check_digit(digits: Column) -> Column:
     return F.pmod(-_check_sum(digits), F.lit(10)).cast("string")
 
 
-def _into_format(digits: Column, value: Column) -> Column:
-    """Digits put where ``value`` has digits."""
+def _into_format(signs: Column, value: Column) -> Column:
+    """Digits and letters put where ``value`` has some."""
     def step(state: Column, sign: Column) -> Column:
-        is_digit = sign.rlike(r"\d")
+        moves = sign.rlike("[0-9A-Za-z]")
         return F.named_struct(
-            F.lit("n"), state["n"] + F.when(is_digit, 1).otherwise(0),
-            F.lit("t"), F.concat(state["t"], F.when(is_digit, F.substring(digits, state["n"], F.lit(1))).otherwise(sign)))
+            F.lit("n"), state["n"] + F.when(moves, 1).otherwise(0),
+            F.lit("t"), F.concat(state["t"], F.when(moves, F.substring(signs, state["n"], F.lit(1))).otherwise(sign)))
     return F.aggregate(F.split(value, ""), F.named_struct(F.lit("n"), F.lit(1), F.lit("t"), F.lit("")), step)["t"]
 
 
@@ -137,24 +146,73 @@ def _card(value: Column, key: Column) -> Column:
 
 def _phone(value: Column, key: Column) -> Column:
     # The country code stays, and area and exchange codes keep a first digit that is in use (2 to 9).
-    # In numbers without separators the codes are counted from the end.
-    shapes = F.regexp_replace(value, r"^(\+?)1(?=\d{10}$)", "$1.")
-    shapes = F.regexp_replace(shapes, r"(?<!\d)[2-9](?=\d\d(?!\d))|[2-9](?=(?:\d{3})?\d{6}$)", "D")
-    shapes = F.translate(shapes, _DIGITS, "d" * 10)
-    shapes = F.regexp_replace(shapes, r"^(\+?)d(?![dD])", "$1.")
-    shapes = F.regexp_replace(shapes, r"(?<![dD])d(?=dd(?!d))|d(?=(?:dd[dD])?d{6}$)", "b")
-    return _permute_text(value, shapes, key, "phone")
+    def moved(digits: Column) -> Column:
+        own = F.right(digits, F.lit(10))
+        area, exchange = [F.when(F.substring(own, n, 1) >= "2", "D").otherwise("b") for n in (1, 4)]
+        new = _permute_text(own, F.concat(area, F.lit("dd"), exchange, F.lit("dddddd")), key, "phone")
+        return _into_format(F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), new), value)
+    return _let(F.regexp_replace(value, r"\D", ""), moved)
 
 
 def _foreign_phone(value: Column, key: Column) -> Column:
     code = F.regexp_extract(value, _COUNTRY, 0)
     rest = F.substring(value, F.length(code) + 1, F.length(value))
-    return F.concat(code, _permute_text(rest, _shapes(rest), key, "phone"))
+    digits = F.regexp_replace(rest, r"\D", "")
+    return F.concat(code, _let(_permute_text(digits, _shapes(digits), key, "phone"), lambda new: _into_format(new, rest)))
 
 
 def _email(value: Column, key: Column) -> Column:
+    # Case does not tell addresses apart, so small letters are moved and the capitals put back.
     name = F.regexp_extract(value, r"^(.*)\.", 1)
-    return F.concat(_permute_text(name, _shapes(name), key, "email"), F.regexp_extract(value, r"\.[^.]*$", 0))
+    moved = _permute_text(F.lower(name), _shapes(F.lower(name)), key, "email")
+    cased = F.zip_with(F.split(moved, ""), F.split(name, ""),
+                       lambda new, old: F.when(old.rlike("[A-Z]"), F.upper(new)).otherwise(new))
+    return F.concat(F.array_join(cased, ""), F.regexp_extract(value, r"\.[^.]*$", 0))
+
+
+def _social(value: Column, key: Column) -> Column:
+    def written(area: Column, rest: Column) -> Column:
+        area = area + F.when(area >= 665, 2).otherwise(1)
+        parts = ((area, 3), (F.floor(rest / 9999) + 1, 2), (rest % 9999 + 1, 4))
+        return F.concat_ws("-", *[F.lpad(number.cast("string"), size, "0") for number, size in parts])
+    return _let(F.transform(F.split(value, "-"), lambda x: x.cast("long")), lambda part: _permute_pair(
+        part[0] - F.when(part[0] > 666, 2).otherwise(1), (part[1] - 1) * 9999 + part[2] - 1, _SOCIAL, key, "social", written))
+
+
+def _remainder_97(signs: Column) -> Column:
+    """An account number modulo 97, its letters read as 10 to 35."""
+    def step(rest: Column, sign: Column) -> Column:
+        code = F.ascii(sign)
+        return F.pmod(F.when(code < 65, rest * 10 + code - 48).otherwise(rest * 100 + code - 55), F.lit(97))
+    return F.aggregate(F.split(signs, ""), F.lit(0), step)
+
+
+def _iban(value: Column, key: Column) -> Column:
+    def checked(signs: Column) -> Column:
+        country, account = F.substring(signs, 1, 2), F.substring(signs, F.lit(5), F.length(signs))
+
+        def written(new: Column) -> Column:
+            check = 98 - _remainder_97(F.concat(new, country, F.lit("00")))
+            return _into_format(F.concat(country, F.lpad(check.cast("string"), 2, "0"), new), value)
+        valid = _remainder_97(F.concat(account, F.substring(signs, 1, 4))) == 1
+        return F.when(valid, _let(_permute_text(account, _shapes(account), key, "iban"), written)).otherwise(value)
+    return _let(F.replace(value, F.lit(" "), F.lit("")), checked)
+
+
+def _ipv6(value: Column, key: Column) -> Column:
+    """The pseudonym has all eight groups, as an address that is cut short differs from its full form in writing only."""
+    def groups(half: Column) -> Column:
+        return F.when(half.isNull(), F.array().cast("array<string>")).otherwise(F.split(half, ":"))
+
+    def moved(halves: Column) -> Column:
+        left, right = groups(halves[0]), groups(F.get(halves, F.lit(1)))
+        given = F.size(left) + F.size(right)
+        full = F.concat(left, F.array_repeat(F.lit("0"), F.greatest(8 - given, F.lit(0))), right)
+        letters = F.translate(F.array_join(F.transform(full, lambda g: F.lpad(g, 4, "0")), ""), _HEX_DIGITS, _HEX_LETTERS)
+        new = F.translate(_permute_text(letters, F.repeat(F.lit("p"), F.lit(32)), key, "ipv6"), _HEX_LETTERS, _HEX_DIGITS)
+        written = F.regexp_replace(F.regexp_replace(new, "(.{4})(?=.)", "$1:"), r"\b0{1,3}(?=\w)", "")
+        return F.when(given > 8, value).when(value.rlike("[A-F]"), F.upper(written)).otherwise(written)
+    return _let(F.split(F.lower(value), "::"), moved)
 
 
 def _secret(value: Column, key: Column) -> Column:
@@ -200,15 +258,19 @@ def pseudonym(value: Column, key: Column) -> Column:
             .when(value.rlike(rf"^{PHONE}$"), _phone(value, key))
             .when(F.startswith(value, F.lit("+")), _foreign_phone(value, key))
             .when(value.rlike(r"^(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})$"), _date(value, key))
+            .when(value.rlike(r"^\d{3}-\d\d-\d{4}$"), _social(value, key))
+            .when(F.contains(value, F.lit(":")), _ipv6(value, key))
+            .when(value.rlike("^[A-Z]"), _iban(value, key))
             .otherwise(_card(value, key)))
 
 
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: str = "n_pseudonyms") -> DataFrame:
     """``docs`` with personal data in ``text_col`` replaced, and the number of values found in ``count_col``.
 
-    Covers e-mail addresses, card numbers that pass their check digit, telephone numbers, IPv4 addresses, valid
-    dates from 1900 to 2099, access keys, and what is assigned to names such as ``password`` or ``token``.  Every
-    other character stays.  Null texts stay null, with a null count.  A column called ``count_col`` is replaced.
+    Covers e-mail addresses, card and bank account numbers (IBAN) that pass their check digits, telephone and US
+    social security numbers, IP addresses, valid dates from 1900 to 2099, access keys, and what is assigned to names
+    such as ``password`` or ``token``.  A value gets the same pseudonym however it is written: separators, and the case
+    of addresses, are kept but not counted.  Every other character stays.  Null texts stay null, with a null count.  A column called ``count_col`` is replaced.
 
     ``key`` is a secret of the caller.  Spark shows literals in query plans, so treat plans and event logs as
     secret too.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,13 @@ KEY_SETTING = "spark.tickerlake.pseudonym.key"
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The key named by ``spark.tickerlake.pseudonym.key``; without it, a public one that protects nothing."""
-    return spark.conf.get(KEY_SETTING, "public example key")
+    """The key named by ``spark.tickerlake.pseudonym.key``; without it, a random one that the session then keeps.
+
+    Pseudonyms of different runs are linked only if their keys are the same.
+    """
+    if not spark.conf.get(KEY_SETTING, ""):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:

@@ -264,7 +264,8 @@ def _without(words: Words, first: int, last: int, runs: list[tuple]) -> str:
     return b"\n".join(pieces).decode()
 
 
-def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35) -> DataFrame:
+def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35,
+                keep_first: bool = False) -> DataFrame:
     """``docs`` without the words of any passage of ``window`` words or more that also stands elsewhere.
 
     Words are split at ASCII white space.  Every copy of a passage goes, in other texts and in the same one; all
@@ -273,6 +274,9 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     has the same words.  Columns of the input with these names are replaced, others pass through.  Pieces left on
     both sides of a cut are joined by a line feed.  A text without repeats stays as it is; a null text stays null and
     has no words.  Repeated rows repeat each other's passages.
+
+    With ``keep_first`` a passage is cut only where the corpus has it at an earlier place too, so every passage stays
+    once.  Texts are ordered by a hash of id and text for this.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -324,7 +328,10 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 words, places, starts = (np.frombuffer(row[c][n].as_buffer(), np.int64) for c in ("items", "places", "starts"))
                 owner = part.adopt(row["ids"][n].values) + np.arange(len(words))
                 copies.append(np.stack([np.searchsorted(part.place, places), words, places, owner, starts], 1))
-        found = _cover(np.concatenate(copies))
+        copied = np.concatenate(copies)
+        if keep_first:
+            copied = copied[copied[:, 2] < part.place[copied[:, 0]]]
+        found = _cover(copied)
         words, bounds = part.words, part.words.bounds
         ids = pa.concat_arrays(getattr(part, "adopted", [part.ids])).take(pa.array([f[2] for f in found], pa.int64())).to_pylist()
         ends = np.searchsorted([f[0] for f in found], bounds)
