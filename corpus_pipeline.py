@@ -29,7 +29,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     ensure_workers_import(spark)
     model = fit_quality(docs, read_parquet(spark, sf_dir, "labels"))
-    return score_quality(docs, model, score_col="quality_score").where("quality_score >= 0.5").select(docs.columns)
+    score = unused_name(docs, "quality_score")
+    return score_quality(docs, model, score_col=score).where(F.col(score) >= 0.5).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,15 +50,21 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without passages that also stand elsewhere; documents with nothing left go."""
+    """Texts without passages that an earlier text has too, so every passage stays once; documents with nothing left go.
+
+    Null and empty texts stay as they are.
+    """
     ensure_workers_import(spark)
-    cut = cut_repeats(docs)
-    return _as_documents(cut.where("n_words = 0 or n_removed < n_words"), docs.columns)
+    own = {name: unused_name(docs, f"own_{name}") for name in ("n_words", "n_removed", "factors") if name in docs.columns}
+    cut = cut_repeats(docs.withColumnsRenamed(own), keep_first=True).where("n_words = 0 or n_removed < n_words")
+    cut = cut.drop("n_words", "n_removed", "factors").withColumnsRenamed({held: name for name, held in own.items()})
+    return _as_documents(cut, docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts with personal data replaced by pseudonyms."""
-    return _as_documents(pseudonymize(docs, pseudonym_key(spark)), docs.columns)
+    hidden = pseudonymize(docs, pseudonym_key(spark), count_col=unused_name(docs, "n_pseudonyms"))
+    return _as_documents(hidden, docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
