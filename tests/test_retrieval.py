@@ -159,6 +159,19 @@ def test_keyword_search_wildcards_and_escapes(spark):
     assert got == [(1, "a1"), (2, "a2"), (3, "a1"), (3, "a2"), (3, "a3"), (4, "a3"), (5, "a1"), (5, "a2"), (5, "a3")]
 
 
+def test_keyword_search_scans_for_common_patterns(spark, sf01):
+    requests, articles = read_table(spark, sf01, "search_requests"), read_table(spark, sf01, "news_articles")
+    # Search texts made up for the test: common words, with and without wildcards.
+    more = spark.createDataFrame([(-1, "e", 10), (-2, "e", 3), (-3, "t%e_", 7), (-4, "the", None), (-5, "\\%", 5), (-6, "e%q\\_z", 5)],
+                                 "query_id bigint, query_text string, top_k int")
+    requests = requests.select(*more.columns).unionByName(more)
+    indexed = sorted(R.keyword_search(requests, articles).collect())
+    assert {r["query_id"] for r in indexed} >= {-1, -2, -3}
+    for common in (0, 20):
+        assert sorted(R.keyword_search(requests, articles, common_articles=common, part_articles=60,
+                                       block_patterns=9).collect()) == indexed
+
+
 def test_citations_text(spark, sf01):
     rows = {r["query_id"]: r for r in Q.search_citations(spark, sf01).collect()}
     assert len(rows) == read_table(spark, sf01, "search_requests").count()

@@ -9,12 +9,16 @@
   of the vectors; only the best few per request are then scored exactly.
 * :func:`diversity_rerank`, :func:`semantic_search`, :func:`search_citations` -
   the two-stage search and the assistant's citation text.
-* :func:`keyword_search` - case-insensitive pattern search with an n-gram
-  candidate join followed by exact LIKE verification.
+* :func:`keyword_search` - case-insensitive pattern search: an n-gram index
+  finds candidates of selective patterns, and a scan in blocks answers the rest.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+from itertools import islice
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -338,65 +342,112 @@ def _grams(text: Column, n) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, pattern, F.lit(1)))
 
 
-def keyword_search(requests: DataFrame, articles: DataFrame, max_gram: int = 3) -> DataFrame:
+def _matcher(pattern: str) -> Callable[[str], bool]:
+    """Whether a text matches a LIKE pattern that begins and ends with ``%``."""
+    signs = re.findall(r"\\(.)|(.)", pattern[1:-1], flags=re.S)
+    if not any(plain in ("%", "_") for _, plain in signs):
+        literal = "".join(escaped or plain for escaped, plain in signs)
+        return lambda text: literal in text
+    wild = {"%": ".*", "_": "."}
+    search = re.compile("".join(wild.get(plain) or re.escape(escaped or plain) for escaped, plain in signs), re.S).search
+    return lambda text: search(text) is not None
+
+
+def _first_matches(articles: pd.DataFrame, patterns: pd.DataFrame) -> pd.DataFrame:
+    """For each pattern the matching articles with the smallest ids; its search ends when it has ``k``."""
+    articles = articles.astype(object).sort_values("article_id")
+    texts = [[text for text in pair if isinstance(text, str)] for pair in zip(articles["_t"], articles["_d"])]
+    rows, owners = [], []
+    for pattern, k in zip(patterns["pattern"], patterns["k"]):
+        fits = _matcher(pattern)
+        found = list(islice((n for n, pair in enumerate(texts) if any(map(fits, pair))), int(k)))
+        rows += found
+        owners += [pattern] * len(found)
+    return articles[["article_id", "ticker", "title"]].iloc[rows].assign(pattern=pd.Series(owners, dtype=object).to_numpy())
+
+
+def _scan(arts: DataFrame, patterns: DataFrame, parts: int, blocks: int) -> DataFrame:
+    """Matches of patterns too common for an index: every part of the articles meets every block of patterns once."""
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    dealt = arts.withColumn("_part", F.pmod(F.xxhash64("article_id"), F.lit(parts)).cast("int")).withColumn("_block", every(blocks))
+    asked = (patterns.select("pattern", "k", F.pmod(F.xxhash64("pattern"), F.lit(blocks)).cast("int").alias("_block"))
+             .withColumn("_part", every(parts)))
+    return dealt.groupBy("_part", "_block").cogroup(asked.groupBy("_part", "_block")).applyInPandas(
+        _first_matches, "article_id string, ticker string, title string, pattern string")
+
+
+def keyword_search(requests: DataFrame, articles: DataFrame, max_gram: int = 3, common_articles: int = 10_000,
+                   part_articles: int = 20_000, block_patterns: int = 20_000) -> DataFrame:
     """Articles whose title or description matches '%' + query_text + '%' ignoring case.
 
     ``%`` matches any run, ``_`` one character and backslash escapes; the
     ticker filter is ignored.  Per request the k matching articles with the
     smallest article_id are kept, both scores 0.88.
 
-    Candidates come from an equi-join on one n-gram of the pattern's longest
-    literal run: every match contains all of its n-grams, so the rarest one
-    (fewest articles) is used, then each candidate is verified with LIKE.
+    Each pattern is searched once, however many requests have it.  Every match
+    contains all n-grams of the pattern's longest literal run, so candidates
+    come from an equi-join on the rarest one and are verified with LIKE.  If
+    even that one stands in more than ``common_articles`` articles, the pattern
+    is compared with the articles in order of their ids instead, in parts of
+    about ``part_articles``, until it has k matches in the part.
     Patterns without literal text match on length alone and are answered
     from the smallest article ids of each length.
     """
-    k = F.coalesce(F.col("top_k"), F.lit(5))
-    req = (requests.select("query_id", k.alias("k"), _parts_udf(F.col("query_text")).alias("_p"))
-           .select("query_id", "k", "_p.*")
-           .withColumn("_lit", F.lower("literal"))
-           .withColumn("_n", F.least(F.char_length("_lit"), F.lit(max_gram))))
+    asked = (requests.select("query_id", F.coalesce(F.col("top_k"), F.lit(5)).alias("k"),
+                             _parts_udf(F.col("query_text")).alias("_p"))
+             .select("query_id", "k", F.lower("_p.like_pattern").alias("pattern"), F.lower("_p.literal").alias("_lit"),
+                     "_p.underscores"))
+    patterns = (asked.groupBy("pattern").agg(F.max("k").alias("k"), F.min("_lit").alias("_lit"),
+                                             F.min("underscores").alias("underscores"))
+                .withColumn("_n", F.least(F.char_length("_lit"), F.lit(max_gram))))
     arts = articles.select("article_id", "ticker", "title",
                            F.lower(F.coalesce("title", F.lit(""))).alias("_t"),
                            F.lower("description").alias("_d"))
-    with_text = req.filter(F.col("_n") > 0)
-    query_grams = with_text.select("query_id", "_n", F.explode(_grams(F.col("_lit"), F.col("_n"))).alias("_gram"))
-    # Gram sizes in use: at most `max_gram` values, read back to build only those indexes.
-    sizes = [r[0] for r in with_text.select("_n").distinct().collect()]
+    # Patterns by gram size: at most `max_gram` + 1 rows, read back to build only the indexes in use.
+    counts = patterns.groupBy("_n").agg(F.count(F.lit(1)).alias("patterns"), F.max("k").alias("k")).collect()
+    sizes, most = {r["_n"]: r["patterns"] for r in counts}, max((r["k"] for r in counts), default=0)
+    found = [_matches_by_length(arts, patterns.filter(F.col("_n") == 0))] if 0 in sizes else []
+    with_text = patterns.filter(F.col("_n") > 0)
+    grams = with_text.select("pattern", "_n", F.explode(_grams(F.col("_lit"), F.col("_n"))).alias("_gram"))
     index = None
-    for n in sorted(sizes):
+    for n in sorted(sizes.keys() - {0}):
         part = arts.select("article_id", F.lit(n).alias("_n"), F.explode(F.array_distinct(F.concat(
             _grams(F.col("_t"), n), _grams(F.coalesce(F.col("_d"), F.lit("")), n)))).alias("_gram"))
         index = part if index is None else index.unionByName(part)
-    if index is None:
-        matched = with_text.select("query_id", "k", F.lit(None).cast("string").alias("article_id"),
-                                   F.lit(None).cast("string").alias("ticker"),
-                                   F.lit(None).cast("string").alias("title")).filter(F.lit(False))
-    else:
-        needed = query_grams.select("_n", "_gram").distinct()
-        index = index.join(needed, on=["_n", "_gram"], how="left_semi")
+    if index is not None:
+        index = index.join(grams.select("_n", "_gram").distinct(), on=["_n", "_gram"], how="left_semi")
         freq = index.groupBy("_n", "_gram").agg(F.count(F.lit(1)).alias("_df"))
-        rarest = (query_grams.join(freq, on=["_n", "_gram"], how="left")
-                  .withColumn("_df", F.coalesce("_df", F.lit(0)))
-                  .groupBy("query_id").agg(F.min(F.struct("_df", "_n", "_gram")).alias("_r"))
-                  .select("query_id", "_r._n", "_r._gram"))
-        probe = with_text.drop("_n").join(rarest, on="query_id", how="inner")
-        cands = probe.join(index, on=["_n", "_gram"], how="inner").join(arts, on="article_id", how="inner")
-        like = (F.expr("_t like lower(like_pattern)")
-                | F.coalesce(F.expr("_d like lower(like_pattern)"), F.lit(False)))
-        matched = cands.filter(like).select("query_id", "k", "article_id", "ticker", "title")
-    bare = req.filter(F.col("_n") == 0)
+        rarest = (grams.join(freq, on=["_n", "_gram"], how="inner")
+                  .groupBy("pattern").agg(F.min(F.struct("_df", "_n", "_gram")).alias("_r")).select("pattern", "_r.*"))
+        like = F.expr("_t like pattern") | F.coalesce(F.expr("_d like pattern"), F.lit(False))
+        found.append(rarest.filter(F.col("_df") <= common_articles).join(index, on=["_n", "_gram"], how="inner")
+                     .join(arts, on="article_id", how="inner").filter(like)
+                     .select("article_id", "ticker", "title", "pattern"))
+        total = articles.count()
+        if total > common_articles:
+            common = with_text.join(rarest.filter(F.col("_df") > common_articles), on="pattern", how="left_semi")
+            found.append(_scan(arts, common, -(-total // part_articles), -(-sum(sizes.values()) // block_patterns)))
+    if not found:
+        found = [arts.select("article_id", "ticker", "title", F.lit("").alias("pattern")).filter(F.lit(False))]
+    matched = found[0]
+    for more in found[1:]:
+        matched = matched.unionByName(more)
+    order = Window.partitionBy("pattern").orderBy("article_id")
+    first = matched.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= most)
+    return (asked.select("query_id", "k", "pattern").join(first, on="pattern", how="inner").filter(F.col("_r") <= F.col("k"))
+            .select("query_id", "article_id", "ticker", "title",
+                    F.lit(KEYWORD_SCORE).alias("similarity_score"), F.lit(KEYWORD_SCORE).alias("reranked_score")))
+
+
+def _matches_by_length(arts: DataFrame, bare: DataFrame) -> DataFrame:
+    """Matches of patterns that only ask for a number of characters."""
     longest = F.greatest(F.char_length("_t"), F.coalesce(F.char_length("_d"), F.lit(-1)))
     # The greatest limit per minimum length: no more rows than there are different wildcard counts in requests.
     need = {r["underscores"]: r["k"] for r in bare.groupBy("underscores").agg(F.max("k").alias("k")).collect()}
-    bare_hits = _smallest_by_length(arts.withColumn("_len", longest), need)
-    bare_matched = (bare.join(bare_hits, on="underscores", how="inner")
-                    .select("query_id", "k", "article_id", "ticker", "title"))
-    allm = matched.unionByName(bare_matched)
-    w = Window.partitionBy("query_id").orderBy("article_id")
-    return (allm.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= F.col("k"))
-            .select("query_id", "article_id", "ticker", "title",
-                    F.lit(KEYWORD_SCORE).alias("similarity_score"), F.lit(KEYWORD_SCORE).alias("reranked_score")))
+    return (bare.select("pattern", "underscores")
+            .join(_smallest_by_length(arts.withColumn("_len", longest), need), on="underscores", how="inner")
+            .select("article_id", "ticker", "title", "pattern"))
 
 
 def _smallest_by_length(arts: DataFrame, need: dict[int, int]) -> DataFrame:
