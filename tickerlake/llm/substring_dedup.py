@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .frames import parts_for, text_bytes, unused_name
-from .wordhash import Words, hash_words, mix, plain_texts, window_hashes
+from .wordhash import Words, hash_words, lean, mix, plain_texts, window_hashes
 
 #: Text in a slice, and text whose anchors one reference block indexes.
 SLICE_TEXT, BLOCK_TEXT = 2_000_000, 24_000_000
@@ -347,8 +347,13 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return pa.table([pa.array(new[f.name], f.type) if f.name in new else part.table[f.name].cast(f.type)
                          for f in schema], schema=schema)
 
-    anchors = (dealt.groupBy(slice_col).applyInArrow(send_anchors, sent)
-               .groupBy("block").applyInArrow(_answer(1, answer_schema), answered))
-    windows = (dealt.groupBy(slice_col).cogroup(anchors.groupBy("slice")).applyInArrow(send_windows, sent)
-               .groupBy("block").applyInArrow(_answer(2, answer_schema), answered))
-    return dealt.groupBy(slice_col).cogroup(anchors.union(windows).groupBy("slice")).applyInArrow(cut, result)
+    def answered_by_block(rows: DataFrame, step: int) -> DataFrame:
+        answer = _answer(step, answer_schema)
+        return rows.groupBy("block").applyInArrow(lambda table: lean(answer, table), answered)
+
+    texts = dealt.groupBy(slice_col)
+    anchors = answered_by_block(texts.applyInArrow(lambda table: lean(send_anchors, table), sent), 1)
+    windows = answered_by_block(texts.cogroup(anchors.groupBy("slice")).applyInArrow(
+        lambda table, answers: lean(send_windows, table, answers), sent), 2)
+    return texts.cogroup(anchors.union(windows).groupBy("slice")).applyInArrow(
+        lambda table, answers: lean(cut, table, answers), result)

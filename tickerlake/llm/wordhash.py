@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,6 +65,19 @@ def powers(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
+def lean(run: Callable[..., pa.Table], *tables: pa.Table) -> pa.Table:
+    """``run(*tables)``, after which the worker gives unused memory back.
+
+    Spark keeps workers for later tasks, and what they hold on to is missing there.
+    """
+    result = run(*tables)
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+    return result
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of at most ``limit`` bytes of text (or items of a list column) each, or of one row."""
     sizes = np.diff(offsets(texts))
