@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickerlake.operators import market as M
 from tickerlake.operators import news as N
@@ -98,6 +99,32 @@ def test_equal_vectors_rank_by_id(spark):
     assert scores.groupby("query_id").size().eq(158).all()
 
 
+def test_many_requests_are_scored_a_few_at_a_time():
+    import tracemalloc
+
+    import numpy as np
+    import pandas as pd
+    rng = np.random.default_rng(0)
+    chunks = pd.DataFrame({"embedding_id": [f"e{n:05d}" for n in range(20_000)], "embedding": list(rng.normal(size=(20_000, 4)))})
+    asked = pd.DataFrame({"query_id": range(1_000), "n": 15, "qvec": list(rng.normal(size=(1_000, 4)))})
+    tracemalloc.start()
+    scores = R._score_block(chunks, asked)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scores.groupby("query_id").size().eq(15).all()
+    assert peak < 80 << 20  # all similarities together take 160 MB
+
+
+def test_blocks_are_dealt_to_more_tasks_as_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(R, "TASK_ROWS", 10)
+    items = spark.range(600).select(F.col("id").alias("item"), F.lit("AAA").alias("ticker"))
+    asked = spark.range(30).select(F.col("id").alias("query_id"), F.lit(None).cast("string").alias("filter_ticker"))
+    found, _ = R.in_blocks(items, "item", asked, 10, 10)
+    rows = found.count().collect()
+    assert sum(r["count"] for r in rows) == 600 * 3
+    assert found._df.rdd.getNumPartitions() >= 180
+
+
 def test_saving_search_hits_twice_adds_nothing(spark):
     notes = spark.createDataFrame([], "note_id string, user_id string, ticker string, title string, content string, "
                                       "tags array<string>, created_at timestamp")
