@@ -45,7 +45,7 @@ def _score_words(articles: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame
     return pd.DataFrame({"query_id": query_id, "n": n, "article_id": pd.Series(article_id, dtype=object), "word_score": score})
 
 
-def word_ranks(requests: DataFrame, articles: DataFrame, article_rows: int = 20_000, request_rows: int = 1_000) -> DataFrame:
+def word_ranks(requests: DataFrame, articles: DataFrame, article_rows: int = 20_000, request_rows: int = 20_000) -> DataFrame:
     """``query_id, article_id, word_rank``: the ``n`` best articles of each request by the words they share.
 
     A word counts more the fewer articles hold it, and less for each further occurrence and in longer texts.  Requests
