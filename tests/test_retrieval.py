@@ -239,3 +239,17 @@ def test_approximate_search_keeps_nine_in_ten(spark, request, which):
     exact = {(r["query_id"], r["embedding_id"]) for r in Q.cosine_topk(spark, folder).collect()}
     approx = {(r["query_id"], r["embedding_id"]) for r in Q.ann_topk(spark, folder).collect()}
     assert len(exact & approx) >= 0.9 * len(exact)
+
+
+def test_long_patterns_are_looked_up_by_phrase(spark, monkeypatch):
+    """Patterns of common words, in an order that few articles have, give few candidates."""
+    words = ["rates", "orders", "freight", "wafer", "copper"]
+    # Titles made up for the test: every one holds the same words.
+    titles = [" ".join(words[n % 5:] + words[:n % 5]) for n in range(200)] + ["copper wafer freight orders rates"]
+    articles = spark.createDataFrame([(f"a{n:03d}", "AAA", title, None) for n, title in enumerate(titles)],
+                                     "article_id string, ticker string, title string, description string")
+    requests = spark.createDataFrame([(1, "wafer Freight orders", 5), (2, "opper wafer freight", 5), (3, "rates copper wafer", 5)],
+                                     "query_id long, query_text string, top_k int")
+    monkeypatch.setattr(R, "_scan", lambda *args: pytest.fail("these patterns are rare"))
+    assert [(r["query_id"], r["article_id"]) for r in R.keyword_search(requests, articles).orderBy("query_id").collect()] \
+        == [(1, "a200"), (2, "a200")]
