@@ -190,3 +190,10 @@ def test_latest_alerts_equal_alerts_of_full_indicators(spark, sf01):
     assert_same_rows(P.latest_indicator_alerts(prices).toPandas(), full, rel=1e-9)
     split = P.latest_indicator_alerts(prices, split_rows=150).toPandas()
     assert_same_rows(split, full, rel=1e-9)
+
+
+def test_tasks_grow_with_the_rows_of_ordinary_series(spark):
+    from tickerlake.operators.series import split_heavy
+    rows = spark.range(4000).select((F.col("id") % 200).cast("string").alias("ticker"), "id")
+    ordinary, heavy = split_heavy(rows, "ticker", ["id"], 50)
+    assert heavy is None and ordinary.rdd.getNumPartitions() >= 80
