@@ -197,3 +197,14 @@ def test_tasks_grow_with_the_rows_of_ordinary_series(spark):
     rows = spark.range(4000).select((F.col("id") % 200).cast("string").alias("ticker"), "id")
     ordinary, heavy = split_heavy(rows, "ticker", ["id"], 50)
     assert heavy is None and ordinary.rdd.getNumPartitions() >= 80
+
+
+@pytest.mark.parametrize("split_rows", [20, 1000])
+def test_replayed_rows_are_numbered(spark, split_rows):
+    rows = (spark.range(150).select(
+        F.col("id").alias("snapshot_id"), F.when(F.col("id") % 10 == 0, "BBB").otherwise("AAA").alias("ticker"),
+        F.timestamp_seconds(F.col("id") * 60).alias("snapshot_time"), F.sqrt("id").alias("close_price"), F.lit(False).alias("is_new"),
+        *[F.lit(None).cast("double").alias(c) for c in P.STATE]))
+    found = P.replay_indicators(rows, split_rows).orderBy("snapshot_id").collect()
+    assert [r.place for r in found if r.ticker == "AAA"] == list(range(1, 136))
+    assert [r.place for r in found if r.ticker == "BBB"] == list(range(1, 16))

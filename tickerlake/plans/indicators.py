@@ -32,7 +32,7 @@ def build_indicators(prices: DataFrame, out_dir: str, split_rows: int = DEFAULT_
     start = prices.select(*P.SERIES_COLS, F.lit(False).alias("is_new"),
                           *[F.lit(None).cast("double").alias(c) for c in STATE])
     rows = _stored(P.replay_indicators(start, split_rows), os.path.join(out_dir, "rows"))
-    return Indicators(rows.select(COLUMNS), _stored(P.indicator_states(rows, split_rows), os.path.join(out_dir, "states")))
+    return Indicators(rows.select(COLUMNS), _stored(P.indicator_states(rows), os.path.join(out_dir, "states")))
 
 
 def refresh_indicators(prices: DataFrame, new: DataFrame, stored: Indicators, out_dir: str,
@@ -44,11 +44,14 @@ def refresh_indicators(prices: DataFrame, new: DataFrame, stored: Indicators, ou
     """
     rows = _stored(P.refresh_indicators(prices, new, stored.states, split_rows), os.path.join(out_dir, "rows"))
     changed = rows.where("is_changed").select(*COLUMNS[:3], "is_new", *COLUMNS[3:])
-    kept = stored.table.join(changed.select("snapshot_id"), "snapshot_id", "left_anti").select(COLUMNS)
-    table = _stored(kept.unionByName(changed.select(COLUMNS)), os.path.join(out_dir, "indicators"))
     place = F.struct("snapshot_time", "snapshot_id")
+    # One row per ticker with new quotes: broadcast, so that the stored indicators are not shuffled.
+    first = F.broadcast(changed.groupBy("ticker").agg(F.min(place).alias("_first")))
+    kept = (stored.table.join(first, "ticker", "left").where(F.col("_first").isNull() | (place < F.col("_first")))
+            .select(COLUMNS))
+    table = _stored(kept.unionByName(changed.select(COLUMNS)), os.path.join(out_dir, "indicators"))
     read_from = rows.groupBy("ticker").agg(F.min(place).alias("_from"))
     older = (stored.states.join(read_from, "ticker", "left").where(F.col("_from").isNull() | (place < F.col("_from")))
              .drop("_from"))
-    states = older.unionByName(P.indicator_states(rows, split_rows))
+    states = older.unionByName(P.indicator_states(rows))
     return Indicators(table, _stored(states, os.path.join(out_dir, "states")), changed)
