@@ -171,3 +171,20 @@ def test_one_copy_of_each_provider_article_stays(spark):
     kept, left = N.dedupe_articles(articles, chunks)
     assert {r.article_id for r in kept.collect()} == {r[0] for r in rows} - {"AAA_news_0_x", "AAA_news_5_x"}
     assert {r.embedding_id for r in left.collect()} == {"e2", "e3"}
+
+
+def test_request_vectors_are_converted_a_few_at_a_time():
+    import tracemalloc
+
+    import numpy as np
+    import pandas as pd
+    rng = np.random.default_rng(0)
+    chunks = pd.DataFrame({"embedding_id": [f"e{n:05d}" for n in range(2_000)],
+                           "embedding": list(rng.normal(size=(2_000, 384)).astype("float32"))})
+    asked = pd.DataFrame({"query_id": range(20_000), "n": 5, "qvec": list(rng.normal(size=(20_000, 384)).astype("float32"))})
+    tracemalloc.start()
+    scores = R._score_block(chunks, asked)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scores.groupby("query_id").size().eq(5).all()
+    assert peak < 80 << 20
