@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -253,3 +255,17 @@ def test_long_patterns_are_looked_up_by_phrase(spark, monkeypatch):
     monkeypatch.setattr(R, "_scan", lambda *args: pytest.fail("these patterns are rare"))
     assert [(r["query_id"], r["article_id"]) for r in R.keyword_search(requests, articles).orderBy("query_id").collect()] \
         == [(1, "a200"), (2, "a200")]
+
+
+def test_a_block_of_vectors_is_compared_in_little_memory():
+    # Vectors made up for the test: 15 MB of chunks.
+    vectors = np.random.default_rng(1).normal(size=(10_000, 384)).astype("float32")
+    chunks = pd.DataFrame({"embedding_id": [f"e{n:05d}" for n in range(10_000)], "embedding": list(vectors)})
+    queries = pd.DataFrame({"query_id": range(500), "n": 3, "qvec": list(vectors[:500])})
+    tracemalloc.start()
+    found = R._score_block(chunks, queries)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    best = found.sort_values("similarity").groupby("query_id").tail(1).set_index("query_id")["embedding_id"]
+    assert len(found) == 1500 and best.to_dict() == {n: f"e{n:05d}" for n in range(500)}
+    assert peak < 55 << 20
